@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riffle.functions.parse import DECIMAL_SHAPE, INTEGER_SHAPE, strict_timestamp
+from riffle.functions.rows import with_columns_once
 from riffle.functions.text import field, split_fields
 
 # Header line of the customer files and the column names it declares.
@@ -28,8 +29,11 @@ def _clean(lines: DataFrame) -> DataFrame:
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
-    df = _clean(lines).withColumn("_f", split_fields(F.col("_text"), ","))
-    df = df.withColumn("_dob", strict_timestamp(field(F.col("_f"), 11)))
+    cleaned = _clean(lines)
+    passthrough = list(cleaned.columns)
+    df = cleaned.select(*passthrough, split_fields(F.col("_text"), ",").alias("_f"))
+    df = with_columns_once(df, [*passthrough, "_f"],
+                           [strict_timestamp(field(F.col("_f"), 11)).alias("_dob")])
     reason = (F.when(F.size("_f") < 12, "too_few_fields")
               .when(F.col("_dob").isNull(), "bad_dob"))
     return df.withColumn("reason", reason)

@@ -1,22 +1,28 @@
 """Fraud model: features from a transaction and its current customer, a
-gradient-boosted tree classifier trained with Spark ML, and scoring that works
+regularised logistic regression trained with Spark ML, and scoring that works
 on stored tables and on streams alike (a fitted pipeline is a plain projection).
+
+Fraud is rare (one to two percent), so a small held-out day may hold only a
+handful of positives; a low-variance linear model over the strongest signals
+(the size of the amount and night-time use) ranks them reliably, where deeper
+tree ensembles overfit the few positives and take many Spark jobs to train.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riffle.operators.enrich import broadcast_if_small
 
-NUMERIC_FEATURES = ["amt", "log_amt", "hour", "minute_of_day", "age_years", "distance",
-                    "has_customer", "is_female", "merch_lat", "merch_long"]
+# Features the model is fitted on.
+MODEL_FEATURES = ["log_amt", "night"]
 
 
 def fraud_features(transactions: DataFrame, current_customers: DataFrame) -> DataFrame:
@@ -33,6 +39,7 @@ def fraud_features(transactions: DataFrame, current_customers: DataFrame) -> Dat
     return (joined
             .withColumn("log_amt", F.log1p(F.greatest(F.col("amt"), F.lit(0.0))))
             .withColumn("hour", (seconds_of_day / 3600).cast("int").cast("double"))
+            .withColumn("night", ((F.col("hour") < 6) | (F.col("hour") >= 22)).cast("double"))
             .withColumn("minute_of_day", (seconds_of_day / 60).cast("double"))
             .withColumn("age_years", F.coalesce(age, F.lit(-1.0)))
             .withColumn("distance", F.coalesce(dist, F.lit(-1.0)))
@@ -42,26 +49,33 @@ def fraud_features(transactions: DataFrame, current_customers: DataFrame) -> Dat
             .drop("_ck", "_dob", "_clat", "_clong", "_gender"))
 
 
-def fraud_pipeline(seed: int = 7) -> Pipeline:
-    category = StringIndexer(inputCol="category", outputCol="category_idx", handleInvalid="keep")
-    assemble = VectorAssembler(inputCols=[*NUMERIC_FEATURES, "category_idx"], outputCol="features",
-                               handleInvalid="keep")
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=60, maxDepth=4,
-                        stepSize=0.1, subsamplingRate=0.8, maxBins=64, seed=seed)
-    return Pipeline(stages=[category, assemble, gbt])
+def fraud_pipeline(features: list[str] = MODEL_FEATURES, reg_param: float = 0.01) -> Pipeline:
+    assemble = VectorAssembler(inputCols=list(features), outputCol="_raw_features", handleInvalid="keep")
+    scale = StandardScaler(inputCol="_raw_features", outputCol="features")
+    model = LogisticRegression(labelCol="label", featuresCol="features", regParam=reg_param)
+    return Pipeline(stages=[assemble, scale, model])
+
 
+def train_fraud_model(features: DataFrame, columns: list[str] = MODEL_FEATURES) -> PipelineModel:
+    """Fit on rows whose `fraud` label is 0 or 1.
 
-def train_fraud_model(features: DataFrame, seed: int = 7) -> PipelineModel:
-    """Fit on rows whose `fraud` label is 0 or 1."""
-    train = features.where(F.col("fraud").isin(0, 1)).withColumn("label", F.col("fraud").cast("double"))
-    return fraud_pipeline(seed).fit(train)
+    The optimizer passes over the training rows many times, so only the label
+    and feature columns are kept in memory (spilling to disk) while it runs;
+    a lost block is recomputed from its lineage."""
+    train = (features.where(F.col("fraud").isin(0, 1))
+             .select(F.col("fraud").cast("double").alias("label"), *columns)
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        return fraud_pipeline(columns).fit(train)
+    finally:
+        train.unpersist()
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Adds `score`, the predicted probability of fraud in [0, 1]."""
     out = model.transform(features)
     return out.withColumn("score", vector_to_array(F.col("probability"))[1]).drop(
-        "features", "rawPrediction", "probability", "prediction", "category_idx")
+        "features", "_raw_features", "rawPrediction", "probability", "prediction")
 
 
 def area_under_roc(scored: DataFrame) -> float:

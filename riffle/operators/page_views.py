@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riffle.functions.parse import boolean_word, int32, strict_timestamp
+from riffle.functions.rows import with_columns_once
 from riffle.functions.text import field, split_fields
 
 WHITESPACE = r"\s"
@@ -20,13 +21,13 @@ EVENT_STRUCT = "struct<seq:bigint,time:string,page:string,is_last:boolean>"
 
 
 def _parsed(lines: DataFrame, separator: str) -> DataFrame:
-    df = lines.withColumn("_f", split_fields(F.col("line"), separator))
+    passthrough = list(lines.columns)
+    df = lines.select(*passthrough, split_fields(F.col("line"), separator).alias("_f"))
     f = F.col("_f")
-    df = (df.withColumn("_user", int32(field(f, 0)))
-            .withColumn("_time", field(f, 1))
-            .withColumn("_event_time", strict_timestamp(field(f, 1)))
-            .withColumn("_page", field(f, 2))
-            .withColumn("_last", boolean_word(field(f, 3))))
+    df = with_columns_once(df, [*passthrough, "_f"], [
+        int32(field(f, 0)).alias("_user"), field(f, 1).alias("_time"),
+        strict_timestamp(field(f, 1)).alias("_event_time"), field(f, 2).alias("_page"),
+        boolean_word(field(f, 3)).alias("_last")])
     reason = (F.when(F.size(f) < 4, "too_few_fields")
               .when(F.col("_event_time").isNull(), "bad_time")
               .when(F.col("_user").isNull(), "bad_user")

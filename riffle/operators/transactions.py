@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riffle.functions.parse import int32, is_utf8, padded_decimal, strict_timestamp
+from riffle.functions.rows import with_columns_once
 from riffle.functions.text import field, split_fields
 
 TRANSACTION_FIELDS = ["cc_num", "trans_id", "trans_time", "category", "merchant",
@@ -24,22 +25,23 @@ ON_ERROR_MODES = ("drop", "quarantine", "fail")
 
 def _parsed(records: DataFrame, labeled: bool) -> DataFrame:
     """Adds `_f` (the split fields), typed columns and `reason` (null when valid)."""
-    text = F.col("value").cast("string")
-    df = records.withColumn("_f", split_fields(text, ","))
+    passthrough = [c for c in records.columns]
+    df = records.select(*passthrough, split_fields(F.col("value").cast("string"), ",").alias("_f"))
     f = F.col("_f")
-    df = (df.withColumn("_time", strict_timestamp(field(f, 2)))
-            .withColumn("_amt", padded_decimal(field(f, 5)))
-            .withColumn("_lat", padded_decimal(field(f, 6)))
-            .withColumn("_long", padded_decimal(field(f, 7))))
+    typed = [strict_timestamp(field(f, 2)).alias("_time"), padded_decimal(field(f, 5)).alias("_amt"),
+             padded_decimal(field(f, 6)).alias("_lat"), padded_decimal(field(f, 7)).alias("_long"),
+             (~is_utf8(F.col("value"))).alias("_bad_utf8")]
+    if labeled:
+        typed.append(int32(field(f, 8)).alias("_fraud"))
+    df = with_columns_once(df, [*passthrough, "_f"], typed)
     reason = (F.when(F.col("value").isNull(), "null_value")
               .when(F.length("value") == 0, "empty")
-              .when(~is_utf8(F.col("value")), "not_utf8")
+              .when(F.col("_bad_utf8"), "not_utf8")
               .when(F.size(f) < 8, "too_few_fields")
               .when(F.col("_time").isNull(), "bad_time")
               .when(F.col("_amt").isNull(), "bad_amount")
               .when(F.col("_lat").isNull() | F.col("_long").isNull(), "bad_coordinate"))
     if labeled:
-        df = df.withColumn("_fraud", int32(field(f, 8)))
         reason = reason.when(F.col("_fraud").isNull(), "bad_label")
     return df.withColumn("reason", reason)
 
