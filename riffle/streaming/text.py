@@ -10,18 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riffle.operators.delivery import latest_per_key
 from riffle.operators.words import words
-from riffle.sources.topic import batch_start
 
 
 def per_batch_counts_stream(lines: DataFrame, batch_seconds: int = 5, delay: str = "0 seconds") -> DataFrame:
     """Counts per five-second arrival interval; each interval's counts are
     emitted once, when the watermark on arrival time passes its end."""
     tokens = words(lines.withWatermark("arrived_at", delay)
-                   .withColumn("batch_start", batch_start(F.col("arrived_at"), batch_seconds))
-                   .withColumn("_w", F.window("arrived_at", f"{batch_seconds} seconds")),
-                   ["batch_start", "_w"])
-    return (tokens.groupBy("_w", "batch_start", "word").agg(F.count(F.lit(1)).alias("count"))
-            .select("batch_start", "word", "count"))
+                   .withColumn("_w", F.window("arrived_at", f"{batch_seconds} seconds")), ["_w"])
+    return (tokens.groupBy("_w", "word").agg(F.count(F.lit(1)).alias("count"))
+            .select(F.col("_w.start").alias("batch_start"), "word", "count"))
 
 
 def start_per_batch_counts(lines: DataFrame, out_dir: str, checkpoint_dir: str,
