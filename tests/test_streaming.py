@@ -136,3 +136,16 @@ def test_running_word_count_equals_stored_count(spark, scratch_dir):
     q.awaitTermination(180)
     got = {r.word: r["count"] for r in TX.read_running_counts(spark, out).collect()}
     assert got == {"a": 2, "b": 2, "c": 3, "": 2}
+
+
+def test_text_folders_per_batch_read_back(spark, scratch_dir):
+    src = _stage_batches(spark, os.path.join(scratch_dir, "src"), _txn_batches(), ENVELOPE_SCHEMA)
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    q = D.start_batches(read_topic_archive_stream(spark, os.path.join(src, "*")), D.text_per_batch(out), ck,
+                        available_now=True)
+    q.awaitTermination(120)
+    folders = sorted(d for d in os.listdir(out) if d.startswith("batch_id="))
+    assert folders == ["batch_id=0", "batch_id=1", "batch_id=2"]
+    lines = [r.value for r in spark.read.text(os.path.join(out, "batch_id=1")).collect()]
+    assert sorted(lines) == ["4000000000000002,t2,2026-05-04T00:00:02.000Z,grocery,m0,12.50,40.5,-74.25",
+                             "4000000000000003,t3,2026-05-04T00:00:03.000Z,grocery,m1,13.50,40.5,-74.25"]
