@@ -17,8 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riffle.functions.parse import strict_timestamp
 from riffle.functions import avro_binary
+from riffle.functions.parse import strict_timestamp
+from riffle.functions.shipping import ship_with_tasks
+
+# The decoder runs inside Python workers, which need not have this package installed.
+ship_with_tasks(avro_binary)
 
 TRANSACTION_SUBJECT = "card-txn-avro-value"
 

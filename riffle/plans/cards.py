@@ -212,37 +212,45 @@ def card_hourly_activity(spark: SparkSession, base: str) -> DataFrame:
         F.max("amt").alias("max_amt"), F.countDistinct("merchant").alias("merchants"))
 
 
-def _feed_health(raw: DataFrame, valid: DataFrame) -> DataFrame:
-    """Per topic: records, archive copies, valid, invalid, late and null-key counts."""
-    stored = raw.groupBy("topic").agg(F.count(F.lit(1)).alias("_stored"))
-    recs = (raw.select("topic", "partition", "offset", F.col("key").isNull().alias("_null_key")).distinct()
-            .groupBy("topic").agg(F.count(F.lit(1)).alias("records"),
-                                  F.sum(F.col("_null_key").cast("int")).cast("bigint").alias("null_keys")))
+def _feed_health(records: DataFrame, valid: DataFrame) -> DataFrame:
+    """Per topic: records, archive copies, valid, invalid, late and null-key counts.
+
+    `records` has one row per distinct record with its number of stored `copies`
+    and `null_key`; `valid` has its valid rows with `trans_time` and `timestamp`."""
+    per_topic = records.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("records"), F.sum("copies").alias("_stored"),
+        F.sum(F.col("null_key").cast("int")).cast("bigint").alias("null_keys"))
     late = (F.unix_micros("timestamp") - F.unix_micros("trans_time")) > F.lit(600 * 1_000_000)
     good = valid.groupBy("topic").agg(F.count(F.lit(1)).alias("valid"),
                                       F.sum(late.cast("int")).cast("bigint").alias("late"))
-    out = stored.join(recs, "topic").join(good, "topic", "left")
+    out = per_topic.join(good, "topic", "left")
     return out.select(
-        "topic", "records", (F.col("_stored") - F.col("records")).alias("archive_copies"),
+        "topic", "records", (F.col("_stored") - F.col("records")).cast("bigint").alias("archive_copies"),
         F.coalesce("valid", F.lit(0)).cast("bigint").alias("valid"),
         (F.col("records") - F.coalesce("valid", F.lit(0))).cast("bigint").alias("invalid"),
         F.coalesce("late", F.lit(0)).cast("bigint").alias("late"), "null_keys")
 
 
+def _counted_records(raw: DataFrame) -> DataFrame:
+    """One row per distinct record with its number of stored copies, in one
+    aggregation (copies are identical rows, so every column is a grouping key)."""
+    return (raw.groupBy("topic", "partition", "offset", "value", "timestamp",
+                        F.col("key").isNull().alias("null_key"))
+            .agg(F.count(F.lit(1)).alias("copies")))
+
+
 def feed_quality_report(spark: SparkSession, base: str) -> DataFrame:
-    """Ingest health per topic across the comma-separated, labeled, JSON and Avro feeds."""
-    cols = ["topic", "partition", "offset", "value", "timestamp"]
-    csv_raw = I.raw_feed(spark, base, I.CSV_FEED)
-    lab_raw = I.raw_feed(spark, base, I.LABELED_FEED)
-    json_raw = I.raw_feed(spark, base, I.JSON_FEED)
-    avro_raw = I.raw_feed(spark, base, I.AVRO_FEED)
-    csv_ok = parse_transactions(csv_raw.select(*cols).distinct(), keep=["timestamp"])
-    lab_ok = parse_transactions(lab_raw.select(*cols).distinct(), labeled=True, keep=["timestamp"])
-    json_ok = json_ingest.normalize_json_transactions(json_raw.select(*cols).distinct(), keep=["timestamp"])
-    avro_ok = avro_ingest.ingest_avro_transactions(avro_raw.select(*cols).distinct(),
-                                                   I.registry(spark, base), keep=["timestamp"])
-    parts = [_feed_health(csv_raw, csv_ok), _feed_health(lab_raw, lab_ok),
-             _feed_health(json_raw, json_ok), _feed_health(avro_raw, avro_ok)]
+    """Ingest health per topic across the comma-separated, labeled, JSON and Avro
+    feeds; each feed is read and shuffled once."""
+    keep = ["timestamp"]
+    csv = _counted_records(I.raw_feed(spark, base, I.CSV_FEED))
+    lab = _counted_records(I.raw_feed(spark, base, I.LABELED_FEED))
+    js = _counted_records(I.raw_feed(spark, base, I.JSON_FEED))
+    av = _counted_records(I.raw_feed(spark, base, I.AVRO_FEED))
+    parts = [_feed_health(csv, parse_transactions(csv, keep=keep)),
+             _feed_health(lab, parse_transactions(lab, labeled=True, keep=keep)),
+             _feed_health(js, json_ingest.normalize_json_transactions(js, keep=keep)),
+             _feed_health(av, avro_ingest.ingest_avro_transactions(av, I.registry(spark, base), keep=keep))]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -13,6 +13,7 @@ doing right now; the checkpoint restores it after a restart.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -22,6 +23,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from riffle.functions.shipping import ship_with_tasks
+
 EVENT_TYPE = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("time", T.StringType()),
     T.StructField("page", T.StringType()), T.StructField("is_last", T.BooleanType())])
@@ -39,6 +42,9 @@ STATE_SCHEMA = T.StructType([T.StructField("events_json", T.StringType())])
 
 INPUT_COLUMNS = ["user_id", "seq", "arrived_at", "time", "page", "is_last"]
 
+# The state functions run inside Python workers, which need not have this package installed.
+ship_with_tasks(sys.modules[__name__])
+
 
 def _load(state: GroupState) -> list[dict]:
     return json.loads(state.get[0]) if state.exists else []
