@@ -12,8 +12,14 @@ from riffle.operators.windows import money
 def watermarked_totals_stream(transactions: DataFrame, delay: str = "10 minutes",
                               length: str = "30 seconds", slide: str = "5 seconds") -> DataFrame:
     """Per window and merchant: count and exact total, emitted once the
-    watermark passes the window's end; rows for closed windows are dropped,
-    and window state is evicted behind the watermark."""
+    watermark passes the window's end; window state is evicted behind the
+    watermark and rows older than it are dropped.
+
+    Spark drops late rows against the watermark in force before the current
+    batch's update, so in the one batch right after the watermark advances a
+    late row can still open a window that is emitted at once. The stored form,
+    `riffle.operators.windows.watermarked_sliding_totals`, applies the current
+    watermark to every batch."""
     return (transactions.withWatermark("trans_time", delay)
             .groupBy(F.window("trans_time", length, slide).alias("w"), "merchant")
             .agg(F.count(F.lit(1)).alias("txn_count"), money(F.sum(money(F.col("amt")))).alias("total_amt"))

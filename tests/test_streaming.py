@@ -149,3 +149,48 @@ def test_text_folders_per_batch_read_back(spark, scratch_dir):
     lines = [r.value for r in spark.read.text(os.path.join(out, "batch_id=1")).collect()]
     assert sorted(lines) == ["4000000000000002,t2,2026-05-04T00:00:02.000Z,grocery,m0,12.50,40.5,-74.25",
                              "4000000000000003,t3,2026-05-04T00:00:03.000Z,grocery,m1,13.50,40.5,-74.25"]
+
+
+def _txn_line(n, seconds, merchant="m1", amt="1.00"):
+    t = T0 + dt.timedelta(seconds=seconds)
+    return f"4{n:015d},t{n},{t.strftime('%Y-%m-%dT%H:%M:%S.%f')[:-3]}Z,grocery,{merchant},{amt},1.0,2.0"
+
+
+def test_watermarked_stream_equals_stored_rule(spark, scratch_dir):
+    from riffle.operators.windows import watermarked_sliding_totals
+    from riffle.streaming.windows import watermarked_totals_stream
+    from riffle.operators.transactions import parse_transactions
+    # made-up transactions: batch 2 carries one row far behind the watermark and
+    # one inside it; the last batch only moves the watermark far ahead
+    plan = [[(0, 1000)], [(3, 1003)], [(1, 1000 - 700), (2, 1000 - 500)], [(4, 1010)], [(5, 100000)]]
+    batches = [[(None, _txn_line(n, s).encode(), "card-txn", 0, n, T0 + dt.timedelta(seconds=1000 + b), 0)
+                for n, s in rows] for b, rows in enumerate(plan)]
+    src = _stage_batches(spark, os.path.join(scratch_dir, "src"), batches, ENVELOPE_SCHEMA)
+    txn = parse_transactions(read_topic_archive_stream(spark, os.path.join(src, "*")))
+    q = (watermarked_totals_stream(txn, "10 minutes").writeStream.format("memory").queryName("wm_out")
+         .option("checkpointLocation", os.path.join(scratch_dir, "ck")).outputMode("append")
+         .trigger(availableNow=True).start())
+    q.awaitTermination(180)
+    streamed = {(r.window_start, r.merchant): (r.txn_count, r.total_amt) for r in spark.sql("SELECT * FROM wm_out").collect()}
+    stored_rows = spark.createDataFrame([r for b in batches for r in b], ENVELOPE_SCHEMA)
+    stored = parse_transactions(stored_rows, keep=["timestamp"]).withColumn("b", F.col("timestamp"))
+    expect = {(r.window_start, r.merchant): (r.txn_count, r.total_amt) for r in
+              watermarked_sliding_totals(stored, "trans_time", "b", ["merchant"], "amt", 600).collect()}
+    final_window_starts = {k for k in expect if k[0] >= T0.replace(tzinfo=None) + dt.timedelta(seconds=99000)}
+    assert streamed == {k: v for k, v in expect.items() if k not in final_window_starts}
+
+
+def test_ingest_job_splits_valid_and_rejected(spark, scratch_dir):
+    from riffle.streaming.jobs import ingest_batches
+    batches = _txn_batches()
+    batches[1].append((None, b"not,a,transaction", "card-txn", 9, 9, T0, 0))
+    src = _stage_batches(spark, os.path.join(scratch_dir, "src"), batches, ENVELOPE_SCHEMA)
+    valid_dir, rej_dir = os.path.join(scratch_dir, "valid"), os.path.join(scratch_dir, "rejects")
+    shown = []
+    q = D.start_batches(read_topic_archive_stream(spark, os.path.join(src, "*")),
+                        ingest_batches(valid_dir, rej_dir, show_preview=False), os.path.join(scratch_dir, "ck"),
+                        available_now=True)
+    q.awaitTermination(120)
+    assert spark.read.parquet(valid_dir).count() == 6
+    assert [r.reason for r in spark.read.parquet(rej_dir).collect()] == ["too_few_fields"]
+    assert not shown
