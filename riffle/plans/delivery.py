@@ -13,6 +13,15 @@ from riffle.sources.topic import batch_start
 
 DELIVERED = ["topic", "partition", "offset", "cc_num", "trans_id", "trans_time", "amt"]
 
+# Offset ranges per five-second batch stated in SQL over the stored `txn_feed` table (DuckDB dialect).
+OFFSET_RANGES_SQL = """
+SELECT make_timestamp(CAST(floor(epoch_us("timestamp") / 5000000) * 5000000 AS BIGINT)) AS batch_start,
+       topic, "partition", min("offset") AS from_offset, max("offset") + 1 AS until_offset,
+       count(DISTINCT "offset") AS record_count
+FROM txn_feed
+GROUP BY ALL
+"""
+
 
 def _batched_transactions(spark: SparkSession, base: str, raw_numbers: bool = False) -> DataFrame:
     txn = (I.transactions(spark, base, raw_numbers=True) if raw_numbers

@@ -7,6 +7,30 @@ from pyspark.sql import DataFrame, SparkSession
 from riffle.operators import words as Wd
 from riffle.plans import inputs as I
 
+# The same results stated in SQL over the stored `text_lines` table (DuckDB dialect).
+_TOKENS = """CASE WHEN line = '' THEN ['']
+                   WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                   ELSE string_split(rtrim(line, ' '), ' ') END"""
+
+TOKENS_SQL = f"""
+SELECT seq, CAST(pos - 1 AS INTEGER) AS position, tokens[pos] AS word
+FROM (SELECT seq, {_TOKENS} AS tokens FROM text_lines) t,
+     LATERAL (SELECT unnest(generate_series(1, len(t.tokens))) AS pos)
+"""
+
+WORD_COUNT_TOTAL_SQL = f"""
+SELECT word, count(*) AS count
+FROM (SELECT unnest({_TOKENS}) AS word FROM text_lines)
+GROUP BY word
+"""
+
+WORD_COUNT_PER_BATCH_SQL = f"""
+SELECT make_timestamp(CAST(floor(epoch_us(arrived_at) / 5000000) * 5000000 AS BIGINT)) AS batch_start,
+       word, count(*) AS count
+FROM (SELECT arrived_at, unnest({_TOKENS}) AS word FROM text_lines)
+GROUP BY ALL
+"""
+
 
 def tokenize_words(spark: SparkSession, base: str) -> DataFrame:
     return Wd.tokenize(I.text_lines(spark, base))
