@@ -45,3 +45,10 @@ def frequent_words(lines: DataFrame, support: float = 0.001) -> DataFrame:
     total = counts.agg(F.sum("count")).scalar()
     return (counts.where(F.col("count") >= F.lit(support) * total)
             .select("word", F.col("count").alias("approx_count")))
+
+
+def reduce_by_key(rows: DataFrame, keys: list[str], **aggregates) -> DataFrame:
+    """Keyed aggregate with caller-given aggregate columns, e.g.
+    `reduce_by_key(df, ["word"], count=F.count(F.lit(1)))`; partial aggregation
+    runs before the shuffle, so a hot key only moves one partial row per task."""
+    return rows.groupBy(*keys).agg(*[expr.alias(name) for name, expr in aggregates.items()])

@@ -7,6 +7,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FILE_LINES_SCHEMA = T.StructType([
@@ -42,3 +43,26 @@ def read_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     return (spark.readStream.format("socket").option("host", host)
             .option("port", port).option("includeTimestamp", "true").load()
             .withColumnRenamed("value", "line").withColumnRenamed("timestamp", "arrived_at"))
+
+
+def read_text_file(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of text files as a table with one `line` column (no order kept)."""
+    return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+def read_files_as_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as `(file_name, line_no, line)`, numbering lines from 1 within
+    each file. Each file is read whole by one task so its line order is known;
+    meant for dimension files such as customer lists, not for large logs. A
+    final line break does not start another line."""
+    files = spark.read.text(path, wholetext=True).select(
+        F.input_file_name().alias("file_name"), F.col("value").alias("_text"))
+    body = F.regexp_replace(F.col("_text"), "\n$", "")
+    return files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line")).select(
+        "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
+
+
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files read the standard way: a header per file, quote-aware fields
+    and column types inferred from the data (one extra pass over the files)."""
+    return spark.read.csv(path, header=True, inferSchema=True, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSXXX")

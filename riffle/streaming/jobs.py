@@ -37,6 +37,23 @@ def each_row(action: Callable) -> BatchHandler:
     return run
 
 
+def each_partition(action: Callable) -> BatchHandler:
+    """Hands each partition's row iterator of every batch to `action`, so one
+    connection or client can serve a whole partition."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.foreachPartition(action)
+    return run
+
+
+def transform_batches(fn: Callable[[DataFrame], DataFrame], then: BatchHandler) -> BatchHandler:
+    """Applies a table-to-table function to each batch before `then`; for
+    functions that only work on stored data (sorting, limits, joins with
+    freshly read tables)."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        then(batch.transform(fn), batch_id)
+    return run
+
+
 def chain(*handlers: BatchHandler) -> BatchHandler:
     """Runs several batch handlers on one persisted copy of the batch."""
     def run(batch: DataFrame, batch_id: int) -> None:

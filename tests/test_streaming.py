@@ -194,3 +194,17 @@ def test_ingest_job_splits_valid_and_rejected(spark, scratch_dir):
     assert spark.read.parquet(valid_dir).count() == 6
     assert [r.reason for r in spark.read.parquet(rej_dir).collect()] == ["too_few_fields"]
     assert not shown
+
+
+def test_running_count_recovers_after_restart(spark, scratch_dir):
+    rows = [(i, T0 + dt.timedelta(seconds=7 * i), line) for i, line in enumerate(["a b", "b", "c a", "a"])]
+    src = os.path.join(scratch_dir, "src")
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    _stage_batches(spark, src, [rows[:2]], ARRIVAL_LINES_SCHEMA)
+    TX.start_running_counts(read_arrival_lines_stream(spark, os.path.join(src, "*")), out, ck,
+                            available_now=True).awaitTermination(120)
+    spark.createDataFrame(rows[2:], ARRIVAL_LINES_SCHEMA).coalesce(1).write.parquet(os.path.join(src, "part-late"))
+    TX.start_running_counts(read_arrival_lines_stream(spark, os.path.join(src, "*")), out, ck,
+                            available_now=True).awaitTermination(120)
+    got = {r.word: r["count"] for r in TX.read_running_counts(spark, out).collect()}
+    assert got == {"a": 3, "b": 2, "c": 1}
