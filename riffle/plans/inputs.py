@@ -19,6 +19,16 @@ AVRO_FEED = "txn_avro_feed"
 SCHEMA_REGISTRY = "avro_schemas"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a small input over the cluster's cores when its scan yields
+    fewer partitions than that, so per-row parsing before the first shuffle runs
+    in parallel; large inputs already arrive in many splits and pass unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def raw_feed(spark: SparkSession, base: str, feed: str) -> DataFrame:
     return read_topic_archive(spark, table_path(base, feed))
 
@@ -46,7 +56,7 @@ def registry(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cardholder_lines(spark: SparkSession, base: str) -> DataFrame:
-    return read_file_lines(spark, table_path(base, "cardholder_lines"))
+    return spread(read_file_lines(spark, table_path(base, "cardholder_lines")))
 
 
 def cardholders(spark: SparkSession, base: str) -> DataFrame:
@@ -62,7 +72,7 @@ def cardholders_standard(spark: SparkSession, base: str) -> DataFrame:
 
 
 def page_view_lines(spark: SparkSession, base: str) -> DataFrame:
-    return read_arrival_lines(spark, table_path(base, "page_view_lines"))
+    return spread(read_arrival_lines(spark, table_path(base, "page_view_lines")))
 
 
 def user_events(spark: SparkSession, base: str) -> DataFrame:
@@ -70,7 +80,7 @@ def user_events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def text_lines(spark: SparkSession, base: str) -> DataFrame:
-    return read_arrival_lines(spark, table_path(base, "text_lines"))
+    return spread(read_arrival_lines(spark, table_path(base, "text_lines")))
 
 
 def late_seconds(arrived: str, event: str):
