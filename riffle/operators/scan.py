@@ -21,10 +21,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def keyed_scan(df: DataFrame, keys: list[str], order: list[Column], bucket: Column,
-               carry: list[str] = (), counts: list[str] = ()) -> DataFrame:
+def keyed_scan(df: DataFrame, keys: list[str], order: list[Column], bucket: Column | None,
+               carry: list[str] = (), counts: list[str] = (), keep_bucket: bool = False) -> DataFrame:
+    """`bucket=None` reuses a `_bucket` column kept by an earlier scan
+    (`keep_bucket=True`), so the second scan runs on the first one's
+    partitioning without another shuffle of the rows."""
     carry, counts = list(carry), list(counts)
-    rows = df.withColumn("_bucket", bucket)
+    rows = df if bucket is None else df.withColumn("_bucket", bucket)
     slice_keys = [*keys, "_bucket"]
     w_slice = Window.partitionBy(*slice_keys).orderBy(*order)
     cum_excl = w_slice.rowsBetween(Window.unboundedPreceding, -1)
@@ -58,7 +61,7 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[Column], bucket: Colu
                              .otherwise(F.col(f"_lag_{c}")))
     for c in counts:
         out = out.withColumn(f"{c}_before", F.col(f"_off_{c}") + F.col(f"_cum_{c}"))
-    drop = ["_bucket", "_rn", "_prev_tail"] + [f"_lag_{c}" for c in carry] + \
+    drop = ([] if keep_bucket else ["_bucket"]) + ["_rn", "_prev_tail"] + [f"_lag_{c}" for c in carry] + \
         [x for c in counts for x in (f"_cum_{c}", f"_off_{c}")]
     return out.drop(*[d for d in drop if d in out.columns])
 

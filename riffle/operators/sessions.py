@@ -55,12 +55,13 @@ def number_idle_sessions(events: DataFrame, timeout_seconds: int = 60,
     """Adds `session_idx`: sessions end after a marker event, or after an event
     whose successor arrived more than `timeout_seconds` later (strictly)."""
     bucket = sequence_bucket(F.col("seq"), rows_per_bucket)
-    first = keyed_scan(events, ["user_id"], [F.col("seq")], bucket, carry=["is_last", "arrived_at"])
+    first = keyed_scan(events, ["user_id"], [F.col("seq")], bucket, carry=["is_last", "arrived_at"],
+                       keep_bucket=True)
     gap = F.unix_micros("arrived_at") - F.unix_micros("prev_arrived_at")
     starts = (F.col("prev_arrived_at").isNull() | F.col("prev_is_last")
               | (gap > F.lit(timeout_seconds * 1_000_000)))
     flagged = first.withColumn("_start", starts.cast("int")).drop("prev_is_last", "prev_arrived_at")
-    second = keyed_scan(flagged, ["user_id"], [F.col("seq")], bucket, counts=["_start"])
+    second = keyed_scan(flagged, ["user_id"], [F.col("seq")], None, counts=["_start"])
     return (second.withColumn("session_idx", (F.col("_start_before") + F.col("_start")).cast("bigint"))
             .drop("_start", "_start_before", "_start_total"))
 
@@ -143,11 +144,11 @@ def sessions_event_time_gap(events: DataFrame, gap_seconds: int = 60,
     session ends `gap_seconds` after its last event. Markers are ignored."""
     order = [F.col("event_time"), F.col("seq")]
     bucket = time_bucket(F.col("event_time"), bucket_seconds)
-    first = keyed_scan(events, ["user_id"], order, bucket, carry=["event_time"])
+    first = keyed_scan(events, ["user_id"], order, bucket, carry=["event_time"], keep_bucket=True)
     gap = F.unix_micros("event_time") - F.unix_micros("prev_event_time")
     flagged = first.withColumn(
         "_start", (F.col("prev_event_time").isNull() | (gap > F.lit(gap_seconds * 1_000_000))).cast("int"))
-    second = keyed_scan(flagged.drop("prev_event_time"), ["user_id"], order, bucket, counts=["_start"])
+    second = keyed_scan(flagged.drop("prev_event_time"), ["user_id"], order, None, counts=["_start"])
     numbered = second.withColumn("_idx", F.col("_start_before") + F.col("_start"))
     ordered_pages = F.transform(
         F.sort_array(F.collect_list(F.struct("event_time", "seq", "page"))), lambda x: x["page"])
