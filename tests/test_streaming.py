@@ -208,3 +208,49 @@ def test_running_count_recovers_after_restart(spark, scratch_dir):
                             available_now=True).awaitTermination(120)
     got = {r.word: r["count"] for r in TX.read_running_counts(spark, out).collect()}
     assert got == {"a": 3, "b": 2, "c": 1}
+
+
+def test_stream_accumulation_equals_stored_snapshot_and_archive(spark, scratch_dir):
+    batches = _page_batches()[:3]
+    src = _stage_batches(spark, os.path.join(scratch_dir, "src"), batches, ARRIVAL_LINES_SCHEMA)
+    events = parse_user_events(read_arrival_lines_stream(spark, os.path.join(src, "*")))
+    open_dir, arch = os.path.join(scratch_dir, "open"), os.path.join(scratch_dir, "archive")
+    SS.start_accumulation(events, open_dir, arch, os.path.join(scratch_dir, "ck"),
+                          available_now=True).awaitTermination(180)
+    stored = parse_user_events(spark.createDataFrame([r for b in batches for r in b], ARRIVAL_LINES_SCHEMA))
+
+    def key(rows):
+        return sorted((r.user_id, tuple(e.seq for e in r.events)) for r in rows)
+
+    assert key(SS.read_open_sessions(spark, open_dir).collect()) == key(S.sessions_open_snapshot(stored).collect())
+    assert key(spark.read.parquet(arch).collect()) == key(S.session_archive_by_batch(stored).collect())
+
+
+def test_stream_gap_sessions_equal_stored(spark, scratch_dir):
+    batches = _page_batches()
+    src = _stage_batches(spark, os.path.join(scratch_dir, "src"), batches, ARRIVAL_LINES_SCHEMA)
+    events = parse_user_events(read_arrival_lines_stream(spark, os.path.join(src, "*")))
+    q = (SS.gap_sessions_stream(events, 60, "1 minute").writeStream.format("memory").queryName("gap_out")
+         .option("checkpointLocation", os.path.join(scratch_dir, "ck")).outputMode("append")
+         .trigger(availableNow=True).start())
+    q.awaitTermination(180)
+    got = sorted((r.user_id, r.event_count, tuple(r.pages)) for r in spark.sql("SELECT * FROM gap_out").collect())
+    stored = parse_user_events(spark.createDataFrame([r for b in batches for r in b], ARRIVAL_LINES_SCHEMA))
+    want = sorted((r.user_id, r.event_count, tuple(r.pages))
+                  for r in S.sessions_event_time_gap(stored.where("user_id <> 9"), 60).collect())
+    assert got == want
+
+
+def test_checkpointed_per_batch_counts_equal_stored(spark, scratch_dir):
+    from riffle.operators.words import word_count_per_batch
+    rows = [(i, T0 + dt.timedelta(seconds=3 * i), line) for i, line in
+            enumerate(["a b a", "b c", "", "  ", "c  c ", "a", "z"])]
+    rows.append((99, T0 + dt.timedelta(hours=1), "end"))
+    src = _stage_batches(spark, os.path.join(scratch_dir, "src"), [rows[:3], rows[3:6], rows[6:]],
+                         ARRIVAL_LINES_SCHEMA)
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    TX.start_per_batch_counts(read_arrival_lines_stream(spark, os.path.join(src, "*")), out, ck,
+                              available_now=True).awaitTermination(180)
+    got = sorted((r.batch_start, r.word, r["count"]) for r in spark.read.parquet(out).collect())
+    stored = word_count_per_batch(spark.createDataFrame(rows[:-1], ARRIVAL_LINES_SCHEMA))
+    assert got == sorted((r.batch_start, r.word, r["count"]) for r in stored.collect())
