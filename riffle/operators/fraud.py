@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riffle.operators.enrich import broadcast_if_small
+from riffle.operators.scan import keyed_scan
 
 # Features the model is fitted on.
 MODEL_FEATURES = ["log_amt", "night"]
@@ -85,6 +86,25 @@ def area_under_roc(scored: DataFrame) -> float:
     return ev.evaluate(scored.withColumn("label", F.col("fraud").cast("double")))
 
 
+def auc_report(scored: DataFrame, score_buckets: int = 1000) -> DataFrame:
+    """`rows, frauds, auc`: the area under the ROC curve as the Mann-Whitney
+    statistic, from average score ranks (ties share their mean rank).
+
+    Ranks come from a keyed scan over score ranges, so no step holds all
+    distinct scores in one task."""
+    labeled = scored.where(F.col("fraud").isin(0, 1))
+    per_score = labeled.groupBy("score").agg(F.count(F.lit(1)).alias("n"), F.sum("fraud").alias("pos"))
+    bucket = F.floor(F.greatest(F.least(F.col("score"), F.lit(1.0)), F.lit(0.0)) * F.lit(score_buckets))
+    ranked = keyed_scan(per_score, [], [F.col("score")], bucket, counts=["n"])
+    ranked = ranked.withColumn("avg_rank", F.col("n_before") + (F.col("n") + 1) / 2.0)
+    totals = ranked.agg(F.sum("n").alias("rows"), F.sum("pos").alias("frauds"),
+                        F.sum(F.col("pos") * F.col("avg_rank")).alias("rank_sum"))
+    pos, neg = F.col("frauds"), F.col("rows") - F.col("frauds")
+    auc = (F.col("rank_sum") - pos * (pos + 1) / 2.0) / (pos * neg)
+    return totals.select(F.col("rows").cast("bigint"), F.col("frauds").cast("bigint"),
+                         F.when((pos > 0) & (neg > 0), auc).alias("auc"))
+
+
 def save_model(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 

@@ -11,8 +11,9 @@ Money is summed as decimal(18,2), so totals are exact to the cent.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MICROS = 1_000_000
 
@@ -84,9 +85,9 @@ def watermarked_sliding_totals(rows: DataFrame, time_col: str, batch_col: str, k
     counts in one of its windows only if that window ends after the watermark.
     The per-batch maxima form a table with one row per batch interval, which is
     scanned in order to get the running maximum."""
-    per_batch = rows.groupBy(batch_col).agg(F.max(time_col).alias("_bmax"))
-    w = F.expr(f"max(_bmax) OVER (ORDER BY `{batch_col}` ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
-    marks = per_batch.select(batch_col, (F.unix_micros(w) - F.lit(delay_seconds * MICROS)).alias("_wm"))
+    marks = running_max_before(rows.groupBy(batch_col).agg(F.max(time_col).alias("_bmax")),
+                               batch_col, "_bmax")
+    marks = marks.select(batch_col, (F.unix_micros("_prev_max") - F.lit(delay_seconds * MICROS)).alias("_wm"))
     per_window = length_seconds // slide_seconds
     panes = (rows.where(F.col(time_col).isNotNull()).join(marks, batch_col, "left")
              .groupBy(*keys, pane_of(F.col(time_col), slide_seconds).alias("_pane"), "_wm")
@@ -100,6 +101,28 @@ def watermarked_sliding_totals(rows: DataFrame, time_col: str, batch_col: str, k
             .agg(F.sum("_n").alias("txn_count"), money(F.sum("_s")).alias("total_amt")))
 
 
+def running_max_before(per_batch: DataFrame, batch_col: str, value_col: str,
+                       day_seconds: int = 86400, batches_per_group: int = 4096) -> DataFrame:
+    """Adds `_prev_max`, the greatest `value_col` over all earlier batches.
+
+    Two levels keep every step small: batches are scanned within their day (or,
+    for numbered batches, their group of `batches_per_group`) in parallel, and
+    only one summary row per day is scanned in order."""
+    if isinstance(per_batch.schema[batch_col].dataType, T.TimestampType):
+        day = F.floor(F.unix_micros(F.col(batch_col)) / F.lit(day_seconds * MICROS))
+    else:
+        day = F.floor(F.col(batch_col) / F.lit(batches_per_group))
+    tagged = per_batch.withColumn("_day", day)
+    in_day = Window.partitionBy("_day").orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
+    tagged = tagged.withColumn("_in_day", F.max(value_col).over(in_day))
+    days = tagged.groupBy("_day").agg(F.max(value_col).alias("_day_max"))
+    before = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_before_day", F.max("_day_max").over(before)).drop("_day_max")
+    out = tagged.join(days, "_day", "inner")
+    prev = F.greatest(F.col("_in_day"), F.col("_before_day"))
+    return out.withColumn("_prev_max", prev).drop("_day", "_in_day", "_before_day")
+
+
 def hourly_distinct_approx(rows: DataFrame, time_col: str, key: str, distinct_col: str,
                            relative_sd: float = 0.01) -> DataFrame:
     """Per hour and key: exact row count and a HyperLogLog++ estimate of distinct

@@ -80,6 +80,21 @@ def unified_transactions(spark: SparkSession, base: str) -> DataFrame:
     return csv.unionByName(labeled).unionByName(js).unionByName(av)
 
 
+def json_transaction_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Invalid JSON records of both layouts with the first rule each breaks."""
+    return json_ingest.json_transaction_rejects(I.records(spark, base, I.JSON_FEED, ENVELOPE))
+
+
+def avro_transaction_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Avro records with a bad frame, unknown schema id, undecodable payload or bad time."""
+    return avro_ingest.avro_rejects(I.records(spark, base, I.AVRO_FEED, ENVELOPE), I.registry(spark, base))
+
+
+def labeled_transaction_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Invalid labeled records, including a missing or non-integer fraud flag."""
+    return transaction_reject_rows(I.records(spark, base, I.LABELED_FEED, ENVELOPE), labeled=True)
+
+
 def ingest_cardholders(spark: SparkSession, base: str) -> DataFrame:
     return I.cardholders(spark, base)
 

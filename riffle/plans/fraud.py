@@ -47,6 +47,13 @@ def held_out_auc(spark: SparkSession, base: str) -> float:
     return Fr.area_under_roc(fraud_model_train(spark, base))
 
 
+def fraud_model_auc(spark: SparkSession, base: str) -> DataFrame:
+    """One-row report of the held-out day: rows, frauds and the area under the
+    ROC curve, computed as a rank statistic by Spark (no rows reach the driver)."""
+    scored = fraud_model_train(spark, base)
+    return Fr.auc_report(scored)
+
+
 def fraud_scoring_stream(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
     """Every valid comma-separated transaction scored by the fraud model (loaded
     from `model_path`, or trained on the whole labeled feed), with a flag for

@@ -177,3 +177,26 @@ def test_text_lines_read_back(spark, base):
         o = original[k]
         assert (r.cc_num, r.trans_id, r.trans_time, r.category, r.merchant, r.amt) == \
                (o.cc_num, o.trans_id, o.trans_time, o.category, o.merchant, o.amt)
+
+
+def test_quarantines_partition_every_feed(spark, base):
+    from riffle.plans import fraud
+    for valid_job, reject_job, feed in [
+            (cards.normalize_json_transactions, cards.json_transaction_rejects, "txn_json_feed"),
+            (cards.ingest_transactions_avro, cards.avro_transaction_rejects, "txn_avro_feed"),
+            (cards.ingest_transactions_labeled, cards.labeled_transaction_rejects, "txn_labeled_feed")]:
+        records = {(r["topic"], r["partition"], r["offset"]) for r in _table(base, feed)}
+        ok = {(r.topic, r.partition, r.offset) for r in valid_job(spark, base).collect()}
+        bad = {(r.topic, r.partition, r.offset) for r in reject_job(spark, base).collect()}
+        assert not (ok & bad) and ok | bad == records, feed
+
+
+def test_auc_report_equals_pairwise_count(spark):
+    from riffle.operators.fraud import auc_report
+    rows = [(0.1, 0), (0.4, 1), (0.4, 0), (0.35, 1), (0.8, 1), (0.2, 0), (0.2, 0)]
+    df = spark.createDataFrame(rows, "score double, fraud int")
+    pos = [s for s, f in rows if f == 1]
+    neg = [s for s, f in rows if f == 0]
+    pairs = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
+    got = auc_report(df).first()
+    assert got.rows == 7 and got.frauds == 3 and abs(got.auc - pairs / (len(pos) * len(neg))) < 1e-12
