@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riffle.operators import fraud as Fr
 from riffle.operators.delivery import card_history_layout
 from riffle.operators.enrich import inner_enrich
 from riffle.operators.transactions import parse_transactions, transaction_rejects
@@ -118,3 +119,20 @@ def write_card_history(table: DataFrame, path: str, partitions: int | None = Non
 def with_batch_time(batch: DataFrame) -> DataFrame:
     """Adds the batch's processing time, for jobs that window on arrival."""
     return batch.withColumn("processed_at", F.current_timestamp())
+
+
+def start_fraud_scoring(records: DataFrame, current_customers: DataFrame, model_path: str, out_dir: str,
+                        checkpoint_dir: str, threshold: float = 0.5,
+                        available_now: bool = False) -> StreamingQuery:
+    """Scores every incoming transaction with a saved fraud model and flags
+    likely fraud. The customer dimension is static and prepared once; the
+    fitted pipeline is a plain projection, so scoring runs inside each batch."""
+    model = Fr.load_model(model_path)
+    feats = Fr.fraud_features(parse_transactions(records), current_customers)
+    scored = Fr.score(model, feats).select(
+        "topic", "partition", "offset", "cc_num", "trans_time", "amt", "score",
+        (F.col("score") >= F.lit(threshold)).alias("flagged"))
+    writer = (scored.writeStream.format("parquet").option("path", out_dir)
+              .option("checkpointLocation", checkpoint_dir).outputMode("append"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
+    return writer.start()

@@ -254,3 +254,18 @@ def test_checkpointed_per_batch_counts_equal_stored(spark, scratch_dir):
     got = sorted((r.batch_start, r.word, r["count"]) for r in spark.read.parquet(out).collect())
     stored = word_count_per_batch(spark.createDataFrame(rows[:-1], ARRIVAL_LINES_SCHEMA))
     assert got == sorted((r.batch_start, r.word, r["count"]) for r in stored.collect())
+
+
+def test_saved_model_scores_a_stream(spark, scratch_dir, data_root):
+    from riffle.plans import fraud, inputs as I
+    from riffle.streaming.jobs import start_fraud_scoring
+    base = os.path.join(data_root, "sf0.001")
+    model_path = os.path.join(scratch_dir, "model")
+    fraud.fraud_model_train(spark, base, model_path=model_path).count()
+    src = _stage_batches(spark, os.path.join(scratch_dir, "src"), _txn_batches(), ENVELOPE_SCHEMA)
+    out = os.path.join(scratch_dir, "scores")
+    start_fraud_scoring(read_topic_archive_stream(spark, os.path.join(src, "*")),
+                        I.current_cardholders(spark, base), model_path, out,
+                        os.path.join(scratch_dir, "ck"), available_now=True).awaitTermination(180)
+    scores = spark.read.parquet(out).collect()
+    assert len(scores) == 6 and all(0.0 <= r.score <= 1.0 for r in scores)
