@@ -200,3 +200,44 @@ def test_auc_report_equals_pairwise_count(spark):
     pairs = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
     got = auc_report(df).first()
     assert got.rows == 7 and got.frauds == 3 and abs(got.auc - pairs / (len(pos) * len(neg))) < 1e-12
+
+
+def test_record_reports_match_brute_force(spark, base):
+    from decimal import Decimal
+    _, valid = _brute_csv(base)
+    arrival = {(r["topic"], r["partition"], r["offset"]): r["timestamp"] for r in _table(base, "txn_feed")}
+
+    groups = {}
+    for k, f in valid.items():
+        groups.setdefault(f, []).append(k)
+    expect_dedupe = {min(ks, key=lambda k: (arrival[k], k[1], k[2])): len(ks) for ks in groups.values()}
+    got_dedupe = {(r.topic, r.partition, r.offset): r.copies
+                  for r in cards.dedupe_transaction_records(spark, base).collect()}
+    assert got_dedupe == expect_dedupe
+
+    by_key = {}
+    for f in valid.values():
+        by_key.setdefault((f[0], f[2]), []).append(f)
+    expect_corr = {}
+    for key, fs in by_key.items():
+        versions = {(f[1], f[3], f[4], f[5], f[6], f[7]) for f in fs}
+        if len(versions) > 1:
+            expect_corr[key] = (len(fs), len(versions), min(f[5] for f in fs), max(f[5] for f in fs))
+    got_corr = {(r.cc_num, r.trans_time.astimezone(UTC)): (r.records, r.versions, r.min_amt, r.max_amt)
+                for r in cards.transaction_corrections(spark, base).collect()}
+    assert got_corr == expect_corr
+
+    hours = {}
+    for f in valid.values():
+        h = f[2].astimezone(UTC).replace(minute=0, second=0, microsecond=0)
+        n, total, top, merchants = hours.get((f[0], h), (0, Decimal("0"), None, set()))
+        hours[(f[0], h)] = (n + 1, total + Decimal(f"{f[5]:.2f}"), f[5] if top is None else max(top, f[5]),
+                            merchants | {f[4]})
+    expect_hours = {k: (n, t, m, len(ms)) for k, (n, t, m, ms) in hours.items()}
+    got_hours = {(r.cc_num, r.hour_start.astimezone(UTC)): (r.txn_count, r.total_amt, r.max_amt, r.merchants)
+                 for r in cards.card_hourly_activity(spark, base).collect()}
+    assert got_hours == expect_hours
+
+    expect_late = {k for k, f in valid.items() if (arrival[k] - f[2]).total_seconds() > 600}
+    got_late = {(r.topic, r.partition, r.offset) for r in cards.late_transactions(spark, base).collect()}
+    assert got_late == expect_late
