@@ -241,3 +241,41 @@ def test_record_reports_match_brute_force(spark, base):
     expect_late = {k for k, f in valid.items() if (arrival[k] - f[2]).total_seconds() > 600}
     got_late = {(r.topic, r.partition, r.offset) for r in cards.late_transactions(spark, base).collect()}
     assert got_late == expect_late
+
+
+def _brute_cardholders(base):
+    header = "cc_num,first,last,gender,street,city,state,zip,lat,long,job,dob"
+    out = []
+    for r in _table(base, "cardholder_lines"):
+        line = r["line"][:-1] if r["line"].endswith("\r") else r["line"]
+        if line in ("", header):
+            continue
+        f = _java_split(line, ",")
+        if len(f) >= 12 and _time(f[11]) is not None:
+            out.append((r["file_name"], r["line_no"], f))
+    return out
+
+
+def test_cardholder_joins_match_brute_force(spark, base):
+    from decimal import Decimal
+    holders = _brute_cardholders(base)
+    latest = {}
+    for file_name, line_no, f in sorted(holders, key=lambda x: (x[0].encode(), x[1])):
+        latest[f[0]] = (file_name, line_no, f[6])
+    got_latest = {r.cc_num: (r.file_name, r.line_no, r.state)
+                  for r in cards.cardholder_latest(spark, base).collect()}
+    assert got_latest == latest
+
+    _, valid = _brute_csv(base)
+    lines_per_card = Counter(f[0] for _, _, f in holders)
+    assert cards.enrich_transactions(spark, base).count() == sum(lines_per_card[f[0]] for f in valid.values())
+
+    spend = {}
+    for f in valid.values():
+        state = latest.get(f[0], (None, None, None))[2]
+        n, cards_seen, total = spend.get((state, f[3]), (0, set(), Decimal("0")))
+        spend[(state, f[3])] = (n + 1, cards_seen | {f[0]}, total + Decimal(f"{f[5]:.2f}"))
+    expect = {k: (n, len(c), t) for k, (n, c, t) in spend.items()}
+    got = {(r.state, r.category): (r.txn_count, r.card_count, r.total_amt)
+           for r in cards.spend_by_state_category(spark, base).collect()}
+    assert got == expect
