@@ -279,3 +279,72 @@ def test_cardholder_joins_match_brute_force(spark, base):
     got = {(r.state, r.category): (r.txn_count, r.card_count, r.total_amt)
            for r in cards.spend_by_state_category(spark, base).collect()}
     assert got == expect
+
+
+WS = re.compile(r"[ \t\n\x0b\f\r]")
+
+
+def _brute_events(base):
+    events = []
+    for r in _table(base, "page_view_lines"):
+        line = r["line"]
+        f = WS.split(line)
+        while len(f) > 1 and f[-1] == "":
+            f.pop()
+        if f == [""] and line != "":
+            f = []
+        if len(f) < 4 or _time(f[1]) is None or not re.match(r"^[+-]?[0-9]+$", f[0]):
+            continue
+        if not -2**31 <= int(f[0]) < 2**31 or f[3].lower() not in ("true", "false"):
+            continue
+        events.append((r["seq"], r["arrived_at"], int(f[0]), f[1], _time(f[1]), f[2], f[3].lower() == "true"))
+    return sorted(events)
+
+
+def test_sessions_match_brute_force(spark, base):
+    events = _brute_events(base)
+    assert {r.seq for r in clicks.ingest_user_events(spark, base).collect()} == {e[0] for e in events}
+    by_user = {}
+    for e in events:
+        by_user.setdefault(e[2], []).append(e)
+
+    marker, archive, open_now, gaps = [], [], [], []
+    for user, evs in by_user.items():
+        run = []
+        for e in evs:
+            run.append(e)
+            if e[6]:
+                marker.append((user, sum(x[6] for x in evs if x[0] < run[0][0]), run[0][0], len(run)))
+                run = []
+        batches = {}
+        for e in evs:
+            batches.setdefault(int(e[1].timestamp() // 5), []).append(e)
+        acc = []
+        for b in sorted(batches):
+            acc += batches[b]
+            if any(x[6] for x in batches[b]):
+                archive.append((user, b * 5, tuple(x[0] for x in acc)))
+                acc = []
+        if acc:
+            open_now.append((user, tuple(x[0] for x in acc)))
+        by_time = sorted(evs, key=lambda x: (x[4], x[0]))
+        cur = [by_time[0]]
+        for prev, e in zip(by_time, by_time[1:]):
+            if (e[4] - prev[4]).total_seconds() > 60:
+                gaps.append((user, len(cur), tuple(x[5] for x in cur)))
+                cur = []
+            cur.append(e)
+        gaps.append((user, len(cur), tuple(x[5] for x in cur)))
+
+    got_marker = sorted((r.user_id, r.session_no, r.start_seq, r.event_count)
+                        for r in clicks.sessions_closed_by_marker(spark, base).collect())
+    assert got_marker == sorted(marker)
+    got_archive = sorted((r.user_id, round(r.close_batch_start.timestamp()), tuple(e.seq for e in r.events))
+                         for r in clicks.session_archive_by_batch(spark, base).collect())
+    assert got_archive == sorted(archive)
+    got_open = sorted((r.user_id, tuple(e.seq for e in r.events))
+                      for r in clicks.sessions_open_snapshot(spark, base).collect())
+    assert got_open == sorted(open_now)
+    got_gaps = sorted((r.user_id, r.event_count, tuple(r.pages))
+                      for r in clicks.sessions_event_time_gap(spark, base).collect())
+    assert got_gaps == sorted(gaps)
