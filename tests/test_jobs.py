@@ -348,3 +348,38 @@ def test_sessions_match_brute_force(spark, base):
     got_gaps = sorted((r.user_id, r.event_count, tuple(r.pages))
                       for r in clicks.sessions_event_time_gap(spark, base).collect())
     assert got_gaps == sorted(gaps)
+
+
+def test_standard_cardholder_read_matches_csv_module(spark, base):
+    import csv
+    int_re, num_re = re.compile(r"^[+-]?[0-9]+$"), re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
+
+    def typed(value, kind):
+        if value is None or value == "":
+            return None
+        if kind == "int":
+            return int(value) if int_re.match(value) and -2**31 <= int(value) < 2**31 else None
+        if kind == "long":
+            return int(value) if int_re.match(value) and -2**63 <= int(value) < 2**63 else None
+        if kind == "double":
+            return float(value) if num_re.match(value) else None
+        if kind == "time":
+            return _time(value)
+        return value
+
+    kinds = ["long"] + ["str"] * 6 + ["int", "double", "double", "str", "time"]
+    expect = {}
+    for r in _table(base, "cardholder_lines"):
+        line = r["line"][:-1] if r["line"].endswith("\r") else r["line"]
+        if r["line_no"] == 1 or line == "":
+            continue
+        fields = next(csv.reader([line]))
+        fields += [None] * (12 - len(fields))
+        expect[(r["file_name"], r["line_no"])] = tuple(typed(v, k) for v, k in zip(fields[:12], kinds))
+    got = {}
+    for r in cards.cardholders_inferred(spark, base).collect():
+        vals = list(r)[2:]
+        vals[11] = None if vals[11] is None else vals[11].astimezone(UTC)
+        got[(r.file_name, r.line_no)] = tuple(vals)
+    assert got == {k: tuple(v if not isinstance(v, dt.datetime) else v.astimezone(UTC) for v in vs)
+                   for k, vs in expect.items()}
