@@ -180,7 +180,6 @@ def test_text_lines_read_back(spark, base):
 
 
 def test_quarantines_partition_every_feed(spark, base):
-    from riffle.plans import fraud
     for valid_job, reject_job, feed in [
             (cards.normalize_json_transactions, cards.json_transaction_rejects, "txn_json_feed"),
             (cards.ingest_transactions_avro, cards.avro_transaction_rejects, "txn_avro_feed"),

@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from riffle.operators import sessions as S
