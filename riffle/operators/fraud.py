@@ -53,7 +53,9 @@ def fraud_features(transactions: DataFrame, current_customers: DataFrame) -> Dat
 def fraud_pipeline(features: list[str] = MODEL_FEATURES, reg_param: float = 0.01) -> Pipeline:
     assemble = VectorAssembler(inputCols=list(features), outputCol="_raw_features", handleInvalid="keep")
     scale = StandardScaler(inputCol="_raw_features", outputCol="features")
-    model = LogisticRegression(labelCol="label", featuresCol="features", regParam=reg_param)
+    # Two standardised features converge in a few passes; each pass is a Spark job.
+    model = LogisticRegression(labelCol="label", featuresCol="features", regParam=reg_param,
+                               maxIter=25, tol=1e-4)
     return Pipeline(stages=[assemble, scale, model])
 
 
