@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riffle.operators.delivery import card_table_rows, latest_per_key, offset_ranges, transaction_line
 from riffle.operators.transactions import parse_transactions
-from riffle.sources.topic import value_text
+from riffle.sources.topic import distinct_records_stream, value_text
 
 DELIVERED = ["topic", "partition", "offset", "cc_num", "trans_id", "trans_time", "amt"]
 
@@ -140,8 +140,14 @@ def text_per_batch(out_dir: str):
 
 
 def start_batches(stream: DataFrame, handler, checkpoint_dir: str, trigger_seconds: int | None = 5,
-                  available_now: bool = False, name: str | None = None) -> StreamingQuery:
-    """Start a foreachBatch query with its own checkpoint."""
+                  available_now: bool = False, name: str | None = None,
+                  dedupe_within: str | None = None) -> StreamingQuery:
+    """Start a foreachBatch query with its own checkpoint. With `dedupe_within`
+    (e.g. "1 hour"), repeated copies of a (topic, partition, offset) record that
+    arrive within that delay of each other are passed on once; the state behind
+    it is bounded by a watermark on the arrival timestamp."""
+    if dedupe_within:
+        stream = distinct_records_stream(stream, dedupe_within)
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_dir)
     if name:
         writer = writer.queryName(name)

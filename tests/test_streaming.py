@@ -268,3 +268,15 @@ def test_saved_model_scores_a_stream(spark, scratch_dir, data_root):
                         os.path.join(scratch_dir, "ck"), available_now=True).awaitTermination(180)
     scores = spark.read.parquet(out).collect()
     assert len(scores) == 6 and all(0.0 <= r.score <= 1.0 for r in scores)
+
+
+def test_archive_copies_are_delivered_once(spark, scratch_dir):
+    batches = _txn_batches()
+    batches[2].append(batches[0][0])   # a stored copy of an earlier record
+    src = _stage_batches(spark, os.path.join(scratch_dir, "src"), batches, ENVELOPE_SCHEMA)
+    out, offs = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "offsets")
+    q = D.start_batches(read_topic_archive_stream(spark, os.path.join(src, "*")),
+                        D.at_least_once_batch(out, offs), os.path.join(scratch_dir, "ck"),
+                        available_now=True, dedupe_within="1 hour")
+    q.awaitTermination(120)
+    assert spark.read.parquet(out).count() == 6
