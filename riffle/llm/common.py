@@ -38,13 +38,19 @@ def with_columns(df: DataFrame, columns: dict[str, Column], keep: list[str]) ->
                      *[expr.alias(name) for name, expr in columns.items()])
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """df computed once and kept in the shared checkpoint folder, so that later
-    steps neither repeat the work nor lose it with an executor."""
-    spark: SparkSession = df.sparkSession
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder that all executors share. A session that names none,
+    as in a local trial, gets a temporary one."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(configured_checkpoint_dir(spark) or tempfile.mkdtemp(prefix="riffle-ck-"))
+    return context.getCheckpointDir()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """df computed once and kept in the shared checkpoint folder, so that later
+    steps neither repeat the work nor lose it with an executor."""
+    shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from riffle.llm.common import sha256_hex
 from riffle.llm.decontaminate import contaminated
+from riffle.llm.embedding_dedup import near_vectors
+from riffle.llm.jaccard_join import similar_groups
 from riffle.llm.language import label_languages, train_language_model
 from riffle.llm.line_dedup import drop_shared_lines
 from riffle.llm.mixing import mix_sources
@@ -55,3 +57,13 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     labelled = docs.select("doc_id", "text").join(read_table(spark, tables_dir, "labels").select("doc_id", "toxic"), "doc_id")
     model = train_toxicity(labelled.where(~held_out))
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group of near duplicates: five-word shingles, similarity 0.8 or more."""
+    return similar_groups(read_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of embedding vectors with a cosine of 0.9 or more."""
+    return near_vectors(read_table(spark, tables_dir, "embeddings"))

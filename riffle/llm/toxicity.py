@@ -45,11 +45,17 @@ def _kinds(words: Words) -> tuple[Words, np.ndarray]:
     return Words(words.data, words.start[one], words.end[one], words.text[one], words.hash[one], words.texts), inverse
 
 
-def _vectors(kinds: Words, model: dict) -> np.ndarray:
-    owner, piece = word_pieces(kinds)
-    begin = np.searchsorted(owner, np.arange(len(kinds.hash)))
-    pieces = np.add.reduceat(model["pieces"][piece], begin, axis=0) / np.diff(np.append(begin, len(owner)))[:, None]
-    return np.concatenate([model["words"][_known(kinds.hash, model["vocabulary"])], pieces], 1).astype(np.float32)
+def _spread(begin: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in a list of pieces that belong to the words `which`, whose pieces
+    start at `begin`, and how many each word has."""
+    size = np.diff(begin)[which]
+    return np.arange(size.sum()) + np.repeat(begin[which] - (np.cumsum(size) - size), size), size
+
+
+def _vectors(hashes: np.ndarray, piece: np.ndarray, size: np.ndarray, model: dict) -> np.ndarray:
+    """Vectors of words from their hashes and their pieces, `size` for each."""
+    pieces = np.add.reduceat(model["pieces"][piece], np.cumsum(size) - size, axis=0) / size[:, None]
+    return np.concatenate([model["words"][_known(hashes, model["vocabulary"])], pieces], 1).astype(np.float32)
 
 
 def _known(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
@@ -75,7 +81,8 @@ def window_scores(words: Words, model: dict) -> tuple[np.ndarray, np.ndarray]:
     if not len(words.hash):
         return np.zeros(0, np.int64), np.zeros(0)
     kinds, kind = _kinds(words)
-    vectors, weights = _vectors(kinds, model), model["network"]
+    owner, piece = word_pieces(kinds)
+    vectors, weights = _vectors(kinds.hash, piece, np.bincount(owner), model), model["network"]
     projected = [vectors @ weights[f"{way}_in"] + weights[f"{way}_bias"] for way in ("forward", "backward")]
     text, at, mask = _windows(words)
     logits = [forward(weights, projected[0][kind[at[i:i + 1024]]], projected[1][kind[at[i:i + 1024]]], mask[i:i + 1024])
@@ -83,6 +90,11 @@ def window_scores(words: Words, model: dict) -> tuple[np.ndarray, np.ndarray]:
     return text, np.concatenate(logits)
 
 
+def _sums(row: np.ndarray, values: np.ndarray, rows: int) -> np.ndarray:
+    """Sums of the values by row."""
+    return np.stack([np.bincount(row, v, rows) for v in values.T], 1).astype(np.float32)
+
+
 def fit(texts: list[str], labels: np.ndarray, passes: int = 12, seed: int = 3) -> dict:
     """A model from texts labelled 1 (toxic) or 0."""
     rng = np.random.default_rng(seed)
@@ -103,9 +115,7 @@ def fit(texts: list[str], labels: np.ndarray, passes: int = 12, seed: int = 3) -
     # A piece counts once for each text that holds a word with it.
     pairs = np.unique(words.text * np.int64(len(kinds.hash)) + kind)
     begin = np.searchsorted(owner, np.arange(len(kinds.hash) + 1))
-    held = pairs % len(kinds.hash)
-    size = np.diff(begin)[held]
-    place = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + np.repeat(begin[held], size)
+    place, size = _spread(begin, pairs % len(kinds.hash))
     by_piece = excess(np.repeat(pairs // len(kinds.hash), size), piece[place], PIECES)
 
     known = np.flatnonzero(by_word != 0)
@@ -118,7 +128,6 @@ def fit(texts: list[str], labels: np.ndarray, passes: int = 12, seed: int = 3) -
     model["words"][1:, 0], model["pieces"][:, 0] = by_word[known], by_piece
     text, at, mask = _windows(words)
     row_of = _known(kinds.hash, model["vocabulary"])
-    piece_mean = 1 / np.diff(begin)
     trained = model["network"] | {"words": model["words"], "pieces": model["pieces"]}
     adam = Adam(trained, rate=0.01)
     strength = np.where(mask, np.maximum(by_word, 0)[kind[at]], 0).sum(1)
@@ -135,17 +144,14 @@ def fit(texts: list[str], labels: np.ndarray, passes: int = 12, seed: int = 3) -
             rows = chosen[i:i + BATCH]
             used, inverse = np.unique(kind[at[rows]], return_inverse=True)
             inverse = inverse.reshape(len(rows), WINDOW)
-            part = Words(kinds.data, kinds.start[used], kinds.end[used], kinds.text[used], kinds.hash[used], kinds.texts)
-            inputs = _vectors(part, model)[inverse] * mask[rows][:, :, None]
+            place, size = _spread(begin, used)
+            inputs = _vectors(kinds.hash[used], piece[place], size, model)[inverse] * mask[rows][:, :, None]
             grads, g_inputs, _ = gradients(model["network"], inputs, mask[rows], labels[text[rows]].astype(np.float32))
             g_inputs = g_inputs * mask[rows][:, :, None]
-            flat = np.stack([np.bincount(inverse.ravel(), g_inputs[:, :, d].ravel(), len(used))
-                             for d in range(WORD_DIMS + PIECE_DIMS)], 1)
-            g_words, g_pieces = np.zeros_like(model["words"]), np.zeros_like(model["pieces"])
-            np.add.at(g_words, row_of[used], flat[:, :WORD_DIMS])
+            flat = _sums(inverse.ravel(), g_inputs.reshape(-1, WORD_DIMS + PIECE_DIMS), len(used))
+            g_words = _sums(row_of[used], flat[:, :WORD_DIMS], len(model["words"]))
             g_words[0] = 0
-            own, pieces = word_pieces(part)
-            np.add.at(g_pieces, pieces, (flat[:, WORD_DIMS:] * piece_mean[used][:, None])[own])
+            g_pieces = _sums(piece[place], np.repeat(flat[:, WORD_DIMS:] / size[:, None], size, axis=0), PIECES)
             adam.update(grads | {"words": g_words, "pieces": g_pieces})
     return model
 
