@@ -8,9 +8,9 @@ every link is decided on the whole sets.
 
 Sets of similarity 0.8 share a band with a probability above 1 - 1e-8.
 
-Only links between sets that are not connected yet matter for the groups. A first
-round searches the buckets of a few bands in blocks of bounded size, which joins
-almost every group. The second takes all bands: where a bucket still holds several
+Only links between sets that are not connected yet matter for the groups. Early
+rounds search the buckets of a few bands in blocks of bounded size, which joins
+almost every group. The last takes all bands: where a bucket still holds several
 groups, the members outside its largest one ask all members, block by block. So
 neither memory nor work grows with the square of a group of copies.
 """
@@ -35,7 +35,7 @@ from riffle.llm.components import connected_components
 from riffle.llm.word_arrays import LOWER_CODES, WHITE, Words, find_words, mixed, runs, slices
 
 BANDS, ROWS = 36, 4
-FIRST_BANDS = 2
+EARLY_BANDS = ((0, 2), (2, 10))
 BLOCK = 100
 HASH_FACTORS = np.random.default_rng(11).integers(1, 2**62, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -209,12 +209,19 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80, id_col:
         found = _blocks(part, complete).join(sets, "doc")
         return found.groupBy("bucket", "part").applyInPandas(_search(percent), "a long, b long")
 
-    first = connected_components(links(
-        members.where(F.col("band") < FIRST_BANDS).select("bucket", "doc", F.col("doc").alias("component")), False))
-    grouped = members.join(first.withColumnRenamed("node", "doc"), "doc", "left").select(
-        "bucket", "doc", F.coalesce("component", "doc").alias("component"))
-    second = links(grouped, True)
-    every = first.select(F.col("node").alias("a"), F.col("component").alias("b")).union(second).union(same)
+    def grouped(joined: DataFrame | None) -> DataFrame:
+        if joined is None:
+            return members.withColumn("component", F.col("doc"))
+        return members.join(joined.withColumnRenamed("node", "doc"), "doc", "left").withColumn(
+            "component", F.coalesce("component", "doc"))
+
+    joined = None
+    for begin, end in EARLY_BANDS:
+        found = links(grouped(joined).where(F.col("band").between(begin, end - 1)), False)
+        if joined is not None:
+            found = found.union(joined.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        joined = connected_components(found)
+    every = joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links(grouped(joined), True)).union(same)
     components = connected_components(every)
     return (signed.select("doc_id", "n_shingles")
             .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")

@@ -12,6 +12,7 @@ from riffle.llm.jaccard_join import similar_groups
 from riffle.llm.language import label_languages, train_language_model
 from riffle.llm.line_dedup import drop_shared_lines
 from riffle.llm.mixing import mix_sources
+from riffle.llm.passage_dedup import drop_repeated_passages
 from riffle.llm.token_count import count_tokens
 from riffle.llm.toxicity import score_toxicity, train_toxicity
 from riffle.tables import read_table
@@ -67,3 +68,10 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and groups of embedding vectors with a cosine of 0.9 or more."""
     return near_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words before and removed, and the digest of the words that are left, per document."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return drop_repeated_passages(docs).select(
+        "doc_id", "n_words", "n_removed", sha256_hex(F.col("text")).alias("kept_sha256"))
