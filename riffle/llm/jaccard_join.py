@@ -37,6 +37,8 @@ from riffle.llm.word_arrays import LOWER_CODES, WHITE, Words, find_words, mixed,
 BANDS, ROWS = 36, 4
 EARLY_BANDS = ((0, 2), (2, 10))
 BLOCK = 100
+# The complete round copies members once per block, so fewer and larger ones cost less.
+COMPLETE_BLOCK = 400
 HASH_FACTORS = np.random.default_rng(11).integers(1, 2**62, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -149,12 +151,13 @@ def _search(percent: int):
 
 
 def _blocks(members: DataFrame, complete: bool) -> DataFrame:
-    """Search blocks (bucket, part) of at most about 2 * BLOCK rows from members (bucket, doc, component).
+    """Search blocks (bucket, part) of bounded size from members (bucket, doc, component).
 
     Buckets of one component have nothing to find, and of buckets with the same
     members one is enough. `complete` makes the members outside the largest
     component ask all members; else members ask those in their own block.
     """
+    most = COMPLETE_BLOCK if complete else BLOCK
     by_component = members.groupBy("bucket", "component").agg(
         F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("doc")).alias("who"))
     buckets = (by_component.groupBy("bucket").agg(
@@ -162,13 +165,13 @@ def _blocks(members: DataFrame, complete: bool) -> DataFrame:
         F.count(F.lit(1)).alias("components"), F.bit_xor("who").alias("who"))
         .where("components > 1").dropDuplicates(["size", "who"]))
     rows = (members.join(buckets, "bucket")
-            .withColumn("blocks", F.ceil(F.col("size") / BLOCK))
+            .withColumn("blocks", F.ceil(F.col("size") / most))
             .withColumn("block", F.pmod(F.xxhash64("doc", "bucket"), F.col("blocks"))))
     if not complete:
         return rows.select("bucket", F.col("block").alias("part"), "doc", "component",
                            F.lit(True).alias("listed"), F.lit(True).alias("asks"))
     outside = F.col("component") != F.col("home")
-    rows = rows.withColumn("askers", F.ceil((F.col("size") - F.col("most")) / BLOCK))
+    rows = rows.withColumn("askers", F.ceil((F.col("size") - F.col("most")) / most))
     single = (F.col("blocks") == 1) & (F.col("askers") == 1)
     listed = (rows.withColumn("asker", F.explode(F.sequence(F.lit(0), F.col("askers") - 1)))
               .select("bucket", (F.col("block") * F.col("askers") + F.col("asker")).alias("part"), "doc", "component",
