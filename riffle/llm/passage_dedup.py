@@ -145,8 +145,11 @@ def _judge(rows: pd.DataFrame) -> pd.DataFrame:
     """First document of every window of a shard's passages."""
     rows = rows.sort_values(["anchor", "first"])
     out = []
-    for _, group in rows.groupby("anchor", sort=False):
+    for _, group in rows.groupby("anchor"):
         passages = [codes.tolist() for codes in group["codes"]]
+        if len(passages) == 1:  # all copies alike: the first document has every window
+            out.append([int(group["first"].iloc[0])] * (len(passages[0]) - LENGTH + 1))
+            continue
         automaton = SuffixAutomaton()
         for passage, first in zip(passages, group["first"].tolist(), strict=True):
             automaton.add(passage, first)
