@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 # The same layout as a regular expression: exactly three fraction digits and an
 # offset of Z or +hh:mm / -hh:mm, nothing before or after.
-TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}(Z|[+-][0-9]{2}:[0-9]{2})$"
+TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}(Z|[+-][0-9]{2}:[0-9]{2})\z"
 # A plain decimal number: optional sign, digits with an optional fraction.
-DECIMAL_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # A decimal number that may be surrounded by white space.
-PADDED_DECIMAL_SHAPE = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
+PADDED_DECIMAL_SHAPE = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*\z"
 # A 32-bit integer as written: optional sign and digits, no spaces.
-INTEGER_SHAPE = r"^[+-]?[0-9]+$"
+INTEGER_SHAPE = r"^[+-]?[0-9]+\z"
 
 
 def strict_timestamp(text: Column) -> Column:

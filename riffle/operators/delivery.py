@@ -28,15 +28,16 @@ def latest_per_key(rows: DataFrame, key: list[str], order: Column, columns: list
     return latest.select(*key, *[F.col("_w").getField(c).alias(c) for c in columns])
 
 
-def card_table_rows(transactions: DataFrame) -> DataFrame:
+def card_table_rows(transactions: DataFrame, keep: list[str] = ()) -> DataFrame:
     """The keyed card table: per (card, time), the record with the greatest
-    (batch_start, partition, offset), so later corrections win."""
-    cols = ["trans_id", "category", "merchant", "amt", "merch_lat", "merch_long", "partition", "offset"]
+    (batch_start, partition, offset), so later corrections win. `keep` names further
+    columns of the winning record to carry through."""
+    cols = ["trans_id", "category", "merchant", "amt", "merch_lat", "merch_long", "partition", "offset", *keep]
     order = F.struct("batch_start", "partition", "offset")
     out = latest_per_key(transactions, CARD_KEY, order, cols)
     return out.select(*CARD_KEY, "trans_id", "category", "merchant", "amt", "merch_lat", "merch_long",
                       F.col("partition").alias("source_partition"),
-                      F.col("offset").alias("source_offset"))
+                      F.col("offset").alias("source_offset"), *keep)
 
 
 def card_recency(table: DataFrame, bucket_seconds: int = 3600) -> DataFrame:

@@ -1,10 +1,9 @@
 """Enrichment of transactions with customer data, joined on card number.
 
 Inner joins keep every matching pair (repeated customer lines multiply);
-lookups keep every transaction and take one current customer per card. The
-lookup dimension is small, so it is hinted for broadcast only after its size is
-measured against a limit; beyond it the join stays a shuffle join and adaptive
-execution splits skewed cards (one card may hold a large share of all traffic).
+lookups keep every transaction and take one current customer per card. Adaptive
+execution broadcasts the customers if they measure below the session's threshold,
+and else splits skewed cards (one card may hold a large share of all traffic).
 """
 
 from __future__ import annotations
@@ -12,26 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in bytes as Spark's optimizer estimates it, that is sent whole to every task.
-BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of a plan (from file sizes and statistics)."""
-    try:
-        stats = df._jdf.queryExecution().optimizedPlan().stats()
-        return int(str(stats.sizeInBytes()))
-    except Exception:
-        return None
-
-
-def broadcast_if_small(dim: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    size = estimated_bytes(dim)
-    if size is not None and size <= limit:
-        return F.broadcast(dim)
-    return dim
-
-
 def inner_enrich(transactions: DataFrame, customers: DataFrame, columns: list[str],
                  key: str = "cc_num") -> DataFrame:
     """Every (transaction, customer line) pair with equal card text, as `columns`
@@ -48,8 +27,7 @@ def lookup_enrich(transactions: DataFrame, current_customers: DataFrame, txn_col
     miss the columns are null, or with on_miss="fail" the job stops naming the card."""
     if on_miss not in ("null", "fail"):
         raise ValueError("on_miss must be 'null' or 'fail'")
-    dim = broadcast_if_small(current_customers.select(F.col(key).alias("_ck"), *cust_cols,
-                                                      F.lit(True).alias("_hit")))
+    dim = current_customers.select(F.col(key).alias("_ck"), *cust_cols, F.lit(True).alias("_hit"))
     joined = transactions.join(dim, transactions[key] == dim["_ck"], "left")
     if on_miss == "fail":
         joined = joined.where(F.coalesce(F.col("_hit"), F.raise_error(

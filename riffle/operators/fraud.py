@@ -4,7 +4,7 @@ on stored tables and on streams alike (a fitted pipeline is a plain projection).
 
 Fraud is rare (one to two percent), so a small held-out day may hold only a
 handful of positives; a low-variance linear model over the strongest signals
-(the size of the amount and night-time use) ranks them reliably, where deeper
+(the size of the amount, night-time use, the customer's age and distance) ranks them reliably, where deeper
 tree ensembles overfit the few positives and take many Spark jobs to train.
 """
 
@@ -19,11 +19,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riffle.operators.enrich import broadcast_if_small
 from riffle.operators.scan import keyed_scan
 
 # Features the model is fitted on.
-MODEL_FEATURES = ["log_amt", "night"]
+MODEL_FEATURES = ["log_amt", "night", "distance", "age_years", "has_customer"]
 
 
 def fraud_features(transactions: DataFrame, current_customers: DataFrame) -> DataFrame:
@@ -33,7 +32,7 @@ def fraud_features(transactions: DataFrame, current_customers: DataFrame) -> Dat
         F.col("cc_num").alias("_ck"), F.col("dob").alias("_dob"),
         F.col("lat").try_cast("double").alias("_clat"), F.col("long").try_cast("double").alias("_clong"),
         F.col("gender").alias("_gender"))
-    joined = transactions.join(broadcast_if_small(cust), transactions["cc_num"] == F.col("_ck"), "left")
+    joined = transactions.join(cust, transactions["cc_num"] == F.col("_ck"), "left")
     seconds_of_day = F.pmod(F.unix_seconds("trans_time"), F.lit(86400))
     age = (F.unix_seconds("trans_time") - F.unix_seconds("_dob")) / F.lit(365.25 * 86400)
     dist = F.sqrt((F.col("_clat") - F.col("merch_lat")) ** 2 + (F.col("_clong") - F.col("merch_long")) ** 2)
@@ -53,9 +52,7 @@ def fraud_features(transactions: DataFrame, current_customers: DataFrame) -> Dat
 def fraud_pipeline(features: list[str] = MODEL_FEATURES, reg_param: float = 0.01) -> Pipeline:
     assemble = VectorAssembler(inputCols=list(features), outputCol="_raw_features", handleInvalid="keep")
     scale = StandardScaler(inputCol="_raw_features", outputCol="features")
-    # Two standardised features converge in a few passes; each pass is a Spark job.
-    model = LogisticRegression(labelCol="label", featuresCol="features", regParam=reg_param,
-                               maxIter=25, tol=1e-4)
+    model = LogisticRegression(labelCol="label", featuresCol="features", regParam=reg_param)
     return Pipeline(stages=[assemble, scale, model])
 
 

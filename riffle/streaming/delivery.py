@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riffle.operators.delivery import card_table_rows, latest_per_key, offset_ranges, transaction_line
 from riffle.operators.transactions import parse_transactions
-from riffle.sources.topic import distinct_records_stream, value_text
+from riffle.sources.topic import batch_start, distinct_records_stream, value_text
 
 DELIVERED = ["topic", "partition", "offset", "cc_num", "trans_id", "trans_time", "amt"]
 
@@ -52,14 +52,14 @@ def recorded_batches(spark: SparkSession, offsets_dir: str) -> DataFrame | None:
 
 
 def is_recorded(spark: SparkSession, offsets_dir: str, batch_id: int) -> bool:
-    table = recorded_batches(spark, offsets_dir)
-    return table is not None and not table.where(F.col("batch_id") == batch_id).isEmpty()
+    return _path_exists(spark, os.path.join(offsets_dir, f"batch_id={batch_id}", "_SUCCESS"))
 
 
 def record_ranges(batch: DataFrame, batch_id: int, offsets_dir: str) -> None:
-    """Synchronously append the batch's offset ranges to the offsets table."""
+    """Write the batch's offset ranges to its own folder of the offsets table, so
+    that a replayed batch is listed once."""
     ranges = offset_ranges(batch.withColumn("batch_id", F.lit(batch_id)), ["batch_id"])
-    ranges.write.mode("append").parquet(offsets_dir)
+    ranges.drop("batch_id").write.mode("overwrite").parquet(os.path.join(offsets_dir, f"batch_id={batch_id}"))
 
 
 def _deliver_rows(batch: DataFrame, out_dir: str, row_action: Callable | None) -> None:
@@ -106,8 +106,9 @@ def exactly_once_batch(table_dir: str, offsets_dir: str, hook: Hook = _noop):
     def run(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            parsed = parse_transactions(batch).withColumn("batch_start", F.lit(batch_id).cast("bigint"))
-            winners = card_table_rows(parsed).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            parsed = parse_transactions(batch, keep=["timestamp"]).withColumn(
+                "batch_start", batch_start(F.col("timestamp")))
+            winners = card_table_rows(parsed, keep=["batch_start"]).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             winners.write.mode("overwrite").parquet(os.path.join(table_dir, f"batch_id={batch_id}"))
             hook(batch_id, "written")
             record_ranges(batch, batch_id, offsets_dir)
@@ -118,12 +119,12 @@ def exactly_once_batch(table_dir: str, offsets_dir: str, hook: Hook = _noop):
 
 
 def read_card_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current keyed card table: per (card, time), the row from the latest batch,
-    then the highest partition and offset."""
+    """Current keyed card table: per (card, time), the row from the latest
+    arrival interval, then the highest partition and offset."""
     rows = spark.read.parquet(table_dir)
     cols = ["trans_id", "category", "merchant", "amt", "merch_lat", "merch_long",
             "source_partition", "source_offset"]
-    order = F.struct("batch_id", "source_partition", "source_offset")
+    order = F.struct("batch_start", "source_partition", "source_offset")
     return latest_per_key(rows, ["cc_num", "trans_time"], order, cols)
 
 
@@ -131,9 +132,9 @@ def text_per_batch(out_dir: str):
     """Writes each non-empty batch of parsed transactions as text lines into
     `out_dir/batch_id=N`, replacing that folder when a batch is rewritten."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         parsed = parse_transactions(batch, raw_numbers=True)
+        if parsed.isEmpty():
+            return
         lines = parsed.select(transaction_line().alias("value"))
         lines.write.mode("overwrite").text(os.path.join(out_dir, f"batch_id={batch_id}"))
     return run

@@ -61,7 +61,7 @@ def _new_events(pdfs: Iterator[pd.DataFrame]) -> list[dict]:
     if not frames:
         return []
     rows = pd.concat(frames).sort_values("seq")
-    return [{"seq": int(r.seq), "arrived_ms": int(pd.Timestamp(r.arrived_at).value // 1_000_000),
+    return [{"seq": int(r.seq), "arrived_us": int(pd.Timestamp(r.arrived_at).value // 1_000),
              "time": r.time, "page": r.page, "is_last": bool(r.is_last)} for r in rows.itertuples()]
 
 
@@ -83,7 +83,7 @@ def marker_or_timeout_state(timeout_ms: int = 60_000):
         else:
             events = _load(state)
             for e in _new_events(pdfs):
-                if events and e["arrived_ms"] - events[-1]["arrived_ms"] > timeout_ms:
+                if events and e["arrived_us"] - events[-1]["arrived_us"] > timeout_ms * 1000:
                     out.append(_session_row(user_id, events, "timeout"))
                     events = []
                 events.append(e)
@@ -92,7 +92,8 @@ def marker_or_timeout_state(timeout_ms: int = 60_000):
                     events = []
             if events:
                 state.update((json.dumps(events),))
-                state.setTimeoutTimestamp(events[-1]["arrived_ms"] + timeout_ms)
+                # Whole milliseconds, rounded up: an event just in time must find the session open.
+                state.setTimeoutTimestamp(events[-1]["arrived_us"] // 1000 + 1 + timeout_ms)
             elif state.exists:
                 state.remove()
         yield pd.DataFrame(out, columns=[f.name for f in SESSION_SCHEMA.fields])
@@ -109,7 +110,7 @@ def event_updates_state(timeout_ms: int = 60_000):
         else:
             events = _load(state)
             for e in _new_events(pdfs):
-                if events and e["arrived_ms"] - events[-1]["arrived_ms"] > timeout_ms:
+                if events and e["arrived_us"] - events[-1]["arrived_us"] > timeout_ms * 1000:
                     events = []
                 events.append(e)
                 if e["is_last"]:
@@ -120,7 +121,8 @@ def event_updates_state(timeout_ms: int = 60_000):
                                 "session": [_event(x) for x in reversed(events)]})
             if events:
                 state.update((json.dumps(events),))
-                state.setTimeoutTimestamp(events[-1]["arrived_ms"] + timeout_ms)
+                # Whole milliseconds, rounded up: an event just in time must find the session open.
+                state.setTimeoutTimestamp(events[-1]["arrived_us"] // 1000 + 1 + timeout_ms)
             elif state.exists:
                 state.remove()
         yield pd.DataFrame(out, columns=[f.name for f in UPDATE_SCHEMA.fields])
@@ -201,7 +203,7 @@ def accumulation_state(batch_seconds: int = 5):
         new = _new_events(pdfs)
         by_batch: dict[int, list[dict]] = {}
         for e in new:
-            by_batch.setdefault(e["arrived_ms"] // width_ms, []).append(e)
+            by_batch.setdefault(e["arrived_us"] // (width_ms * 1000), []).append(e)
         for b in sorted(by_batch):
             chunk = by_batch[b]
             events.extend(chunk)
