@@ -92,12 +92,13 @@ def ingest_avro_transactions(records: DataFrame, registry: DataFrame, keep: list
     """Canonical transactions decoded with each record's writer schema, fields
     picked by name; records with a bad frame, unknown id, undecodable payload or
     bad time are left out (see `avro_rejects`)."""
-    return (_decoded(records, registry, keep).where(F.col("reason").isNull())
+    return (judge_avro(records, registry, keep).where(F.col("reason").isNull())
             .select("topic", "partition", "offset", "schema_id", "cc_num", "trans_id",
                     "trans_time", "category", "merchant", "amt", "merch_lat", "merch_long", *keep))
 
 
-def _decoded(records: DataFrame, registry: DataFrame, keep: list[str] = ()) -> DataFrame:
+def judge_avro(records: DataFrame, registry: DataFrame, keep: list[str] = ()) -> DataFrame:
+    """Every record with its canonical columns and `reason`, the first rule it breaks (null when valid)."""
     fields = [(src, dtype) for src, _, dtype in PICKED_FIELDS]
     df = framed(records, registry, keep)
     df = df.withColumn("_d", F.when(F.col("frame_error").isNull(),
@@ -116,7 +117,7 @@ def _decoded(records: DataFrame, registry: DataFrame, keep: list[str] = ()) -> D
 
 def avro_rejects(records: DataFrame, registry: DataFrame) -> DataFrame:
     """Quarantine rows: position, schema id when readable, and the first rule broken."""
-    return (_decoded(records, registry).where(F.col("reason").isNotNull())
+    return (judge_avro(records, registry).where(F.col("reason").isNotNull())
             .select("topic", "partition", "offset", "schema_id", "reason"))
 
 

@@ -17,6 +17,8 @@ all rows of the key).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,6 +68,32 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[Column], bucket: Colu
     return out.drop(*[d for d in drop if d in out.columns])
 
 
+def number_runs(df: DataFrame, keys: list[str], order: list[Column], bucket: Column, columns: list[str],
+                begins: Callable[[Column, Column], Column], name: str) -> DataFrame:
+    """Adds `name`, the number of the run that a row is in, from 1 within its key. A run
+    begins at a key's first row and wherever `begins(previous, row)` holds for the
+    structs of `columns` of two neighbouring rows.
+
+    Runs are counted inside each (key, bucket) slice in parallel. Only the slices'
+    first and last rows are then looked at per key."""
+    slices = [*keys, "_bucket"]
+    in_slice = Window.partitionBy(*slices).orderBy(*order)
+    rows = (df.withColumn("_bucket", bucket).withColumn("_row", F.struct(*columns))
+            .withColumn("_at", F.row_number().over(in_slice)).withColumn("_previous", F.lag("_row").over(in_slice)))
+    rows = rows.withColumn("_begun", F.sum(F.when(
+        F.col("_previous").isNotNull() & begins(F.col("_previous"), F.col("_row")), 1).otherwise(0)).over(
+            in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    ends = rows.groupBy(*slices).agg(F.min_by("_row", "_at").alias("_head"), F.max_by("_row", "_at").alias("_tail"),
+                                     F.max("_begun").alias("_inner"))
+    in_key = Window.partitionBy(*keys).orderBy("_bucket")
+    ends = ends.withColumn("_last", F.lag("_tail").over(in_key))
+    ends = ends.withColumn("_opens", F.when(F.col("_last").isNull() | begins(F.col("_last"), F.col("_head")), 1).otherwise(0))
+    before = F.sum(F.col("_opens") + F.col("_inner")).over(in_key.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ends = ends.select(*slices, (before - F.col("_inner")).alias("_base"))
+    return (rows.join(ends, slices).withColumn(name, (F.col("_base") + F.col("_begun")).cast("bigint"))
+            .drop("_bucket", "_row", "_at", "_previous", "_begun", "_base"))
+
+
 def sequence_bucket(seq: Column, rows_per_bucket: int = 1_000_000) -> Column:
     """Bucket of a global arrival sequence number: a hot key never has more than
     `rows_per_bucket` rows in one slice."""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riffle.operators.page_views import event_struct
-from riffle.operators.scan import keyed_scan, sequence_bucket, time_bucket
+from riffle.operators.scan import keyed_scan, number_runs, sequence_bucket, time_bucket
 from riffle.sources.topic import batch_start
 
 ROWS_PER_BUCKET = 1_000_000
@@ -54,16 +54,12 @@ def number_idle_sessions(events: DataFrame, timeout_seconds: int = 60,
                          rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Adds `session_idx`: sessions end after a marker event, or after an event
     whose successor arrived more than `timeout_seconds` later (strictly)."""
-    bucket = sequence_bucket(F.col("seq"), rows_per_bucket)
-    first = keyed_scan(events, ["user_id"], [F.col("seq")], bucket, carry=["is_last", "arrived_at"],
-                       keep_bucket=True)
-    gap = F.unix_micros("arrived_at") - F.unix_micros("prev_arrived_at")
-    starts = (F.col("prev_arrived_at").isNull() | F.col("prev_is_last")
-              | (gap > F.lit(timeout_seconds * 1_000_000)))
-    flagged = first.withColumn("_start", starts.cast("int")).drop("prev_is_last", "prev_arrived_at")
-    second = keyed_scan(flagged, ["user_id"], [F.col("seq")], None, counts=["_start"])
-    return (second.withColumn("session_idx", (F.col("_start_before") + F.col("_start")).cast("bigint"))
-            .drop("_start", "_start_before", "_start_total"))
+    def begins(previous, event):
+        gap = F.unix_micros(event["arrived_at"]) - F.unix_micros(previous["arrived_at"])
+        return previous["is_last"] | (gap > timeout_seconds * 1_000_000)
+
+    return number_runs(events, ["user_id"], [F.col("seq")], sequence_bucket(F.col("seq"), rows_per_bucket),
+                       ["is_last", "arrived_at"], begins, "session_idx")
 
 
 def sessions_marker_or_timeout(events: DataFrame, timeout_seconds: int = 60,
@@ -105,6 +101,33 @@ def user_session_stats(events: DataFrame, timeout_seconds: int = 60,
         F.max("n").cast("bigint").alias("max_events"))
 
 
+def page_transitions(events: DataFrame, timeout_seconds: int = 60,
+                     rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Per pair of pages: steps, sessions and users that took them, and the mean seconds
+    between both views. Sessions enter from and leave to a null page.
+
+    Steps are counted per session, then per user, so a busy pair of pages is
+    combined before it is shuffled."""
+    numbered = number_idle_sessions(events, timeout_seconds, rows_per_bucket)
+    w = Window.partitionBy("user_id", "session_idx").orderBy("seq")
+    view = F.struct("page", F.unix_micros("arrived_at").alias("at"))
+    seen = numbered.select("user_id", "session_idx", view.alias("to"), F.lag(view).over(w).alias("from"),
+                           F.lead("seq").over(w).isNull().alias("leaves"))
+    step = F.struct(F.col("from.page").alias("from_page"), F.col("to.page").alias("to_page"),
+                    (F.col("to.at") - F.col("from.at")).alias("micros"))
+    exit_step = F.struct(F.col("to.page").alias("from_page"), F.lit(None).cast("string").alias("to_page"),
+                         F.lit(None).cast("bigint").alias("micros"))
+    steps = seen.select("user_id", "session_idx", F.explode(
+        F.when(F.col("leaves"), F.array(step, exit_step)).otherwise(F.array(step))).alias("s")).select("user_id", "session_idx", "s.*")
+    pages = ["from_page", "to_page"]
+    per_session = steps.groupBy(*pages, "user_id", "session_idx").agg(F.count(F.lit(1)).alias("n"), F.sum("micros").alias("micros"))
+    per_user = per_session.groupBy(*pages, "user_id").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("sessions"), F.sum("micros").alias("micros"))
+    return per_user.groupBy(*pages).agg(
+        F.sum("n").alias("step_count"), F.sum("sessions").alias("session_count"), F.count(F.lit(1)).alias("user_count"),
+        (F.sum("micros") / F.sum("n") / 1_000_000).alias("avg_seconds"))
+
+
 def assign_closing_batches(events: DataFrame, batch_seconds: int = 5) -> DataFrame:
     """Batch-by-batch accumulation without timeout: adds `batch` (start of the
     arrival interval) and `close_batch`, the first batch at or after it in which
@@ -144,12 +167,12 @@ def sessions_event_time_gap(events: DataFrame, gap_seconds: int = 60,
     session ends `gap_seconds` after its last event. Markers are ignored."""
     order = [F.col("event_time"), F.col("seq")]
     bucket = time_bucket(F.col("event_time"), bucket_seconds)
-    first = keyed_scan(events, ["user_id"], order, bucket, carry=["event_time"], keep_bucket=True)
-    gap = F.unix_micros("event_time") - F.unix_micros("prev_event_time")
-    flagged = first.withColumn(
-        "_start", (F.col("prev_event_time").isNull() | (gap > F.lit(gap_seconds * 1_000_000))).cast("int"))
-    second = keyed_scan(flagged.drop("prev_event_time"), ["user_id"], order, None, counts=["_start"])
-    numbered = second.withColumn("_idx", F.col("_start_before") + F.col("_start"))
+
+    def begins(previous, event):
+        gap = F.unix_micros(event["event_time"]) - F.unix_micros(previous["event_time"])
+        return gap > gap_seconds * 1_000_000
+
+    numbered = number_runs(events, ["user_id"], order, bucket, ["event_time"], begins, "_idx")
     ordered_pages = F.transform(
         F.sort_array(F.collect_list(F.struct("event_time", "seq", "page"))), lambda x: x["page"])
     return numbered.groupBy("user_id", "_idx").agg(

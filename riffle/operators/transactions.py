@@ -23,12 +23,12 @@ TRANSACTION_COLUMNS = ["topic", "partition", "offset", "cc_num", "trans_id", "tr
 ON_ERROR_MODES = ("drop", "quarantine", "fail")
 
 
-def _parsed(records: DataFrame, labeled: bool) -> DataFrame:
-    """Adds `_f` (the split fields), typed columns and `reason` (null when valid)."""
+def judge_transactions(records: DataFrame, labeled: bool = False) -> DataFrame:
+    """Adds `_f` (the split fields), `trans_time`, further typed columns and `reason` (null when valid)."""
     passthrough = [c for c in records.columns]
     df = records.select(*passthrough, split_fields(F.col("value").cast("string"), ",").alias("_f"))
     f = F.col("_f")
-    typed = [strict_timestamp(field(f, 2)).alias("_time"), padded_decimal(field(f, 5)).alias("_amt"),
+    typed = [strict_timestamp(field(f, 2)).alias("trans_time"), padded_decimal(field(f, 5)).alias("_amt"),
              padded_decimal(field(f, 6)).alias("_lat"), padded_decimal(field(f, 7)).alias("_long"),
              (~is_utf8(F.col("value"))).alias("_bad_utf8")]
     if labeled:
@@ -38,7 +38,7 @@ def _parsed(records: DataFrame, labeled: bool) -> DataFrame:
               .when(F.length("value") == 0, "empty")
               .when(F.col("_bad_utf8"), "not_utf8")
               .when(F.size(f) < 8, "too_few_fields")
-              .when(F.col("_time").isNull(), "bad_time")
+              .when(F.col("trans_time").isNull(), "bad_time")
               .when(F.col("_amt").isNull(), "bad_amount")
               .when(F.col("_lat").isNull() | F.col("_long").isNull(), "bad_coordinate"))
     if labeled:
@@ -50,7 +50,7 @@ def _typed(df: DataFrame, labeled: bool, raw_numbers: bool = False) -> list[Colu
     f = F.col("_f")
     cols = [F.col("topic"), F.col("partition"), F.col("offset"),
             field(f, 0).alias("cc_num"), field(f, 1).alias("trans_id"),
-            F.col("_time").alias("trans_time"), field(f, 3).alias("category"),
+            F.col("trans_time"), field(f, 3).alias("category"),
             field(f, 4).alias("merchant"), F.col("_amt").alias("amt"),
             F.col("_lat").alias("merch_lat"), F.col("_long").alias("merch_long")]
     if labeled:
@@ -81,7 +81,7 @@ def parse_transactions(records: DataFrame, on_error: str = "drop", labeled: bool
     """
     if on_error not in ON_ERROR_MODES:
         raise ValueError(f"on_error must be one of {ON_ERROR_MODES}")
-    df = _parsed(records, labeled)
+    df = judge_transactions(records, labeled)
     if on_error == "fail":
         df = _fail_on_invalid(df)
     return df.where(F.col("reason").isNull()).select(*_typed(df, labeled, raw_numbers), *keep)
@@ -89,7 +89,7 @@ def parse_transactions(records: DataFrame, on_error: str = "drop", labeled: bool
 
 def transaction_rejects(records: DataFrame, labeled: bool = False) -> DataFrame:
     """Quarantine rows: position, the payload as text and the first rule it breaks."""
-    df = _parsed(records, labeled)
+    df = judge_transactions(records, labeled)
     return df.where(F.col("reason").isNotNull()).select(
         "topic", "partition", "offset",
         F.make_valid_utf8(F.col("value").cast("string")).alias("value_text"), "reason")

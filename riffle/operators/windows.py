@@ -1,12 +1,11 @@
 """Time windows over event time: sliding, tumbling and watermarked.
 
 Sliding windows are computed from slide-sized panes: rows are first summed per
-(key, pane) with map-side combining, and only those pane sums are copied into
-the length/slide windows that contain them. Expanding every input row into each
-of its windows (what `F.window` does) would multiply the shuffled rows by
-length/slide; panes shuffle one row per key and pane instead. Windows are
-[start, start + length) with start a multiple of the slide since the epoch.
-Money is summed as decimal(18,2), so totals are exact to the cent.
+(key, pane) with map-side combining. The pane sums are then dealt out by key and
+hour, and each hour's windows are put together where its panes lie, so a pane is
+shuffled once and not once per window. Windows are [start, start + length) with
+start a multiple of the slide since the epoch. Money is summed as decimals, so
+totals are exact to the cent.
 """
 
 from __future__ import annotations
@@ -16,10 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MICROS = 1_000_000
+PANES_PER_SPAN = 720  # an hour of five-second panes
 
 
-def money(col: Column) -> Column:
-    return col.cast("decimal(18,2)")
+def exact_total(amounts: Column, kind: str = "decimal(18,2)") -> Column:
+    """Sum of amounts rounded to the cent; null if an amount is null or an amount
+    or the sum is too large for `kind`."""
+    cents = amounts.try_cast(kind)
+    return F.when(F.count_if(cents.isNull()) == 0, F.try_sum(cents).try_cast(kind))
 
 
 def pane_of(ts: Column, slide_seconds: int) -> Column:
@@ -32,25 +35,40 @@ def _window_bounds(pane_col: Column, k: Column, slide_seconds: int, length_secon
             F.timestamp_micros(start_us + F.lit(length_seconds * MICROS)).alias("window_end"))
 
 
+def _in_windows(panes: DataFrame, keys: list[str], per_window: int) -> DataFrame:
+    """Each pane once per window that holds it, with `_first`, the window's first pane.
+
+    Panes are dealt out by key and span of windows; only those of a span's first few
+    panes also go to the span before. What is grouped by key, `_span` and `_first`
+    afterwards needs no further shuffle."""
+    span = max(PANES_PER_SPAN, per_window)
+    earliest = F.col("_pane") - (per_window - 1)
+    spans = F.array_distinct(F.array(F.floor(earliest / span), F.floor(F.col("_pane") / span)))
+    dealt = panes.withColumn("_span", F.explode(spans)).repartition(*keys, "_span")
+    begin = F.col("_span") * span
+    return dealt.withColumn("_first", F.explode(F.sequence(
+        F.greatest(earliest, begin), F.least(F.col("_pane"), begin + (span - 1)))))
+
+
 def sliding_totals(rows: DataFrame, time_col: str, keys: list[str], amount_col: str | None,
-                   length_seconds: int = 30, slide_seconds: int = 5) -> DataFrame:
+                   length_seconds: int = 30, slide_seconds: int = 5,
+                   kind: str = "decimal(18,2)") -> DataFrame:
     """Per window and key with at least one row: `txn_count` and, when
-    `amount_col` is given, `total_amt` (exact decimal sum)."""
+    `amount_col` is given, `total_amt` (see `exact_total`)."""
     if length_seconds % slide_seconds:
         raise ValueError("window length must be a multiple of the slide")
     per_window = length_seconds // slide_seconds
     aggs = [F.count(F.lit(1)).alias("_n")]
     if amount_col:
-        aggs.append(F.sum(money(F.col(amount_col))).alias("_s"))
+        aggs.append(exact_total(F.col(amount_col), kind).alias("_s"))
     panes = (rows.where(F.col(time_col).isNotNull())
              .groupBy(*keys, pane_of(F.col(time_col), slide_seconds).alias("_pane")).agg(*aggs))
-    expanded = panes.select("*", F.explode(F.sequence(F.lit(0), F.lit(per_window - 1))).alias("_k"))
-    start, end = _window_bounds(F.col("_pane"), F.col("_k"), slide_seconds, length_seconds)
     out_aggs = [F.sum("_n").alias("txn_count")]
     if amount_col:
-        out_aggs.append(money(F.sum("_s")).alias("total_amt"))
-    return (expanded.select(start, end, *keys, "_n", *(["_s"] if amount_col else []))
-            .groupBy("window_start", "window_end", *keys).agg(*out_aggs))
+        out_aggs.append(exact_total(F.col("_s"), kind).alias("total_amt"))
+    totals = _in_windows(panes, keys, per_window).groupBy(*keys, "_span", "_first").agg(*out_aggs)
+    start, end = _window_bounds(F.col("_first"), F.lit(0), slide_seconds, length_seconds)
+    return totals.select(start, end, *keys, "txn_count", *(["total_amt"] if amount_col else []))
 
 
 def window_rows(rows: DataFrame, time_col: str, length_seconds: int = 30, slide_seconds: int = 5) -> DataFrame:
@@ -70,7 +88,7 @@ def tumbling_totals(rows: DataFrame, time_col: str, amount_col: str, seconds: in
     agg = (rows.where(F.col(time_col).isNotNull())
            .groupBy(*keys, pane.alias("_p"))
            .agg(F.count(F.lit(1)).alias("txn_count"),
-                money(F.sum(money(F.col(amount_col)))).alias("total_amt")))
+                exact_total(F.col(amount_col)).alias("total_amt")))
     start, end = _window_bounds(F.col("_p"), F.lit(0), seconds, seconds)
     return agg.select(start, end, *keys, "txn_count", "total_amt")
 
@@ -91,14 +109,13 @@ def watermarked_sliding_totals(rows: DataFrame, time_col: str, batch_col: str, k
     per_window = length_seconds // slide_seconds
     panes = (rows.where(F.col(time_col).isNotNull()).join(marks, batch_col, "left")
              .groupBy(*keys, pane_of(F.col(time_col), slide_seconds).alias("_pane"), "_wm")
-             .agg(F.count(F.lit(1)).alias("_n"), F.sum(money(F.col(amount_col))).alias("_s")))
-    expanded = panes.select("*", F.explode(F.sequence(F.lit(0), F.lit(per_window - 1))).alias("_k"))
-    end_us = (F.col("_pane") - F.col("_k")) * F.lit(slide_seconds * MICROS) + F.lit(length_seconds * MICROS)
-    counted = expanded.where(F.col("_wm").isNull() | (end_us > F.col("_wm")))
-    start, end = _window_bounds(F.col("_pane"), F.col("_k"), slide_seconds, length_seconds)
-    return (counted.select(start, end, *keys, "_n", "_s")
-            .groupBy("window_start", "window_end", *keys)
-            .agg(F.sum("_n").alias("txn_count"), money(F.sum("_s")).alias("total_amt")))
+             .agg(F.count(F.lit(1)).alias("_n"), exact_total(F.col(amount_col)).alias("_s")))
+    end_us = F.col("_first") * F.lit(slide_seconds * MICROS) + F.lit(length_seconds * MICROS)
+    totals = (_in_windows(panes, keys, per_window).where(F.col("_wm").isNull() | (end_us > F.col("_wm")))
+              .groupBy(*keys, "_span", "_first")
+              .agg(F.sum("_n").alias("txn_count"), exact_total(F.col("_s")).alias("total_amt")))
+    start, end = _window_bounds(F.col("_first"), F.lit(0), slide_seconds, length_seconds)
+    return totals.select(start, end, *keys, "txn_count", "total_amt")
 
 
 def running_max_before(per_batch: DataFrame, batch_col: str, value_col: str,

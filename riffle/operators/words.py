@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from riffle.functions.text import space_tokens
 from riffle.sources.topic import batch_start
 
+COUNTERS = 1 << 16
+
 
 def tokenize(lines: DataFrame) -> DataFrame:
     """One row per token: `seq, position, word`."""
@@ -35,16 +37,17 @@ def word_count_total(lines: DataFrame) -> DataFrame:
 
 
 def frequent_words(lines: DataFrame, support: float = 0.001) -> DataFrame:
-    """Words making up at least `support` of all tokens, with their counts.
-
-    Counting is a distributed hash aggregate with map-side combining: each task
-    holds one counter per distinct word it sees and spills when memory runs
-    short, so memory stays bounded per task while counts stay exact. The total
-    token count is a scalar subquery over the same counts."""
-    counts = word_count_total(lines)
-    total = counts.agg(F.sum("count")).scalar()
-    return (counts.where(F.col("count") >= F.lit(support) * total)
-            .select("word", F.col("count").alias("approx_count")))
+    """Words making up at least `support` of all tokens, with approximate counts.
+
+    Each task keeps a sketch of COUNTERS counters whatever the number of distinct
+    words, and the sketches are merged. A count is never too low, and too high by
+    less than a ten-thousandth of all tokens, so no frequent word is missed."""
+    # At most 1 / (support - error) words can reach the threshold.
+    most = int(1 / (support - 0.0001)) + 1
+    top = F.call_function("approx_top_k", F.col("word"), F.lit(most), F.lit(COUNTERS))
+    sketch = words(lines).agg(top.alias("top"), F.count(F.lit(1)).alias("total"))
+    return (sketch.select("total", F.explode("top").alias("t")).where(F.col("t.count") >= F.lit(support) * F.col("total"))
+            .select(F.col("t.item").alias("word"), F.col("t.count").alias("approx_count")))
 
 
 def reduce_by_key(rows: DataFrame, keys: list[str], **aggregates) -> DataFrame:

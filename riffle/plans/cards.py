@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riffle.operators import avro_ingest, json_ingest
 from riffle.operators.cardholders import cardholder_rejects as cardholder_reject_rows
 from riffle.operators.enrich import inner_enrich, lookup_enrich
-from riffle.operators.transactions import TRANSACTION_COLUMNS, parse_transactions
+from riffle.operators.transactions import TRANSACTION_COLUMNS, judge_transactions
 from riffle.operators.transactions import transaction_rejects as transaction_reject_rows
-from riffle.operators.windows import money
+from riffle.operators.windows import exact_total
 from riffle.plans import inputs as I
 from riffle.sources.topic import value_text
 
@@ -169,7 +171,7 @@ def unmatched_cards(spark: SparkSession, base: str) -> DataFrame:
     Transactions are first reduced to one row per card, so the anti-join only
     moves one row per card however hot a card is."""
     per_card = I.transactions(spark, base).groupBy("cc_num").agg(
-        F.count(F.lit(1)).alias("txn_count"), money(F.sum(money(F.col("amt")))).alias("total_amt"))
+        F.count(F.lit(1)).alias("txn_count"), exact_total(F.col("amt")).alias("total_amt"))
     known = I.cardholders(spark, base).select("cc_num").distinct()
     return per_card.join(known, "cc_num", "left_anti")
 
@@ -180,7 +182,7 @@ def spend_by_state_category(spark: SparkSession, base: str) -> DataFrame:
                              ["cc_num", "category", "amt"], ["state"])
     return enriched.groupBy("state", "category").agg(
         F.count(F.lit(1)).alias("txn_count"), F.countDistinct("cc_num").alias("card_count"),
-        money(F.sum(money(F.col("amt")))).alias("total_amt"))
+        exact_total(F.col("amt")).alias("total_amt"))
 
 
 # ---- record-level reports --------------------------------------------------
@@ -223,50 +225,26 @@ def card_hourly_activity(spark: SparkSession, base: str) -> DataFrame:
     hour = F.timestamp_micros(F.floor(F.unix_micros("trans_time") / F.lit(3_600_000_000))
                               * F.lit(3_600_000_000))
     return txn.groupBy("cc_num", hour.alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("txn_count"), money(F.sum(money(F.col("amt")))).alias("total_amt"),
+        F.count(F.lit(1)).alias("txn_count"), exact_total(F.col("amt")).alias("total_amt"),
         F.max("amt").alias("max_amt"), F.countDistinct("merchant").alias("merchants"))
 
 
-def _feed_health(records: DataFrame, valid: DataFrame) -> DataFrame:
-    """Per topic: records, archive copies, valid, invalid, late and null-key counts.
-
-    `records` has one row per distinct record with its number of stored `copies`
-    and `null_key`; `valid` has its valid rows with `trans_time` and `timestamp`."""
-    per_topic = records.groupBy("topic").agg(
-        F.count(F.lit(1)).alias("records"), F.sum("copies").alias("_stored"),
-        F.sum(F.col("null_key").cast("int")).cast("bigint").alias("null_keys"))
-    late = (F.unix_micros("timestamp") - F.unix_micros("trans_time")) > F.lit(600 * 1_000_000)
-    good = valid.groupBy("topic").agg(F.count(F.lit(1)).alias("valid"),
-                                      F.sum(late.cast("int")).cast("bigint").alias("late"))
-    out = per_topic.join(good, "topic", "left")
-    return out.select(
-        "topic", "records", (F.col("_stored") - F.col("records")).cast("bigint").alias("archive_copies"),
-        F.coalesce("valid", F.lit(0)).cast("bigint").alias("valid"),
-        (F.col("records") - F.coalesce("valid", F.lit(0))).cast("bigint").alias("invalid"),
-        F.coalesce("late", F.lit(0)).cast("bigint").alias("late"), "null_keys")
-
-
-def _counted_records(raw: DataFrame) -> DataFrame:
-    """One row per distinct record with its number of stored copies, in one
-    aggregation (copies are identical rows, so every column is a grouping key)."""
-    return (raw.groupBy("topic", "partition", "offset", "value", "timestamp",
-                        F.col("key").isNull().alias("null_key"))
-            .agg(F.count(F.lit(1)).alias("copies")))
-
-
 def feed_quality_report(spark: SparkSession, base: str) -> DataFrame:
     """Ingest health per topic across the comma-separated, labeled, JSON and Avro
-    feeds; each feed is read and shuffled once."""
-    keep = ["timestamp"]
-    csv = _counted_records(I.raw_feed(spark, base, I.CSV_FEED))
-    lab = _counted_records(I.raw_feed(spark, base, I.LABELED_FEED))
-    js = _counted_records(I.raw_feed(spark, base, I.JSON_FEED))
-    av = _counted_records(I.raw_feed(spark, base, I.AVRO_FEED))
-    parts = [_feed_health(csv, parse_transactions(csv, keep=keep)),
-             _feed_health(lab, parse_transactions(lab, labeled=True, keep=keep)),
-             _feed_health(js, json_ingest.normalize_json_transactions(js, keep=keep)),
-             _feed_health(av, avro_ingest.ingest_avro_transactions(av, I.registry(spark, base), keep=keep))]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    feeds. Each feed is read once and its records are judged while parsing, so only
+    flags are shuffled to remove copies."""
+    envelope = ["timestamp", "key"]
+    feeds = [judge_transactions(I.raw_feed(spark, base, I.CSV_FEED)),
+             judge_transactions(I.raw_feed(spark, base, I.LABELED_FEED), labeled=True),
+             json_ingest.judge_json(I.raw_feed(spark, base, I.JSON_FEED), envelope),
+             avro_ingest.judge_avro(I.raw_feed(spark, base, I.AVRO_FEED), I.registry(spark, base), envelope)]
+    late = F.unix_micros("timestamp") - F.unix_micros("trans_time") > 600 * 1_000_000
+    valid = F.col("reason").isNull()
+    flagged = [feed.select("topic", "partition", "offset", F.col("key").isNull().alias("null_key"), valid.alias("valid"),
+                           (valid & late).alias("late")) for feed in feeds]
+    records = reduce(DataFrame.union, flagged).groupBy("topic", "partition", "offset").agg(
+        F.count(F.lit(1)).alias("stored"), *[F.bool_or(c).alias(c) for c in ("null_key", "valid", "late")])
+    return records.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("records"), F.sum(F.col("stored") - 1).alias("archive_copies"),
+        F.count_if("valid").alias("valid"), F.count_if(~F.col("valid")).alias("invalid"),
+        F.count_if("late").alias("late"), F.count_if("null_key").alias("null_keys"))

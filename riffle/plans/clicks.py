@@ -70,3 +70,8 @@ def page_count_sliding(spark: SparkSession, base: str) -> DataFrame:
     """Page views per page over 30 s windows sliding by 5 s, on event time."""
     return sliding_totals(I.user_events(spark, base), "event_time", ["page"], None).select(
         "window_start", "window_end", "page", F.col("txn_count").alias("view_count"))
+
+
+def page_transitions(spark: SparkSession, base: str) -> DataFrame:
+    """Steps from page to page within sessions; a null page stands for outside the site."""
+    return S.page_transitions(I.user_events(spark, base), 60)

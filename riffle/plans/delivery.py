@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riffle.operators import delivery as D
+from riffle.operators.windows import exact_total
 from riffle.plans import inputs as I
 from riffle.plans.cards import topic_record_values
 from riffle.sources.topic import batch_start
@@ -52,6 +53,17 @@ def card_history(spark: SparkSession, base: str) -> DataFrame:
     return ranked.select("cc_num", "trans_time", "recency_rank", "trans_id", "merchant", "amt")
 
 
+def card_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """One account per card in the card table: its current customer and its spending so far."""
+    spent = card_table_exactly_once(spark, base).groupBy("cc_num").agg(
+        F.count(F.lit(1)).alias("txn_count"), exact_total(F.col("amt"), "decimal(38,2)").alias("total_amt"),
+        F.max_by(F.struct("trans_time", "merchant", "amt"), "trans_time").alias("last"))
+    customers = I.current_cardholders(spark, base).select("cc_num", "first", F.col("last").alias("last_name"), "city", "state")
+    return spent.join(customers, "cc_num", "left").select(
+        "cc_num", "first", F.col("last_name").alias("last"), "city", "state", "txn_count", "total_amt",
+        F.col("last.trans_time").alias("last_time"), F.col("last.merchant").alias("last_merchant"), F.col("last.amt").alias("last_amt"))
+
+
 def deliver_at_most_once(spark: SparkSession, base: str) -> DataFrame:
     """Delivered rows when no batch fails: every valid record once."""
     return I.transactions(spark, base).select(*DELIVERED)

@@ -28,17 +28,16 @@ def records(spark: SparkSession, base: str, feed: str, columns: list[str]) -> Da
     return distinct_records(raw_feed(spark, base, feed), columns)
 
 
-def transactions(spark: SparkSession, base: str, keep: list[str] = (), raw_numbers: bool = False) -> DataFrame:
-    """Valid distinct comma-separated transactions."""
-    cols = ["topic", "partition", "offset", "value", *keep]
-    if raw_numbers and "timestamp" not in cols:
-        cols.append("timestamp")
-    return parse_transactions(records(spark, base, CSV_FEED, cols), keep=keep, raw_numbers=raw_numbers)
+def transactions(spark: SparkSession, base: str, keep: list[str] = (), raw_numbers: bool = False,
+                 columns: list[str] | None = None) -> DataFrame:
+    """Valid distinct comma-separated transactions. Copies of a record are removed after
+    parsing, so that only the named `columns` (all by default) are shuffled for it."""
+    parsed = parse_transactions(raw_feed(spark, base, CSV_FEED), keep=keep, raw_numbers=raw_numbers)
+    return distinct_records(parsed, columns)
 
 
 def labeled_transactions(spark: SparkSession, base: str, keep: list[str] = ()) -> DataFrame:
-    return parse_transactions(records(spark, base, LABELED_FEED, ["topic", "partition", "offset", "value", *keep]),
-                              labeled=True, keep=keep)
+    return distinct_records(parse_transactions(raw_feed(spark, base, LABELED_FEED), labeled=True, keep=keep))
 
 
 def registry(spark: SparkSession, base: str) -> DataFrame:

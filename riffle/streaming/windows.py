@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riffle.operators.windows import money
+from riffle.operators.windows import exact_total
 
 
 def watermarked_totals_stream(transactions: DataFrame, delay: str = "10 minutes",
@@ -22,7 +22,7 @@ def watermarked_totals_stream(transactions: DataFrame, delay: str = "10 minutes"
     watermark to every batch."""
     return (transactions.withWatermark("trans_time", delay)
             .groupBy(F.window("trans_time", length, slide).alias("w"), "merchant")
-            .agg(F.count(F.lit(1)).alias("txn_count"), money(F.sum(money(F.col("amt")))).alias("total_amt"))
+            .agg(F.count(F.lit(1)).alias("txn_count"), exact_total(F.col("amt")).alias("total_amt"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "merchant", "txn_count", "total_amt"))
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
 from riffle.functions.parse import exact_decimal, int32
 from riffle.functions.text import space_tokens, split_fields
-from riffle.operators.json_ingest import SNAKE_FIELDS, _variant_ddl_to_struct, json_members
+from riffle.operators.json_ingest import SNAKE_FIELDS, _variant_ddl_to_struct, distinct_names, json_members
+from riffle.operators.windows import exact_total
 from riffle.plans import fraud
 
 
@@ -37,6 +40,23 @@ def test_decimal_members_stay_one_column():
     assert _variant_ddl_to_struct("OBJECT<amt: DECIMAL(4,2), b: STRING>").names == ["amt", "b"]
 
 
+def test_numbers_become_plain_decimals(spark):
+    # Made-up members: numbers with and without exponents, and strings that only look like one.
+    texts = ['{"amt":12345678.9}', '{"amt":0.0005}', '{"amt":20.83}', '{"amt":"1.2E7"}', '{"amt":null}', '{"AMT":1}']
+    amounts = _values(spark, texts, json_members(F.col("t").cast("binary"), ["amt"])["amt"])
+    assert amounts == ["12345678.9", "0.0005", "20.83", "1.2E7", None, None]
+
+
+def test_members_that_differ_in_case_keep_their_columns():
+    assert distinct_names(["AMT", "amt", "Offset"], ["offset"]) == ["AMT_2", "amt", "Offset_2"]
+
+
+def test_too_large_amounts_give_no_total(spark):
+    rows = spark.createDataFrame([("a", 1e17), ("a", 1.0), ("b", 0.125), ("b", 2.0)], "k string, amt double")
+    got = {r.k: r.total for r in rows.groupBy("k").agg(exact_total(F.col("amt")).alias("total")).collect()}
+    assert got == {"a": None, "b": Decimal("2.13")}
+
+
 def test_fraud_scores_rank_the_held_out_day(spark, sf_small):
     report = fraud.fraud_model_auc(spark, sf_small).first()
     assert report["frauds"] > 0 and report["auc"] >= 0.8
