@@ -7,7 +7,7 @@ and two separators in a row make an empty field.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riffle.functions.parse import boolean_word, int32, strict_timestamp
@@ -60,6 +60,18 @@ def page_view_rejects(lines: DataFrame, separator: str = WHITESPACE) -> DataFram
     return _parsed(lines, separator).where(F.col("reason").isNotNull()).select("seq", "line", "reason")
 
 
+def session_line() -> Column:
+    """A session as one text line: its events oldest first, each as a page-view line
+    `userId time page isLast`, with tabs between them."""
+    return F.array_join(F.transform(F.reverse("events"), lambda e: F.concat_ws(
+        " ", F.col("user_id").cast("string"), e["time"], e["page"], e["is_last"].cast("string"))), "\t")
+
+
+def session_event_lines(sessions: DataFrame, column: str) -> DataFrame:
+    """The page-view lines within session lines, for `parse_user_events`."""
+    return sessions.select(F.explode(F.split(column, "\t")).alias("line"))
+
+
 def event_struct():
     """The event as stored in session arrays: seq, time text, page, marker."""
     return F.struct(F.col("seq").cast("bigint").alias("seq"), F.col("time"),

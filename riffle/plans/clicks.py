@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riffle.operators import sessions as S
-from riffle.operators.page_views import SPACE, page_view_rejects as reject_rows, parse_user_events
+from riffle.operators.page_views import SPACE, page_view_rejects as reject_rows, parse_user_events, session_line
 from riffle.operators.windows import sliding_totals
 from riffle.plans import inputs as I
 
@@ -49,13 +49,10 @@ def user_session_stats(spark: SparkSession, base: str) -> DataFrame:
 
 
 def session_archive_lines(spark: SparkSession, base: str) -> DataFrame:
-    """One archive line per finished session (marker or one idle minute): a JSON
-    object holding the user, close reason and events oldest first, which
-    `riffle.streaming.sessions.read_session_archive` parses back."""
+    """One archive line per finished session (marker or one idle minute), whose events
+    the page-view parser reads back."""
     sessions = S.sessions_marker_or_timeout(I.user_events(spark, base), 60)
-    line = F.to_json(F.struct("user_id", "start_seq", "close_reason",
-                              F.reverse("events").alias("events")))
-    return sessions.select("user_id", "start_seq", "close_reason", "event_count", line.alias("line"))
+    return sessions.select("user_id", "start_seq", "close_reason", "event_count", session_line().alias("line"))
 
 
 def sessions_event_time_gap(spark: SparkSession, base: str) -> DataFrame:

@@ -3,16 +3,18 @@ stand once every five-second batch has been processed."""
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riffle.operators import delivery as D
 from riffle.operators.windows import exact_total
 from riffle.plans import inputs as I
-from riffle.plans.cards import topic_record_values
-from riffle.sources.topic import batch_start
-
-DELIVERED = ["topic", "partition", "offset", "cc_num", "trans_id", "trans_time", "amt"]
+from riffle.session import run_folder
+from riffle.sources.topic import batch_start, read_topic_archive_stream
+from riffle.streaming.delivery import at_least_once_batch, at_most_once_batch, start_batches, start_topic_values
+from riffle.tables import table_path
 
 # Offset ranges per five-second batch stated in SQL over the stored `txn_feed` table (DuckDB dialect).
 OFFSET_RANGES_SQL = """
@@ -30,6 +32,21 @@ def _batched_transactions(spark: SparkSession, base: str, raw_numbers: bool = Fa
     return txn.withColumn("batch_start", batch_start(F.col("timestamp")))
 
 
+def _archive_stream(spark: SparkSession, base: str) -> DataFrame:
+    # A stream reads a table that is a single file only through a pattern.
+    folder, name = posixpath.split(table_path(base, I.CSV_FEED))
+    return read_topic_archive_stream(spark, posixpath.join(folder, f"{{{name}}}"), files_per_batch=None)
+
+
+def _delivered(spark: SparkSession, base: str, batch_handler) -> DataFrame:
+    """Runs a delivery stream over the whole archive into a folder of its own and reads what it wrote."""
+    folder = run_folder(spark, "delivery")
+    out = posixpath.join(folder, "rows")
+    start_batches(_archive_stream(spark, base), batch_handler(out, posixpath.join(folder, "offsets")),
+                  posixpath.join(folder, "checkpoint"), available_now=True).awaitTermination()
+    return spark.read.parquet(out)
+
+
 def offset_ranges_per_batch(spark: SparkSession, base: str) -> DataFrame:
     """Offset range consumed per five-second batch and topic partition, valid or not."""
     recs = I.records(spark, base, I.CSV_FEED, ["topic", "partition", "offset", "timestamp"])
@@ -65,18 +82,22 @@ def card_accounts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def deliver_at_most_once(spark: SparkSession, base: str) -> DataFrame:
-    """Delivered rows when no batch fails: every valid record once."""
-    return I.transactions(spark, base).select(*DELIVERED)
+    """What the at-most-once stream delivers from the archive, offsets recorded before each batch."""
+    return _delivered(spark, base, at_most_once_batch)
 
 
 def deliver_at_least_once(spark: SparkSession, base: str) -> DataFrame:
-    """Delivered rows when no batch fails: every valid record once."""
-    return I.transactions(spark, base).select(*DELIVERED)
+    """What the at-least-once stream delivers from the archive, offsets recorded after each batch."""
+    return _delivered(spark, base, at_least_once_batch)
 
 
 def topic_resume_from_checkpoint(spark: SparkSession, base: str) -> DataFrame:
-    """Payloads written by the resumable topic reader: each record once."""
-    return topic_record_values(spark, base)
+    """Payloads that the checkpointed topic reader writes from the archive: each record once."""
+    folder = run_folder(spark, "topic-values")
+    out = posixpath.join(folder, "values")
+    start_topic_values(_archive_stream(spark, base), out, posixpath.join(folder, "checkpoint"),
+                       available_now=True).awaitTermination()
+    return spark.read.parquet(out)
 
 
 def transaction_preview_per_batch(spark: SparkSession, base: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-import os
+import posixpath
+import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -49,10 +51,8 @@ def configured_checkpoint_dir(spark: SparkSession) -> str | None:
     return current or None
 
 
-def checkpoint_subdir(spark: SparkSession, name: str) -> str:
-    """A named folder under the session's shared checkpoint directory."""
-    base = configured_checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that cut lineage or keep "
-                           "stream progress need a shared checkpoint folder")
-    return os.path.join(base, name)
+def run_folder(spark: SparkSession, name: str) -> str:
+    """Path of a new folder for one run, under the shared checkpoint folder. A local
+    trial session that names none gets a temporary one."""
+    base = configured_checkpoint_dir(spark) or tempfile.mkdtemp(prefix="riffle-runs-")
+    return posixpath.join(base, f"{name}-{uuid.uuid4().hex}")

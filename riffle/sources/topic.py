@@ -70,10 +70,13 @@ def read_topic_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
 
 
-def read_topic_archive_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """A stored topic archive replayed as a stream, from the earliest file on."""
-    return (spark.readStream.schema(ENVELOPE_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(path))
+def read_topic_archive_stream(spark: SparkSession, path: str, files_per_batch: int | None = 1) -> DataFrame:
+    """A stored topic archive replayed as a stream, from the earliest file on; None
+    takes all files in one batch, whatever their order."""
+    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def kafka_options(bootstrap_servers: str, topic: str, starting: str = "earliest",

@@ -140,15 +140,28 @@ def text_per_batch(out_dir: str):
     return run
 
 
+def _whole_batches(handler):
+    """A stream's state is only saved if all of a batch is read, but a handler may skip
+    the batch or look at its first rows alone. So the batch is read before."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            batch.count()
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+    return run
+
+
 def start_batches(stream: DataFrame, handler, checkpoint_dir: str, trigger_seconds: int | None = 5,
                   available_now: bool = False, name: str | None = None,
-                  dedupe_within: str | None = None) -> StreamingQuery:
-    """Start a foreachBatch query with its own checkpoint. With `dedupe_within`
-    (e.g. "1 hour"), repeated copies of a (topic, partition, offset) record that
-    arrive within that delay of each other are passed on once; the state behind
-    it is bounded by a watermark on the arrival timestamp."""
+                  dedupe_within: str | None = "1 hour") -> StreamingQuery:
+    """Start a foreachBatch query with its own checkpoint. Repeated copies of a
+    (topic, partition, offset) record that arrive within `dedupe_within` of each
+    other are passed on once; the state behind it is bounded by a watermark on the
+    arrival timestamp. None passes all copies on."""
     if dedupe_within:
-        stream = distinct_records_stream(stream, dedupe_within)
+        stream, handler = distinct_records_stream(stream, dedupe_within), _whole_batches(handler)
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_dir)
     if name:
         writer = writer.queryName(name)
@@ -160,10 +173,11 @@ def start_batches(stream: DataFrame, handler, checkpoint_dir: str, trigger_secon
 
 
 def start_topic_values(stream: DataFrame, out_dir: str, checkpoint_dir: str,
-                       available_now: bool = False) -> StreamingQuery:
+                       available_now: bool = False, dedupe_within: str = "1 hour") -> StreamingQuery:
     """Each record's payload as text, written by the file sink, whose commit log
-    in the checkpoint makes a replayed batch invisible: every record once."""
-    out = stream.select("topic", "partition", "offset", "timestamp", value_text().alias("value_text"))
+    in the checkpoint makes a replayed batch invisible: every record once, copies
+    within `dedupe_within` of each other included."""
+    out = distinct_records_stream(stream, dedupe_within).select("topic", "partition", "offset", "timestamp", value_text().alias("value_text"))
     writer = (out.writeStream.format("parquet").option("path", out_dir)
               .option("checkpointLocation", checkpoint_dir).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")

@@ -26,6 +26,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from riffle.functions.shipping import ship_with_tasks
 from riffle.operators.delivery import latest_per_key
+from riffle.operators.page_views import parse_user_events, session_event_lines, session_line
 
 EVENT_TYPE = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("time", T.StringType()),
@@ -129,17 +130,24 @@ def event_updates_state(timeout_ms: int = 60_000):
     return fn
 
 
-def sessions_stream(events: DataFrame, timeout_seconds: int = 60) -> DataFrame:
-    """Streaming sessions closed by marker or idle timeout (append mode)."""
-    return (events.select(*INPUT_COLUMNS).withWatermark("arrived_at", "0 seconds")
+def late_rows(query: StreamingQuery) -> int:
+    """Rows that the query dropped as later than its watermark, over the batches whose progress Spark still keeps."""
+    return sum(operator["numRowsDroppedByWatermark"] for progress in query.recentProgress
+               for operator in progress["stateOperators"])
+
+
+def sessions_stream(events: DataFrame, timeout_seconds: int = 60, delay: str = "1 minute") -> DataFrame:
+    """Streaming sessions closed by marker or idle timeout (append mode). Events may reach
+    the job up to `delay` out of order; `late_rows` counts those dropped beyond it."""
+    return (events.select(*INPUT_COLUMNS).withWatermark("arrived_at", delay)
             .groupBy("user_id")
             .applyInPandasWithState(marker_or_timeout_state(timeout_seconds * 1000), SESSION_SCHEMA,
                                     STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout))
 
 
-def session_updates_stream(events: DataFrame, timeout_seconds: int = 60) -> DataFrame:
-    """Streaming per-event session updates (append mode)."""
-    return (events.select(*INPUT_COLUMNS).withWatermark("arrived_at", "0 seconds")
+def session_updates_stream(events: DataFrame, timeout_seconds: int = 60, delay: str = "1 minute") -> DataFrame:
+    """Streaming per-event session updates (append mode); `delay` as in `sessions_stream`."""
+    return (events.select(*INPUT_COLUMNS).withWatermark("arrived_at", delay)
             .groupBy("user_id")
             .applyInPandasWithState(event_updates_state(timeout_seconds * 1000), UPDATE_SCHEMA,
                                     STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout))
@@ -147,25 +155,17 @@ def session_updates_stream(events: DataFrame, timeout_seconds: int = 60) -> Data
 
 def start_session_archive(events: DataFrame, archive_dir: str, checkpoint_dir: str,
                           timeout_seconds: int = 60, available_now: bool = False) -> StreamingQuery:
-    """Appends each finished session to a shared archive as one JSON line."""
-    sessions = sessions_stream(events, timeout_seconds)
-    lines = sessions.select(F.to_json(F.struct(
-        "user_id", "start_seq", "close_reason", F.reverse("events").alias("events"))).alias("value"))
+    """Appends each finished session to a shared archive as one text line."""
+    lines = sessions_stream(events, timeout_seconds).select(session_line().alias("value"))
     writer = (lines.writeStream.format("text").option("path", archive_dir)
               .option("checkpointLocation", checkpoint_dir).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
     return writer.start()
 
 
-ARCHIVE_LINE_SCHEMA = T.StructType([
-    T.StructField("user_id", T.IntegerType()), T.StructField("start_seq", T.LongType()),
-    T.StructField("close_reason", T.StringType()), T.StructField("events", T.ArrayType(EVENT_TYPE))])
-
-
 def read_session_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """Archived session lines parsed back into columns; events oldest first."""
-    return (spark.read.text(archive_dir)
-            .select(F.from_json("value", ARCHIVE_LINE_SCHEMA).alias("s")).select("s.*"))
+    """The archived sessions' events, read back by the page-view parser."""
+    return parse_user_events(session_event_lines(spark.read.text(archive_dir), "value"))
 
 
 def gap_sessions_stream(events: DataFrame, gap_seconds: int = 60, delay: str = "20 minutes") -> DataFrame:

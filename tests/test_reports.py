@@ -9,8 +9,9 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
+from riffle.operators.page_views import parse_user_events, session_event_lines
 from riffle.operators.sessions import number_idle_sessions
-from riffle.plans import clicks, delivery, inputs, merchants, windows
+from riffle.plans import cards, clicks, delivery, inputs, merchants, windows
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -108,3 +109,23 @@ def test_arrival_windows_hold_each_record_six_times(spark, base):
     for r in windows.merchant_spend_by_arrival(spark, base).collect():
         got[r.merchant] += r.txn_count
     assert got == counts
+
+
+def test_archived_sessions_parse_back_into_their_events(spark, base):
+    def events(table):
+        return sorted(map(tuple, table.select("user_id", "time", "event_time", "page", "is_last").collect()))
+
+    lines = clicks.session_archive_lines(spark, base).select("line")
+    read = parse_user_events(session_event_lines(lines, "line"))
+    assert events(read) == events(inputs.user_events(spark, base))
+
+
+@pytest.mark.parametrize("job, rows", [
+    (delivery.deliver_at_most_once, inputs.transactions),
+    (delivery.deliver_at_least_once, inputs.transactions),
+    (delivery.topic_resume_from_checkpoint, cards.topic_record_values),
+])
+def test_streams_deliver_each_archived_record_once(spark, base, job, rows):
+    got = job(spark, base)
+    expect = rows(spark, base).select(*got.columns)
+    assert sorted(map(str, got.collect())) == sorted(map(str, expect.collect()))

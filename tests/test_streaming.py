@@ -116,6 +116,7 @@ def test_stream_sessions_equal_stored_sessions(spark, scratch_dir):
          .option("checkpointLocation", os.path.join(scratch_dir, "ck")).outputMode("append")
          .trigger(availableNow=True).start())
     q.awaitTermination(180)
+    assert SS.late_rows(q) == 0
     got = sorted((r.user_id, r.start_seq, r.close_reason, r.event_count)
                  for r in spark.sql("SELECT * FROM sessions_out").where("user_id <> 9").collect())
     stored = parse_user_events(spark.createDataFrame([r for b in batches for r in b], ARRIVAL_LINES_SCHEMA))
