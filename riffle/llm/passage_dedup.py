@@ -15,6 +15,7 @@ document, where overlapping windows are one removed span.
 from __future__ import annotations
 
 import sys
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -144,14 +145,16 @@ def _rows(pairs: np.ndarray) -> np.ndarray:
 def _judge(rows: pd.DataFrame) -> pd.DataFrame:
     """First document of every window of a shard's passages."""
     rows = rows.sort_values(["anchor", "first"])
+    codes, firsts = rows["codes"].tolist(), rows["first"].tolist()
+    bounds = [0, *(np.flatnonzero(np.diff(rows["anchor"])) + 1).tolist(), len(rows)]
     out = []
-    for _, group in rows.groupby("anchor"):
-        passages = [codes.tolist() for codes in group["codes"]]
-        if len(passages) == 1:  # all copies alike: the first document has every window
-            out.append([int(group["first"].iloc[0])] * (len(passages[0]) - LENGTH + 1))
+    for begin, end in pairwise(bounds):
+        if end - begin == 1:  # all copies alike: the first document has every window
+            out.append([firsts[begin]] * (len(codes[begin]) - LENGTH + 1))
             continue
         automaton = SuffixAutomaton()
-        for passage, first in zip(passages, group["first"].tolist(), strict=True):
+        passages = [c.tolist() for c in codes[begin:end]]
+        for passage, first in zip(passages, firsts[begin:end], strict=True):
             automaton.add(passage, first)
         out += [automaton.owners(passage, LENGTH) for passage in passages]
     return pd.DataFrame({"anchor": rows["anchor"], "passage": rows["passage"], "owners": out})
