@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riffle.operators import fraud as Fr
+from riffle.operators.card_activity import card_activity_features
 from riffle.plans import inputs as I
+from riffle.session import run_folder
 
 # The held-out day: transactions on this UTC date are scored, never trained on.
 TEST_DAY = dt.date(2026, 5, 5)
@@ -66,3 +69,15 @@ def fraud_scoring_stream(spark: SparkSession, base: str, model_path: str | None
     scored = Fr.score(model, feats)
     return scored.select("topic", "partition", "offset", "cc_num", "trans_time", "amt", "score",
                          (F.col("score") >= F.lit(FLAG_THRESHOLD)).alias("flagged"))
+
+
+def transaction_fraud_features(spark: SparkSession, base: str) -> DataFrame:
+    """Feature table for fraud models over both comma-separated feeds: each transaction
+    with its card's recent activity, travel, distance from home and customer age. The
+    table is written to a folder of its own and read back."""
+    columns = ["topic", "partition", "offset", "cc_num", "trans_time", "amt", "merch_lat", "merch_long"]
+    plain = I.transactions(spark, base, columns=columns).withColumn("fraud", F.lit(None).cast("int"))
+    labeled = I.labeled_transactions(spark, base).select(*columns, "fraud")
+    path = posixpath.join(run_folder(spark, "fraud-features"), "features")
+    card_activity_features(plain.union(labeled), I.current_cardholders(spark, base)).write.parquet(path)
+    return spark.read.parquet(path)

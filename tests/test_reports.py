@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
+from riffle.operators.card_activity import card_activity_features
 from riffle.operators.page_views import parse_user_events, session_event_lines
 from riffle.operators.sessions import number_idle_sessions
-from riffle.plans import cards, clicks, delivery, inputs, merchants, windows
+from riffle.plans import cards, clicks, delivery, fraud, inputs, merchants, windows
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -129,3 +131,67 @@ def test_streams_deliver_each_archived_record_once(spark, base, job, rows):
     got = job(spark, base)
     expect = rows(spark, base).select(*got.columns)
     assert sorted(map(str, got.collect())) == sorted(map(str, expect.collect()))
+
+
+def arc_km(a, b):
+    """Distance by the dot product of unit vectors; None unless both places are on the globe."""
+    def unit(place):
+        lat, long = (float(x) for x in place)
+        if abs(lat) > 90 or abs(long) > 180:
+            raise ValueError
+        lat, long = math.radians(lat), math.radians(long)
+        return math.cos(lat) * math.cos(long), math.cos(lat) * math.sin(long), math.sin(lat)
+    try:
+        u, v = unit(a), unit(b)
+    except (TypeError, ValueError):
+        return None
+    return 6371 * 2 * math.asin(min(1, math.dist(u, v) / 2))
+
+
+def expected_features(rows, homes):
+    by_card = defaultdict(list)
+    for r in rows:
+        by_card[r.cc_num].append(r)
+    day = dt.timedelta(hours=24)
+    for r in rows:
+        past = [p for p in by_card[r.cc_num] if p.trans_time < r.trans_time]
+        last = max(past, key=lambda p: (p.trans_time, p.topic, p.partition, p.offset), default=None)
+        recent = [p.amt for p in past if r.trans_time - p.trans_time <= day]
+        home = homes.get(r.cc_num)
+        place = r.merch_lat, r.merch_long
+        yield (r.topic, r.partition, r.offset), [
+            last and (r.trans_time - last.trans_time).total_seconds(),
+            last and arc_km((last.merch_lat, last.merch_long), place), len(recent), sum(recent),
+            home and arc_km((home.lat, home.long), place),
+            home and (r.trans_time - home.dob) / dt.timedelta(days=365.25)]
+
+
+def assert_features(got, expect):
+    names = ["prev_seconds", "prev_km", "txns_24h", "amt_24h", "home_km", "age_years"]
+    assert len(got) == len(expect)
+    for r in got:
+        for name, value in zip(names, expect[(r.topic, r.partition, r.offset)], strict=True):
+            assert r[name] == (None if value is None else pytest.approx(value, rel=1e-9, abs=1e-6)), name
+
+
+def test_features_look_back_over_each_card(spark, base):
+    rows = [*inputs.transactions(spark, base).collect(), *inputs.labeled_transactions(spark, base).collect()]
+    homes = {r.cc_num: r for r in inputs.current_cardholders(spark, base).collect()}
+    got = fraud.transaction_fraud_features(spark, base).collect()
+    assert_features(got, dict(expected_features(rows, homes)))
+    labels = {(r.topic, r.partition, r.offset): r.asDict().get("fraud") for r in rows}
+    assert all(r.fraud == labels[(r.topic, r.partition, r.offset)] for r in got)
+
+
+def test_features_count_exactly_a_day(spark):
+    """Made-up transactions around the edges of hours and of the last 24 hours."""
+    start = dt.datetime(2026, 5, 4, 10, tzinfo=dt.timezone.utc)
+    seconds = [0, 0, 0.001, 3599.999, 3600, 86400, 86400.001, 86400.002, 90000, 90000, 172800.002, 500000]
+    data = [("t", i % 2, i, card, start + dt.timedelta(seconds=s), float(i), 95.0 if i == 4 else 10.0 + i, 179.0 - i, None)
+            for card in ("a", "") for i, s in enumerate(seconds, 0 if card else 100)]
+    txn = spark.createDataFrame(data, "topic string, partition int, offset long, cc_num string, trans_time timestamp, "
+                                      "amt double, merch_lat double, merch_long double, fraud int")
+    people = spark.createDataFrame([("a", " 10.5 ", "x", start), ("", "1", " -2", start)],
+                                   "cc_num string, lat string, long string, dob timestamp")
+    homes = {r.cc_num: r for r in people.collect()}
+    assert_features(card_activity_features(txn, people).collect(), dict(expected_features(txn.collect(), homes)))
