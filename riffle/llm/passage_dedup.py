@@ -30,7 +30,6 @@ from riffle.llm.word_arrays import find_words, runs, slices
 
 LENGTH = 13
 RUN = 4
-SHARD_PASSAGES = 3000
 
 
 class SuffixAutomaton:
@@ -117,7 +116,8 @@ def _anchors(batches):
 
 def _passages(batches):
     """The stretches at anchors that other documents have too, as 32-bit word codes."""
-    for part, data, offsets in slices(batches, "text"):
+    with_anchors = (batch.filter(batch.column(3).is_valid()) for batch in batches)
+    for part, data, offsets in slices(with_anchors, "text"):
         found = find_words(data, offsets)
         anchor, first, end = _stretches(found)
         text, bounds = found.text[first], found.bounds()
@@ -142,9 +142,20 @@ def _rows(pairs: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(pairs, np.int64).view([("text", np.int64), ("anchor", np.int64)]).ravel()
 
 
-def _judge(rows: pd.DataFrame) -> pd.DataFrame:
-    """First document of every window of a shard's passages."""
-    rows = rows.sort_values(["anchor", "first"])
+def _judge(batches):
+    """First document of every window of the passages, which come sorted by anchor."""
+    held = None
+    for rows in batches:
+        rows = rows if held is None else pd.concat([held, rows])
+        ended = rows["anchor"] != rows["anchor"].iloc[-1]
+        held = rows[~ended]
+        if ended.any():
+            yield _owners(rows[ended])
+    if held is not None:
+        yield _owners(held)
+
+
+def _owners(rows: pd.DataFrame) -> pd.DataFrame:
     codes, firsts = rows["codes"].tolist(), rows["first"].tolist()
     bounds = [0, *(np.flatnonzero(np.diff(rows["anchor"])) + 1).tolist(), len(rows)]
     out = []
@@ -170,29 +181,30 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     with the same id count as one document. Ids are whole numbers. Input columns
     named like an added one are replaced.
     """
-    row_key = F.xxhash64(F.col(text_col))
-    texts = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).cast("long").alias("doc"), row_key.alias("row"), F.col(text_col).alias("text"))
-    anchors = texts.select("doc", "text").mapInArrow(_anchors, "doc long, anchor long")
+    doc, row_key = F.col(id_col).cast("long"), F.xxhash64(F.col(text_col))
+    anchors = (docs.where(F.col(id_col).isNotNull()).select(doc.alias("doc"), F.col(text_col).alias("text"))
+               .mapInArrow(_anchors, "doc long, anchor long"))
     shared = anchors.groupBy("anchor").agg(F.min("doc").alias("lo"), F.max("doc").alias("hi")).where("lo < hi")
-    wanted = anchors.join(shared.select("anchor"), "anchor").groupBy("doc").agg(F.collect_set("anchor").alias("anchors"))
-    passages = stored(texts.join(wanted, "doc").select("doc", "row", "text", "anchors").mapInArrow(
-        _passages, "doc long, row long, anchor long, start int, codes array<int>")
-        .withColumn("passage", F.xxhash64("codes")))
+    wanted = stored(anchors.join(shared.select("anchor"), "anchor")
+                    .groupBy(F.col("doc").alias("_doc")).agg(F.collect_set("anchor").alias("_anchors")))
+    # Both joins of the texts have the same form, so that one shuffle of the texts serves them.
+    passages = (docs.join(wanted, doc == F.col("_doc"), "left")
+                .select("_doc", row_key.alias("row"), F.col(text_col).alias("text"), "_anchors")
+                .mapInArrow(_passages, "doc long, row long, anchor long, start int, codes array<int>")
+                .withColumn("passage", F.xxhash64("codes")))
     different = passages.groupBy("anchor", "passage", "codes").agg(F.min("doc").alias("first"))
-    shards = max(1, passages.count() // SHARD_PASSAGES)
-    owners = (different.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
-              .groupBy("shard").applyInPandas(_judge, "anchor long, passage long, owners array<long>"))
+    owners = (different.repartition("anchor").sortWithinPartitions("anchor", "first")
+              .mapInPandas(_judge, "anchor long, passage long, owners array<long>"))
     places = F.filter(F.transform("owners", lambda owner, i: F.when(owner < F.col("doc"), F.col("start") + i)),
                       lambda p: p.isNotNull())
     removed = (passages.select("doc", "row", "anchor", "passage", "start").join(owners, ["anchor", "passage"])
                .select("doc", "row", places.alias("places")).where(F.size("places") > 0)
-               .groupBy("doc", "row").agg(F.flatten(F.collect_list("places")).alias("places")))
-    joined = docs.withColumn("_row", row_key).join(
-        removed, (F.col(id_col) == F.col("doc")) & (F.col("_row") == F.col("row")), "left").withColumn("_words", words(F.col(text_col)))
-    covered = F.flatten(F.transform("places", lambda p: F.sequence(p, p + (LENGTH - 1))))
+               .groupBy(F.col("doc").alias("_doc")).agg(F.collect_list(F.struct("row", "places")).alias("_removed")))
+    joined = docs.join(removed, doc == F.col("_doc"), "left").withColumn("_words", words(F.col(text_col))).withColumn("_row", row_key)
+    own = F.filter("_removed", lambda r: r["row"] == F.col("_row"))
+    covered = F.flatten(F.transform(F.flatten(F.transform(own, lambda r: r["places"])), lambda p: F.sequence(p, p + (LENGTH - 1))))
     left = F.array_except(F.sequence(F.lit(0), F.size("_words") - 1), covered)
-    counted = joined.withColumn("_left", F.when(F.col("places").isNotNull(), left))
+    counted = joined.withColumn("_left", F.when(F.size(own) > 0, left))
     kept = F.when(F.col("_left").isNull(), F.col("_words")).otherwise(F.transform("_left", lambda i: F.get("_words", i)))
     return with_columns(counted, {
         text_col: F.array_join(kept, " "), "n_words": F.size("_words").cast("long"),
