@@ -108,9 +108,12 @@ def _anchors(batches):
     for part, data, offsets in slices(batches, "text"):
         found = find_words(data, offsets)
         anchor, first, _ = _stretches(found)
-        pairs = np.unique(np.stack([found.text[first].astype(np.uint64), anchor], 1), axis=0) if len(first) else np.zeros((0, 2), np.uint64)
-        yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(pairs[:, 0].astype(np.int64))),
-                                          pa.array(pairs[:, 1].view(np.int64) if len(pairs) else np.zeros(0, np.int64))],
+        text, anchor = found.text[first], anchor.view(np.int64)
+        order = np.lexsort((anchor, text))
+        text, anchor = text[order], anchor[order]
+        new = np.ones(len(text), bool)
+        new[1:] = (text[1:] != text[:-1]) | (anchor[1:] != anchor[:-1])
+        yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(text[new])), pa.array(anchor[new])],
                                          ["doc", "anchor"])
 
 
@@ -123,9 +126,11 @@ def _passages(batches):
         text, bounds = found.text[first], found.bounds()
         wanted = part.column(3)
         sizes = np.diff(np.asarray(wanted.offsets))
-        shared = np.stack([np.repeat(np.arange(len(part)), sizes), np.asarray(wanted.flatten())], 1)
-        own = np.stack([text, anchor.view(np.int64)], 1)
-        kept = np.flatnonzero(np.isin(_rows(own), _rows(shared)))
+        shared = np.asarray(wanted.flatten())
+        known = np.unique(shared)
+        kept = np.flatnonzero(np.isin(anchor.view(np.int64), known))
+        of_text = np.repeat(np.arange(len(part)), sizes) * len(known) + np.searchsorted(known, shared)
+        kept = kept[np.isin(text[kept] * len(known) + np.searchsorted(known, anchor[kept].view(np.int64)), of_text)]
         text, first, end = text[kept], first[kept], end[kept]
         size = end - first
         begin = np.concatenate([[0], np.cumsum(size)])
@@ -138,10 +143,6 @@ def _passages(batches):
              pa.ListArray.from_arrays(begin.astype(np.int32), pa.array(codes))], ["doc", "row", "anchor", "start", "codes"])
 
 
-def _rows(pairs: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(pairs, np.int64).view([("text", np.int64), ("anchor", np.int64)]).ravel()
-
-
 def _judge(batches):
     """First document of every window of the passages, which come sorted by anchor."""
     held = None
@@ -168,7 +169,10 @@ def _owners(rows: pd.DataFrame) -> pd.DataFrame:
         for passage, first in zip(passages, firsts[begin:end], strict=True):
             automaton.add(passage, first)
         out += [automaton.owners(passage, LENGTH) for passage in passages]
-    return pd.DataFrame({"anchor": rows["anchor"], "passage": rows["passage"], "owners": out})
+    judged = pd.DataFrame({"anchor": rows["anchor"], "passage": rows["passage"], "owners": out})
+    # A passage of one document that no earlier one has any window of takes nothing from anyone.
+    idle = [first == last and min(found) == first for first, last, found in zip(firsts, rows["last"], out, strict=True)]
+    return judged[~np.array(idle)]
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -192,7 +196,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 .select("_doc", row_key.alias("row"), F.col(text_col).alias("text"), "_anchors")
                 .mapInArrow(_passages, "doc long, row long, anchor long, start int, codes array<int>")
                 .withColumn("passage", F.xxhash64("codes")))
-    different = passages.groupBy("anchor", "passage", "codes").agg(F.min("doc").alias("first"))
+    different = passages.groupBy("anchor", "passage", "codes").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
     owners = (different.repartition("anchor").sortWithinPartitions("anchor", "first")
               .mapInPandas(_judge, "anchor long, passage long, owners array<long>"))
     places = F.filter(F.transform("owners", lambda owner, i: F.when(owner < F.col("doc"), F.col("start") + i)),
