@@ -194,14 +194,15 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     # Both joins of the texts have the same form, so that one shuffle of the texts serves them.
     passages = (docs.join(wanted, doc == F.col("_doc"), "left")
                 .select("_doc", row_key.alias("row"), F.col(text_col).alias("text"), "_anchors")
-                .mapInArrow(_passages, "doc long, row long, anchor long, start int, codes array<int>")
-                .withColumn("passage", F.xxhash64("codes")))
-    different = passages.groupBy("anchor", "passage", "codes").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+                .mapInArrow(_passages, "doc long, row long, anchor long, start int, codes array<int>"))
+    passage = F.xxhash64("codes").alias("passage")
+    different = passages.groupBy("anchor", "codes").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
     owners = (different.repartition("anchor").sortWithinPartitions("anchor", "first")
+              .select("anchor", passage, "codes", "first", "last")
               .mapInPandas(_judge, "anchor long, passage long, owners array<long>"))
     places = F.filter(F.transform("owners", lambda owner, i: F.when(owner < F.col("doc"), F.col("start") + i)),
                       lambda p: p.isNotNull())
-    removed = (passages.select("doc", "row", "anchor", "passage", "start").join(owners, ["anchor", "passage"])
+    removed = (passages.select("doc", "row", "anchor", passage, "start").join(owners, ["anchor", "passage"])
                .select("doc", "row", places.alias("places")).where(F.size("places") > 0)
                .groupBy(F.col("doc").alias("_doc")).agg(F.collect_list(F.struct("row", "places")).alias("_removed")))
     joined = docs.join(removed, doc == F.col("_doc"), "left").withColumn("_words", words(F.col(text_col))).withColumn("_row", row_key)
