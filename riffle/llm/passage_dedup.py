@@ -5,10 +5,10 @@ words is its anchor, so equal windows have equal anchors wherever they stand, an
 following windows mostly share one. Only anchors found in several documents matter;
 the stretches of text around them are the passages to compare.
 
-Passages are dealt to shards by anchor. A shard builds a suffix automaton of its
-different passages, smallest document first, and streams them through it: the state
-for the last LENGTH words knows the first document that held them. Copies of a
-passage are one row before they reach a shard. The verdicts go back to each
+Passages are dealt out and sorted by anchor. Each anchor has a suffix automaton of
+its different passages, smallest document first, and they are streamed through it:
+the state for the last LENGTH words knows the first document that held them. Copies
+of a passage are one row before they are dealt out. The verdicts go back to each
 document, where overlapping windows are one removed span.
 """
 
