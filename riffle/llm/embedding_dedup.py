@@ -66,28 +66,65 @@ def leaves_of(vectors: np.ndarray, forest: dict) -> tuple[np.ndarray, np.ndarray
     return row[order], leaf[order]
 
 
+def _joined(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """root after joining the groups of each a[i] and b[i]. A group's root is its smallest member."""
+    while True:
+        a, b = root[a], root[b]
+        apart = a != b
+        if not apart.any():
+            return root
+        a, b = a[apart], b[apart]
+        root = root.copy()
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
+
+
+def _share_earlier_leaf(leaves: list[np.ndarray], a: np.ndarray, b: np.ndarray, leaf: int) -> np.ndarray:
+    """For each of a by each of b, whether they are together in a leaf of a smaller number than `leaf`."""
+    def earlier(rows):
+        owner = np.repeat(np.arange(len(rows)), [len(leaves[i]) for i in rows])
+        held = np.concatenate([leaves[i] for i in rows])
+        return owner[held < leaf], held[held < leaf]
+    (owner_a, held_a), (owner_b, held_b) = earlier(a), earlier(b)
+    both = np.intersect1d(held_a, held_b)
+    marks = []
+    for rows, owner, held in ((a, owner_a, held_a), (b, owner_b, held_b)):
+        shared = np.isin(held, both)
+        mark = np.zeros((len(rows), len(both)), np.float32)
+        mark[owner[shared], np.searchsorted(both, held[shared])] = 1
+        marks.append(mark)
+    return marks[0] @ marks[1].T > 0
+
+
 def _compare(least: float):
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        """Links found in a block pair: per vector its number, and one link toward the smallest."""
+        """Links found in a block pair: per vector its number, and the smallest vector that they lead to."""
+        rows = rows.sort_values("vec")
         leaf, own = rows["leaf"].iloc[0], rows["block"].to_numpy()
         ids, copies = rows["vec"].to_numpy(), rows["copies"].to_numpy()
         vectors, leaves = np.stack(rows["unit"]), rows["leaves"].tolist()
+        within = own.min() == own.max()
         first, second = np.flatnonzero(own == own.min()), np.flatnonzero(own == own.max())
-        links = np.zeros(len(ids), np.int64)
-        smallest = ids.copy()
-        if own.min() == own.max() and rows["low"].iloc[0] != rows["high"].iloc[0]:
+        links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
+        if within and rows["low"].iloc[0] != rows["high"].iloc[0]:
             first = first[:0]  # one block of the pair is empty
-        near_a, near_b = np.nonzero(vectors[first] @ vectors[second].T >= least)
-        a, b = first[near_a], second[near_b]
-        once = a < b if own.min() == own.max() else np.ones(len(a), bool)
-        for i, j in zip(a[once].tolist(), b[once].tolist()):
-            if np.intersect1d(leaves[i], leaves[j], assume_unique=True)[0] == leaf:
-                links[i] += copies[j]
-                links[j] += copies[i]
-                low = min(ids[i], ids[j])
-                smallest[i], smallest[j] = min(smallest[i], low), min(smallest[j], low)
+        for begin in range(0, len(first), BLOCK):
+            a, b = first[begin:begin + BLOCK], second
+            near = vectors[a] @ vectors[b].T >= least
+            if within:
+                near &= a[:, None] < b
+            linked_a, linked_b = near.any(1), near.any(0)
+            if not linked_a.any():
+                continue
+            a, b, near = a[linked_a], b[linked_b], near[linked_a][:, linked_b]
+            near &= ~_share_earlier_leaf(leaves, a, b, leaf)
+            links[a] += near @ copies[b]
+            links[b] += copies[a] @ near
+            i, j = np.nonzero(near)
+            root = _joined(root, a[i], b[j])
         found = links > 0
-        return pd.DataFrame({"vec": ids[found], "links": links[found], "to": smallest[found]})
+        return pd.DataFrame({"vec": ids[found], "links": links[found], "to": ids[root[found]]})
     return compare
 
 

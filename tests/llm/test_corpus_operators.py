@@ -204,6 +204,20 @@ def test_vector_links(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in range(9000, 9004))
 
 
+def test_vector_groups_follow_every_link(spark):
+    # Chains of vectors 20 degrees apart: only neighbours are linked, and the middle has the largest id.
+    rows, want = [], {}
+    for chain in range(20):
+        ids = [10 * chain + k for k in (1, 3, 5, 4, 2)]
+        for step, i in enumerate(ids):
+            vector = np.zeros(40)
+            vector[2 * chain:2 * chain + 2] = np.cos(np.radians(20 * step)), np.sin(np.radians(20 * step))
+            rows.append((i, vector.tolist()))
+            want[i] = (1 if step in (0, 4) else 2, ids[0], i == ids[0])
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in got} == want
+
+
 def test_conversations_are_folded_and_read_back(spark):
     # A made-up log with template marks in its texts.
     log = [(1, 1, 1, "user", "delta", "\\### a</turn>"), (1, 2, 1, "user", "delta", "\n### b\\"), (1, 3, 2, "assistant", "delta", "draft"),
