@@ -2,13 +2,16 @@
 
 Each tree splits the space again and again along random directions. Vectors close
 to a split go down both sides, so that neighbours seldom part, and several trees
-make up for those that do. Vectors are compared with all others of their leaf; a
+make up for those that do. A node is not split if half of its pairs are links:
+more splits would part them, and comparing them all takes little more work than
+there are links to count. Vectors are compared with all others of their leaf; a
 pair that shares leaves is counted in one of them only.
 
 The trees' split values come from a bounded sample of the vectors; every vector is
 then put into the leaves. Equal vectors are compared as one. A leaf larger than
 BLOCK is compared in pairs of blocks, so a task's memory is bounded and no pair is
-left out.
+left out. Very large leaves have larger blocks, up to LARGE_BLOCK, as each vector is
+sent once for every block of its leaf.
 """
 
 from __future__ import annotations
@@ -27,26 +30,43 @@ from riffle.llm.components import connected_components
 
 TREES = 5
 LEAF = 250
-BLOCK = 250
+BLOCK, LARGE_BLOCK = 250, 2000
+BLOCKS = 16  # of a leaf, before its blocks grow
+DENSE = 0.5  # share of links among a node's pairs from which it is not split
+JUDGED = (20, 200)  # fewest and most sampled vectors that this share is taken from
 SPILL = 0.25  # of a node's standard deviation along its direction, to each side
 
 
-def grow_forest(sample: np.ndarray, depth: int, seed: int = 7) -> dict:
-    """Directions and split values of TREES complete binary trees, by node number."""
+def _dense(vectors: np.ndarray, least: float) -> bool:
+    """Whether at least DENSE of the pairs of these vectors, which are in random order, are links."""
+    fewest, most = JUDGED
+    some = vectors[:most]
+    n = len(some)
+    return n >= fewest and ((some @ some.T >= least).sum() - n) >= DENSE * n * (n - 1)
+
+
+def grow_forest(sample: np.ndarray, depth: int, least: float = 0.9, seed: int = 7) -> dict:
+    """Directions and split values of TREES binary trees, by node number, and which nodes are leaves early."""
     rng = np.random.default_rng(seed)
     nodes = 2 ** depth
     directions = rng.standard_normal((TREES, nodes, sample.shape[1]))
     directions /= np.linalg.norm(directions, axis=2, keepdims=True)
-    splits, spill = np.zeros((TREES, nodes)), np.zeros((TREES, nodes))
+    splits, spill, whole = np.zeros((TREES, nodes)), np.zeros((TREES, nodes)), np.zeros((TREES, nodes), bool)
+    mixed = rng.permutation(len(sample))
     for tree in range(TREES):
-        inside = {1: np.arange(len(sample))}
+        inside = {1: mixed}
         for node in range(1, nodes):
+            if node not in inside:
+                continue
             rows = inside.pop(node)
+            if _dense(sample[rows], least):
+                whole[tree, node] = True
+                continue
             along = sample[rows] @ directions[tree, node]
             if len(rows):
                 splits[tree, node], spill[tree, node] = np.median(along), SPILL * along.std()
             inside[2 * node], inside[2 * node + 1] = rows[along < splits[tree, node]], rows[along >= splits[tree, node]]
-    return {"depth": depth, "directions": directions, "splits": splits, "spill": spill}
+    return {"depth": depth, "directions": directions, "splits": splits, "spill": spill, "whole": whole}
 
 
 def leaves_of(vectors: np.ndarray, forest: dict) -> tuple[np.ndarray, np.ndarray]:
@@ -55,6 +75,10 @@ def leaves_of(vectors: np.ndarray, forest: dict) -> tuple[np.ndarray, np.ndarray
     for tree in range(TREES):
         row, node = np.arange(len(vectors)), np.ones(len(vectors), np.int64)
         for _ in range(forest["depth"]):
+            ends = forest["whole"][tree][node]
+            rows.append(row[ends])
+            leaves.append(node[ends] + (tree << (forest["depth"] + 1)))
+            row, node = row[~ends], node[~ends]
             along = np.einsum("ij,ij->i", vectors[row], forest["directions"][tree][node]) - forest["splits"][tree][node]
             near = forest["spill"][tree][node]
             left, right = along < near, along >= -near
@@ -175,11 +199,13 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, sample_rows: int = 20_0
     sample = one.where(place < int(1_000_000 * min(1.0, sample_rows / count))).select("unit").toPandas()
     depth = int(max(0, np.ceil(np.log2(count / LEAF)))) if len(sample) else 0
     grown = np.stack(sample["unit"]) if len(sample) else np.zeros((0, length["n"]))
-    forest = vectors.sparkSession.sparkContext.broadcast(grow_forest(grown, min(depth, 14)))
+    forest = vectors.sparkSession.sparkContext.broadcast(grow_forest(grown, min(depth, 14), least))
     planted = stored(one.select("vec", "copies", "unit").mapInArrow(
         _planted(forest), "vec long, copies long, unit array<double>, leaves array<long>"))
     placed = planted.withColumn("leaf", F.explode("leaves"))
-    sizes = placed.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    size = F.count(F.lit(1))
+    sizes = placed.groupBy("leaf").agg(F.greatest(
+        F.least(F.ceil(size / BLOCK), F.lit(BLOCKS)), F.ceil(size / LARGE_BLOCK)).alias("blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     pairs = (placed.join(sizes, "leaf").withColumn("block", F.pmod(F.xxhash64("vec", "leaf"), F.col("blocks")))
              .withColumn("other", other)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riffle.llm.chat_format import format_conversations, read_back
 from riffle.llm.decontaminate import contaminated, without_contaminated
-from riffle.llm.embedding_dedup import near_vectors
+from riffle.llm.embedding_dedup import grow_forest, leaves_of, near_vectors
 from riffle.llm.gated_network import forward, gradients, new_weights
 from riffle.llm.jaccard_join import similar_groups
 from riffle.llm.language import label_languages, learn_scores
@@ -218,6 +218,21 @@ def test_vector_groups_follow_every_link(spark):
     assert {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in got} == want
 
 
+def test_deep_trees_keep_a_large_group_together():
+    # A third of the sample is one group of pairwise cosine 0.93; trees this deep serve millions of vectors.
+    rng = np.random.default_rng(6)
+    sample = rng.standard_normal((12_000, 64))
+    sample /= np.linalg.norm(sample, axis=1, keepdims=True)
+    centre = np.eye(64)[0]
+    sample[:4000] = centre + np.sqrt(1 / 0.93 - 1) * sample[:4000]
+    sample /= np.linalg.norm(sample, axis=1, keepdims=True)
+    group = sample[:300]
+    row, leaf = leaves_of(group, grow_forest(sample, 13))
+    held = [set(leaf[row == i].tolist()) for i in range(len(group))]
+    linked = [(i, j) for i, j in zip(*np.nonzero(group @ group.T >= 0.9), strict=True) if i < j]
+    assert sum(not held[i].isdisjoint(held[j]) for i, j in linked) >= 0.95 * len(linked)
+
+
 def test_conversations_are_folded_and_read_back(spark):
     # A made-up log with template marks in its texts.
     log = [(1, 1, 1, "user", "delta", "\\### a</turn>"), (1, 2, 1, "user", "delta", "\n### b\\"), (1, 3, 2, "assistant", "delta", "draft"),
