@@ -1,9 +1,9 @@
 """Finds documents that hold passages of benchmark items, substituted words included.
 
-Spaced seeds: fixed masks pick some of SPAN following words and ignore the others,
-so a changed word spoils only the seeds that pick it. Seeds of benchmark items and
-of documents are joined by hash. Around each hit the two texts are laid side by
-side, and the hit counts if enough words agree.
+A passage with few changed words keeps some run of unchanged ones: 20 words with 4
+changes have 4 unchanged words in a row somewhere. Such runs are the seeds. Those of
+benchmark items and of documents are joined by hash, so no passage is missed. Around
+each hit the two texts are laid side by side, and the passage that agrees best counts.
 
 Documents' seeds are never shuffled: the benchmark's seeds go to the tasks, in
 blocks of at most BLOCK_SEEDS rows, whatever the benchmark's size.
@@ -16,10 +16,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPAN = 12
-# Positions that each mask compares.
-MASKS = ((0, 1, 2, 4, 7, 9, 10, 11), (0, 1, 3, 5, 6, 8, 9, 11), (0, 2, 3, 4, 6, 7, 10, 11))
+SHORTEST = 12
 CONTEXT = 20
+# Words laid side by side. They begin at a multiple of CONTEXT, so that the hits of one
+# passage mostly share them, and hold every passage around the hit.
+BESIDE = 3 * CONTEXT
 BLOCK_SEEDS = 2_000_000
 
 
@@ -28,15 +29,19 @@ def plain_words(text: Column) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), "[^\\p{L}\\p{N}]+"), lambda w: w != "")
 
 
-def _seeds(tokens: Column) -> Column:
-    """Seed hashes: for each position, one for every mask."""
+def unchanged_run(size: int, min_agreement: float) -> int:
+    """Length of the run of unchanged words that every passage of `size` words with enough agreement has."""
+    same = next((n for n in range(1, size) if n / size >= min_agreement), size)
+    return -(-same // (size - same + 1))
+
+
+def _seeds(tokens: Column, lengths: list[int]) -> Column:
+    """Seed hashes: for each position, one for a run of each length."""
     # Exploded with the outer form: the plain one adds a filter on the array's
     # size, for which the optimizer would compute the whole array again.
     def at(i: Column) -> Column:
-        return F.array(*[F.xxhash64(F.lit(k), *[F.get(tokens, i + j) for j in mask])
-                         for k, mask in enumerate(MASKS)])
-    return F.when(F.size(tokens) >= SPAN,
-                  F.flatten(F.transform(F.sequence(F.lit(0), F.size(tokens) - SPAN), at)))
+        return F.array(*[F.xxhash64(F.lit(n), *[F.get(tokens, i + j) for j in range(n)]) for n in lengths])
+    return F.when(F.size(tokens) > 0, F.flatten(F.transform(F.sequence(F.lit(0), F.size(tokens) - 1), at)))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, min_agreement: float = 0.8,
@@ -46,26 +51,44 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_agreement: float = 0
 
     A passage is CONTEXT following words of an item, or the whole item if it is
     shorter, of which at least `min_agreement` stand at the same places in the
-    document. Items of fewer than SPAN words have no seed and match nothing, as
-    do null and empty texts. Rows that share an id count as one document.
+    document. Items of fewer than SHORTEST words match nothing, as do null and
+    empty texts. Rows that share an id count as one document.
     """
+    size = F.size("item_words")
+    runs = F.array(*[F.lit(unchanged_run(n, min_agreement)) for n in range(1, CONTEXT + 1)])
     items = (benchmark.select(F.col(item_col).alias("item_id"), plain_words(F.col(item_text_col)).alias("item_words"))
-             .where(F.size("item_words") >= SPAN).dropDuplicates())
-    seeds = (items.select("item_id", "item_words", F.posexplode_outer(_seeds(F.col("item_words"))).alias("_n", "_seed"))
-             .select("_seed", "item_id", F.floor(F.col("_n") / len(MASKS)).cast("int").alias("item_at"),
-                     F.size("item_words").alias("item_size")))
+             .where(size >= SHORTEST).dropDuplicates()
+             .withColumn("passage_size", F.least(size, F.lit(CONTEXT)))
+             .withColumn("run", F.get(runs, F.col("passage_size") - 1)))
+    lengths = sorted(r["run"] for r in items.select("run").distinct().collect()) or [1]
+    item_at = F.floor(F.col("_n") / len(lengths)).cast("int")
+    first = F.greatest(F.lit(0), F.col("item_at") + F.col("run") - F.col("passage_size"))
+    seeds = (items.select("item_id", "passage_size", "run", size.alias("item_size"),
+                          F.posexplode_outer(_seeds(F.col("item_words"), lengths)).alias("_n", "_seed"))
+             .withColumn("item_at", item_at)
+             .where((F.get(F.array(*map(F.lit, lengths)), F.col("_n") % len(lengths)) == F.col("run"))
+                    & (F.col("item_at") + F.col("run") <= F.col("item_size")))
+             .select("_seed", "item_id", "item_at", (first - first % CONTEXT).alias("_from")))
     blocks = max(1, -(-seeds.count() // BLOCK_SEEDS))
     tokens = docs.select(F.col(id_col).alias("doc_id"), plain_words(F.col(text_col)).alias("_words"))
-    places = (tokens.withColumn("_seeds", _seeds(F.col("_words")))
-              .select("doc_id", "_words", F.posexplode_outer("_seeds").alias("_n", "_seed")))
+    places = (tokens.withColumn("_seeds", _seeds(F.col("_words"), lengths))
+              .select("doc_id", "_words", F.posexplode_outer("_seeds").alias("_n", "_seed"))
+              .withColumn("doc_at", item_at))
     hits = reduce(DataFrame.unionByName, [
         _hits(places, seeds.where(F.pmod("_seed", F.lit(blocks)) == b)) for b in range(blocks)])
-    agree = F.size(F.filter(F.arrays_zip(F.col("_beside").alias("a"), F.col("_passage").alias("b")),
-                            lambda p: p["a"] == p["b"]))
+    same = F.transform(F.arrays_zip(F.col("_beside").alias("a"), F.col("_passages").alias("b")),
+                       lambda p: F.when(p["a"] == p["b"], 1).otherwise(0))
+
+    def total(flags: Column) -> Column:
+        return F.aggregate(flags, F.lit(0), lambda n, flag: n + flag)
+    best = F.array_max(F.transform(F.sequence(F.lit(1), F.size("_passages") - F.col("passage_size") + 1),
+                                   lambda at: total(F.slice("_same", at, F.col("passage_size")))))
+    enough = total(F.col("_same")) / F.col("passage_size") >= min_agreement
     checked = (hits.join(items, hits["item_id"].eqNullSafe(items["item_id"]))
-               .select("doc_id", hits["item_id"], "_beside",
-                       F.slice("item_words", F.col("_from") + 1, CONTEXT).alias("_passage"))
-               .withColumn("_agreement", agree / F.size("_passage")))
+               .select("doc_id", hits["item_id"], "_beside", "passage_size",
+                       F.slice("item_words", F.col("_from") + 1, BESIDE).alias("_passages"))
+               .withColumn("_same", same)
+               .withColumn("_agreement", F.when(enough, best / F.col("passage_size"))))
     return (checked.where(F.col("_agreement") >= min_agreement)
             .groupBy("doc_id").agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"),
                                    F.max("_agreement").alias("best_agreement"))
@@ -73,16 +96,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_agreement: float = 0
 
 
 def _hits(places: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Seed hits with the document's words beside the item's passage around the hit."""
-    start = F.greatest(F.lit(0), F.least(F.col("item_at") - (CONTEXT - SPAN) // 2, F.col("item_size") - CONTEXT))
-    in_doc = F.floor(F.col("_n") / len(MASKS)).cast("int") - F.col("item_at") + F.col("_from")
-    # Where the passage would begin before the document, leave its place empty.
+    """Seed hits with the document's words beside the item's words around the hit."""
+    # Where the item's words would begin before the document, leave their places empty.
     missing = F.greatest(F.lit(0), -F.col("_doc_from"))
     beside = F.concat(F.array_repeat(F.lit("").cast("string"), missing),
                       F.slice("_words", F.greatest(F.lit(0), F.col("_doc_from")) + 1,
-                              F.greatest(F.lit(0), F.lit(CONTEXT) - missing)))
+                              F.greatest(F.lit(0), F.lit(BESIDE) - missing)))
     return (places.join(F.broadcast(seeds), "_seed")
-            .withColumn("_from", start).withColumn("_doc_from", in_doc)
+            .withColumn("_doc_from", F.col("doc_at") - F.col("item_at") + F.col("_from"))
             .select("doc_id", "item_id", "_from", beside.alias("_beside")).dropDuplicates())
 
 

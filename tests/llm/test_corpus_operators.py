@@ -127,6 +127,33 @@ def test_contaminated_documents(spark, docs, nothing):
     assert contaminated(nothing, bench).count() == 0
 
 
+def test_changed_words_anywhere_in_a_passage(spark):
+    # Made-up items and quotes of them, with about a fifth of the words changed.
+    rng = random.Random(8)
+    items = {i: [f"w{rng.randrange(300)}" for _ in range(n)] for i, n in enumerate([15, 16, 18, 20, 47, 90] * 3)}
+    texts = {}
+    for doc in range(200):
+        words = items[doc % len(items)]
+        start = rng.randint(0, max(0, len(words) - 20))
+        quote = words[start:start + 20]
+        for at in rng.sample(range(len(quote)), len(quote) // 5 + (doc % 7 == 0)):
+            quote[at] = "changed"
+        texts[doc] = [f"d{rng.randrange(300)}" for _ in range(rng.randint(0, 30))] + quote + ["end"] * rng.randint(0, 3)
+
+    def best(text, words):
+        size = min(20, len(words))
+        return max(sum(a == b for a, b in zip(text[max(0, d):], words[i + max(0, -d):i + size], strict=False)) / size
+                   for i in range(len(words) - size + 1) for d in range(-4, len(text) - size + 5))
+    want = {}
+    for doc, text in texts.items():
+        found = {i: share for i, words in items.items() if (share := best(text, words)) >= 0.8}
+        if found:
+            want[doc] = (sorted(found), max(found.values()))
+    docs = spark.createDataFrame([(d, " ".join(t)) for d, t in texts.items()], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+    assert {r["doc_id"]: (r["item_ids"], r["best_agreement"]) for r in contaminated(docs, bench).collect()} == want
+
+
 def test_mix_reaches_targets(spark, nothing):
     rng = random.Random(2)
     rows = [(i, "w " * rng.randint(0, 60), rng.choice(["a", "b", None]), "") for i in range(900)]
