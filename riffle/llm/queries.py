@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from riffle.llm.common import sha256_hex
 from riffle.llm.decontaminate import contaminated
 from riffle.llm.embedding_dedup import near_vectors
+from riffle.llm.filter_audit import audit_filters, flag_documents
 from riffle.llm.jaccard_join import similar_groups
 from riffle.llm.language import label_languages, train_language_model
 from riffle.llm.line_dedup import drop_shared_lines
 from riffle.llm.mixing import mix_sources
 from riffle.llm.passage_dedup import drop_repeated_passages
+from riffle.llm.quality_outliers import judge_quality
 from riffle.llm.token_count import count_tokens
 from riffle.llm.toxicity import score_toxicity, train_toxicity
 from riffle.tables import read_table
@@ -75,3 +77,14 @@ def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return drop_repeated_passages(docs).select(
         "doc_id", "n_words", "n_removed", sha256_hex(F.col("text")).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order of applying them."""
+    return audit_filters(flag_documents(read_table(spark, tables_dir, "documents")), read_table(spark, tables_dir, "labels"))
+
+
+def writing_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistics of each document's writing, and whether it is kept beside others of its language and source."""
+    return judge_quality(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
