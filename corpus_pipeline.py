@@ -67,7 +67,8 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Applies all stages to the stored documents. Each stage's result is written to
-    a new folder in the shared checkpoint folder and read again by the next."""
+    a new folder in the shared checkpoint folder and read again by the next. The folder
+    may be deleted once the mix has been read."""
     folder = posixpath.join(shared_folder(spark), f"corpus-{uuid.uuid4().hex}")
     docs = read_table(spark, tables_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):

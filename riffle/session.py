@@ -51,8 +51,15 @@ def configured_checkpoint_dir(spark: SparkSession) -> str | None:
     return current or None
 
 
+def trial_folder(spark: SparkSession) -> str:
+    """A temporary folder for a local session that names no checkpoint folder. On a cluster
+    each machine would write to its own disk, so the setting is needed there."""
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return tempfile.mkdtemp(prefix="riffle-")
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
-    """Path of a new folder for one run, under the shared checkpoint folder. A local
-    trial session that names none gets a temporary one."""
-    base = configured_checkpoint_dir(spark) or tempfile.mkdtemp(prefix="riffle-runs-")
-    return posixpath.join(base, f"{name}-{uuid.uuid4().hex}")
+    """Path of a new folder for one run, under the shared checkpoint folder. It holds the
+    run's result; delete it once that has been read."""
+    return posixpath.join(configured_checkpoint_dir(spark) or trial_folder(spark), f"{name}-{uuid.uuid4().hex}")
