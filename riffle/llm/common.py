@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riffle.session import configured_checkpoint_dir
+from riffle.session import configured_checkpoint_dir, trial_folder
 
 # The six characters that separate words and are stripped from lines.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -46,11 +45,11 @@ def with_columns(df: DataFrame, columns: dict[str, Column], keep: list[str]) ->
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The checkpoint folder that all executors share. A session that names none,
-    as in a local trial, gets a temporary one."""
+    """The checkpoint folder that all executors share. A local session that
+    names none gets a temporary one."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(configured_checkpoint_dir(spark) or tempfile.mkdtemp(prefix="riffle-ck-"))
+        context.setCheckpointDir(configured_checkpoint_dir(spark) or trial_folder(spark))
     return context.getCheckpointDir()
 
 

@@ -1,9 +1,10 @@
 """Finds documents that hold passages of benchmark items, substituted words included.
 
-A passage with few changed words keeps some run of unchanged ones: 20 words with 4
-changes have 4 unchanged words in a row somewhere. Such runs are the seeds. Those of
-benchmark items and of documents are joined by hash, so no passage is missed. Around
-each hit the two texts are laid side by side, and the passage that agrees best counts.
+A spaced seed is a hash of the words at some fixed places, so changes between those places
+do not matter. Each length of passage has a few such masks, chosen so that wherever a fifth of
+the words are changed, one mask meets unchanged words only. Seeds of benchmark items and of
+documents are joined by hash. Around each hit the two texts are laid side by side, and the
+passage that agrees best counts. Masks have six words, so common phrases alone hit nothing.
 
 Documents' seeds are never shuffled: the benchmark's seeds go to the tasks, in
 blocks of at most BLOCK_SEEDS rows, whatever the benchmark's size.
@@ -16,8 +17,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SHORTEST = 12
+from riffle.llm.common import once
+
+SHORTEST = 5
 CONTEXT = 20
+# From this many words on, the places that the masks of a passage look at. They serve
+# passages up to the next length; shorter ones must stand word for word.
+MASKS = {
+    12: [(0, 1, 3, 5, 6, 7), (0, 1, 2, 6, 8, 9), (0, 2, 3, 4, 8, 10)],
+    15: [(0, 1, 3, 4, 5, 6), (0, 1, 2, 6, 9, 10), (0, 1, 5, 7, 9, 10)],
+    20: [(0, 1, 2, 3, 5, 6), (0, 1, 2, 4, 8, 9), (0, 3, 4, 5, 10, 14)],
+}
 # Words laid side by side. They begin at a multiple of CONTEXT, so that the hits of one
 # passage mostly share them, and hold every passage around the hit.
 BESIDE = 3 * CONTEXT
@@ -29,19 +39,20 @@ def plain_words(text: Column) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), "[^\\p{L}\\p{N}]+"), lambda w: w != "")
 
 
-def unchanged_run(size: int, min_agreement: float) -> int:
-    """Length of the run of unchanged words that every passage of `size` words with enough agreement has."""
-    same = next((n for n in range(1, size) if n / size >= min_agreement), size)
-    return -(-same // (size - same + 1))
+def masks_for(size: int) -> list[tuple[int, ...]]:
+    """Places that the seeds of a passage of `size` words look at."""
+    return MASKS[max(n for n in MASKS if n <= size)] if size >= min(MASKS) else [tuple(range(size))]
 
 
-def _seeds(tokens: Column, lengths: list[int]) -> Column:
-    """Seed hashes: for each position, one for a run of each length."""
+def _seeds(tokens: Column, masks: list[tuple[int, ...]]) -> Column:
+    """Seed hashes: for each position, one for each mask; null beyond the last word."""
     # Exploded with the outer form: the plain one adds a filter on the array's
     # size, for which the optimizer would compute the whole array again.
-    def at(i: Column) -> Column:
-        return F.array(*[F.xxhash64(F.lit(n), *[F.get(tokens, i + j) for j in range(n)]) for n in lengths])
-    return F.when(F.size(tokens) > 0, F.flatten(F.transform(F.sequence(F.lit(0), F.size(tokens) - 1), at)))
+    def seeds(hashes: Column) -> Column:
+        def seed(i: Column, mask: tuple[int, ...]) -> Column:
+            return F.when(i + mask[-1] < F.size(hashes), F.xxhash64(F.lit(masks.index(mask)), *[F.get(hashes, i + j) for j in mask]))
+        return F.flatten(F.transform(F.sequence(F.lit(0), F.size(hashes) - 1), lambda i: F.array(*[seed(i, m) for m in masks])))
+    return F.when(F.size(tokens) > 0, once(F.transform(tokens, lambda w: F.xxhash64(w)), seeds))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, min_agreement: float = 0.8,
@@ -50,30 +61,31 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_agreement: float = 0
     """One row per document with a benchmark passage: doc_id, item_ids (sorted), n_items, best_agreement.
 
     A passage is CONTEXT following words of an item, or the whole item if it is
-    shorter, of which at least `min_agreement` stand at the same places in the
-    document. Items of fewer than SHORTEST words match nothing, as do null and
-    empty texts. Rows that share an id count as one document.
+    shorter, of which at least `min_agreement` (0.8 or more) stand at the same places in
+    the document. Items of 5 to 11 words must stand whole and unchanged; those of fewer are
+    phrases that anyone writes and match nothing, as do null and empty texts. Rows that
+    share an id count as one document.
     """
     size = F.size("item_words")
-    runs = F.array(*[F.lit(unchanged_run(n, min_agreement)) for n in range(1, CONTEXT + 1)])
     items = (benchmark.select(F.col(item_col).alias("item_id"), plain_words(F.col(item_text_col)).alias("item_words"))
              .where(size >= SHORTEST).dropDuplicates()
-             .withColumn("passage_size", F.least(size, F.lit(CONTEXT)))
-             .withColumn("run", F.get(runs, F.col("passage_size") - 1)))
-    lengths = sorted(r["run"] for r in items.select("run").distinct().collect()) or [1]
-    item_at = F.floor(F.col("_n") / len(lengths)).cast("int")
-    first = F.greatest(F.lit(0), F.col("item_at") + F.col("run") - F.col("passage_size"))
-    seeds = (items.select("item_id", "passage_size", "run", size.alias("item_size"),
-                          F.posexplode_outer(_seeds(F.col("item_words"), lengths)).alias("_n", "_seed"))
-             .withColumn("item_at", item_at)
-             .where((F.get(F.array(*map(F.lit, lengths)), F.col("_n") % len(lengths)) == F.col("run"))
-                    & (F.col("item_at") + F.col("run") <= F.col("item_size")))
+             .withColumn("passage_size", F.least(size, F.lit(CONTEXT))))
+    sizes = sorted(r["passage_size"] for r in items.select("passage_size").distinct().collect()) or [CONTEXT]
+    masks = sorted({mask for n in sizes for mask in masks_for(n)})
+    # The masks of each passage size, as a list of their numbers, and the words that each mask spans.
+    own = F.lit([[masks.index(m) for m in masks_for(n)] for n in range(1, CONTEXT + 1) if n in sizes])
+    spans = F.lit([mask[-1] + 1 for mask in masks])
+    place, mask = F.floor(F.col("_n") / len(masks)).cast("int"), (F.col("_n") % len(masks)).cast("int")
+    first = F.greatest(F.lit(0), F.col("item_at") + F.get(spans, mask) - F.col("passage_size"))
+    seeds = (items.select("item_id", "passage_size", F.posexplode_outer(_seeds(F.col("item_words"), masks)).alias("_n", "_seed"))
+             .where(F.array_contains(F.get(own, F.array_position(F.lit(sizes), F.col("passage_size")).cast("int") - 1), mask))
+             .where(F.col("_seed").isNotNull()).withColumn("item_at", place)
              .select("_seed", "item_id", "item_at", (first - first % CONTEXT).alias("_from")))
     blocks = max(1, -(-seeds.count() // BLOCK_SEEDS))
     tokens = docs.select(F.col(id_col).alias("doc_id"), plain_words(F.col(text_col)).alias("_words"))
-    places = (tokens.withColumn("_seeds", _seeds(F.col("_words"), lengths))
+    places = (tokens.withColumn("_seeds", _seeds(F.col("_words"), masks))
               .select("doc_id", "_words", F.posexplode_outer("_seeds").alias("_n", "_seed"))
-              .withColumn("doc_at", item_at))
+              .withColumn("doc_at", place))
     hits = reduce(DataFrame.unionByName, [
         _hits(places, seeds.where(F.pmod("_seed", F.lit(blocks)) == b)) for b in range(blocks)])
     same = F.transform(F.arrays_zip(F.col("_beside").alias("a"), F.col("_passages").alias("b")),
@@ -83,13 +95,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_agreement: float = 0
         return F.aggregate(flags, F.lit(0), lambda n, flag: n + flag)
     best = F.array_max(F.transform(F.sequence(F.lit(1), F.size("_passages") - F.col("passage_size") + 1),
                                    lambda at: total(F.slice("_same", at, F.col("passage_size")))))
-    enough = total(F.col("_same")) / F.col("passage_size") >= min_agreement
+    needed = F.when(F.col("passage_size") < min(MASKS), 1.0).otherwise(min_agreement)
+    enough = total(F.col("_same")) / F.col("passage_size") >= needed
     checked = (hits.join(items, hits["item_id"].eqNullSafe(items["item_id"]))
                .select("doc_id", hits["item_id"], "_beside", "passage_size",
                        F.slice("item_words", F.col("_from") + 1, BESIDE).alias("_passages"))
                .withColumn("_same", same)
                .withColumn("_agreement", F.when(enough, best / F.col("passage_size"))))
-    return (checked.where(F.col("_agreement") >= min_agreement)
+    return (checked.where(F.col("_agreement") >= needed)
             .groupBy("doc_id").agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"),
                                    F.max("_agreement").alias("best_agreement"))
             .withColumn("n_items", F.size("item_ids")))

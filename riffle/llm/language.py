@@ -25,6 +25,7 @@ from riffle.llm.word_arrays import LOWER_CODES, NO_LETTER, Words, find_words, mi
 PIECES = 1 << 16
 SWITCH_PENALTY = 6.0
 STRETCH = 256  # words decoded together
+SPANS = "array<struct<lang: string, first_word: int, n_words: int>>"
 # First byte in UTF-8 at which each script range begins: Latin, Greek, Cyrillic,
 # Armenian, Hebrew, Arabic, Syriac to Thaana, South Asian, Georgian to Khmer,
 # symbols, kana, Han, Hangul, other.
@@ -74,53 +75,90 @@ def learn_scores(texts: list[str], langs: list[str]) -> dict:
             "scripts": used | ~used.any(0)}
 
 
-def best_labels(scores: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """Viterbi labels for words of many texts; stretches of a text are decoded side by side."""
-    count, langs = scores.shape
-    first = np.searchsorted(text, text)
-    place = np.arange(count) - first
-    row_start = np.flatnonzero(place % STRETCH == 0)
-    length = np.diff(np.append(row_start, count))
-    order = np.argsort(-length, kind="stable")
-    row_start, length = row_start[order], length[order]
-    best = scores[row_start].copy()
-    came = []
+def _walk(best: np.ndarray, scores: np.ndarray, start: np.ndarray, length: np.ndarray, trace: list | None) -> np.ndarray:
+    """Best scores after the last word of each stretch, longest first. `best` holds those
+    after its first word, by label last; `trace` gets the label that each best one came from."""
+    labels = np.arange(scores.shape[1])
     for step in range(1, int(length[0])):
         open_rows = int(np.searchsorted(-length, -step, "left"))
         now = best[:open_rows]
-        top = now.argmax(1)
-        switched = now[np.arange(open_rows), top] - SWITCH_PENALTY
-        stay = now >= switched[:, None]
-        came.append(np.where(stay, np.arange(langs), top[:, None]).astype(np.int16))
-        best[:open_rows] = np.where(stay, now, switched[:, None]) + scores[row_start[:open_rows] + step]
+        top = now.argmax(-1)
+        switched = (now.max(-1) - SWITCH_PENALTY)[..., None]
+        stay = now >= switched
+        if trace is not None:
+            trace.append(np.where(stay, labels, top[..., None]).astype(np.int16))
+        following = scores[start[:open_rows] + step]
+        best[:open_rows] = np.where(stay, now, switched) + following.reshape(open_rows, *[1] * (now.ndim - 2), -1)
+    return best
+
+
+def best_labels(scores: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Viterbi labels for the words of many texts.
+
+    Texts are cut into stretches that are decoded side by side, for each label that the
+    word before may have. Put together from the first stretch to the last, that gives the
+    labels at which the whole text's best path enters each stretch; the path inside follows.
+    """
+    count, langs = scores.shape
+    scores = scores.astype(np.float64)
+    place = np.arange(count) - np.searchsorted(text, text)
+    start = np.flatnonzero(place % STRETCH == 0)
+    length = np.diff(np.append(start, count))
+    number = place[start] // STRETCH
+    entry = np.where(np.eye(langs, dtype=bool), 0, -SWITCH_PENALTY)
+    by_length = np.argsort(-length, kind="stable")
+    first = scores[start][:, None] + np.where(number[:, None, None] > 0, entry, 0)
+    through = np.empty_like(first)
+    through[by_length] = _walk(first[by_length], scores, start[by_length], length[by_length], None)
+
+    # total[r, k]: best score of the text up to the end of stretch r with label k there.
+    total, came_from = through[:, 0].copy(), np.zeros((len(start), langs), np.int64)
+    order = np.argsort(number, kind="stable")
+    edges = np.searchsorted(number[order], np.arange(number.max() + 2))
+    for turn in range(1, len(edges) - 1):
+        rows = order[edges[turn]:edges[turn + 1]]
+        ways = total[rows - 1][:, :, None] + through[rows]
+        came_from[rows], total[rows] = ways.argmax(1), ways.max(1)
+    leaves = total.argmax(1)
+    enters = np.zeros(len(start), np.int64)
+    for turn in range(len(edges) - 2, 0, -1):
+        rows = order[edges[turn]:edges[turn + 1]]
+        enters[rows] = came_from[rows, leaves[rows]]
+        leaves[rows - 1] = enters[rows]
+
+    trace: list[np.ndarray] = []
+    start, length, label = start[by_length], length[by_length], leaves[by_length]
+    inside = scores[start] + np.where(number[by_length][:, None] > 0, entry[enters[by_length]], 0)
+    _walk(inside, scores, start, length, trace)
     labels = np.zeros(count, np.int64)
-    label = best.argmax(1)
-    for step in range(int(length[0]) - 1, 0, -1):
-        open_rows = len(came[step - 1])
-        labels[row_start[:open_rows] + step] = label[:open_rows]
-        label[:open_rows] = came[step - 1][np.arange(open_rows), label[:open_rows]]
-    labels[row_start] = label
+    for step in range(len(trace), 0, -1):
+        open_rows = len(trace[step - 1])
+        labels[start[:open_rows] + step] = label[:open_rows]
+        label[:open_rows] = trace[step - 1][np.arange(open_rows), label[:open_rows]]
+    labels[start] = label
     return labels
 
 
 def train_language_model(labelled: DataFrame, texts_per_language: int = 1000, id_col: str = "doc_id",
-                         text_col: str = "text", lang_col: str = "lang") -> dict:
+                         text_col: str = "text", lang_col: str = "lang") -> dict | None:
     """Word scores from about `texts_per_language` texts of each language; rows
-    without text or language are left out."""
+    without text or language are left out. None if no row is left."""
     known = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     rows = bounded_sample(known, lang_col, texts_per_language, id_col).select(text_col, lang_col).toPandas()
-    if rows.empty:
-        raise ValueError("no labelled texts to learn languages from")
-    return learn_scores(rows.iloc[:, 0].tolist(), rows.iloc[:, 1].tolist())
+    return None if rows.empty else learn_scores(rows.iloc[:, 0].tolist(), rows.iloc[:, 1].tolist())
 
 
-def label_languages(docs: DataFrame, model: dict, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def label_languages(docs: DataFrame, model: dict | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, lang_pred, score, spans) for every row of docs.
 
     `spans` lists (lang, first_word, n_words) in order. `score` is the share of
     the text's letters in the predicted language. Null texts and texts without a
-    letter are `und`, with score 0 and no spans.
+    letter are `und`, with score 0 and no spans; so are all without a model, as no
+    language was learned.
     """
+    no_spans = F.array().cast(SPANS)
+    if model is None:
+        return docs.select(F.col(id_col).alias("doc_id"), F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), no_spans.alias("spans"))
     names = model["names"]
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -139,7 +177,9 @@ def label_languages(docs: DataFrame, model: dict, id_col: str = "doc_id", text_c
                 scores = np.add.reduceat(model["scores"][piece], begin, axis=0)
                 scores = np.where(model["scripts"][:, word_scripts_sorted(kinds)].T, scores, np.float32(-1e4))
                 labels = best_labels(scores[inverse], words.text)
-                letters = np.bincount(words.text * langs + labels, words.end - words.start, texts * langs)
+                # Characters begin at every byte but the continuing ones.
+                before = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+                letters = np.bincount(words.text * langs + labels, before[words.end] - before[words.start], texts * langs)
                 letters = letters.reshape(texts, langs)
                 pred = letters.argmax(1)
                 share = letters.max(1) / np.maximum(letters.sum(1), 1)
@@ -158,13 +198,12 @@ def label_languages(docs: DataFrame, model: dict, id_col: str = "doc_id", text_c
     rows = docs.select(F.col(id_col).alias("doc_id"),
                        F.coalesce(F.col(text_col).rlike("\\p{L}"), F.lit(False)).alias("letters"),
                        F.col(text_col).alias("text"))
-    spans = "array<struct<lang: string, first_word: int, n_words: int>>"
     schema = (f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, letters boolean, lang_pred string, "
-              f"score double, spans {spans}")
+              f"score double, spans {SPANS}")
     return rows.mapInArrow(label, schema).select(
         "doc_id", F.when(F.col("letters"), F.col("lang_pred")).otherwise("und").alias("lang_pred"),
         F.when(F.col("letters"), F.col("score")).otherwise(0.0).alias("score"),
-        F.when(F.col("letters"), F.col("spans")).otherwise(F.array().cast(spans)).alias("spans"))
+        F.when(F.col("letters"), F.col("spans")).otherwise(no_spans).alias("spans"))
 
 
 def word_scripts_sorted(words: Words) -> np.ndarray:

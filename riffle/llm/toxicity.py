@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -39,10 +40,20 @@ def _excess(toxic: np.ndarray, clean: np.ndarray, toxic_texts: int, clean_texts:
     return np.where(seen >= 3, ratio * seen / (seen + 4), 0).astype(np.float32)
 
 
-def _kinds(words: Words) -> tuple[Words, np.ndarray]:
+@dataclass
+class Kinds:
+    """Different words: the hash of each, and its pieces from `begin` on."""
+
+    hash: np.ndarray
+    piece: np.ndarray
+    begin: np.ndarray
+
+
+def _kinds(words: Words) -> tuple[Kinds, np.ndarray]:
     """The different words of a slice, and which of them each word is."""
-    _, one, inverse = np.unique(words.hash, return_index=True, return_inverse=True)
-    return Words(words.data, words.start[one], words.end[one], words.text[one], words.hash[one], words.texts), inverse
+    hashes, one, inverse = np.unique(words.hash, return_index=True, return_inverse=True)
+    owner, piece = word_pieces(Words(words.data, words.start[one], words.end[one], words.text[one], hashes, words.texts))
+    return Kinds(hashes, piece, np.searchsorted(owner, np.arange(len(hashes) + 1))), inverse
 
 
 def _spread(begin: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,13 +87,10 @@ def _windows(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text, np.where(mask, at, 0), mask
 
 
-def window_scores(words: Words, model: dict) -> tuple[np.ndarray, np.ndarray]:
-    """Text and logit of each window of a slice."""
-    if not len(words.hash):
-        return np.zeros(0, np.int64), np.zeros(0)
-    kinds, kind = _kinds(words)
-    owner, piece = word_pieces(kinds)
-    vectors, weights = _vectors(kinds.hash, piece, np.bincount(owner), model), model["network"]
+def _score_windows(words: Words, kind: np.ndarray, kinds: Kinds, model: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Text and logit of each window; `kind` tells which of `kinds` each word is."""
+    weights = model["network"]
+    vectors = _vectors(kinds.hash, kinds.piece, np.diff(kinds.begin), model)
     projected = [vectors @ weights[f"{way}_in"] + weights[f"{way}_bias"] for way in ("forward", "backward")]
     text, at, mask = _windows(words)
     logits = [forward(weights, projected[0][kind[at[i:i + 1024]]], projected[1][kind[at[i:i + 1024]]], mask[i:i + 1024])
@@ -90,34 +98,40 @@ def window_scores(words: Words, model: dict) -> tuple[np.ndarray, np.ndarray]:
     return text, np.concatenate(logits)
 
 
+def window_scores(words: Words, model: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Text and logit of each window of a slice."""
+    if not len(words.hash):
+        return np.zeros(0, np.int64), np.zeros(0)
+    kinds, kind = _kinds(words)
+    return _score_windows(words, kind, kinds, model)
+
+
 def _sums(row: np.ndarray, values: np.ndarray, rows: int) -> np.ndarray:
     """Sums of the values by row."""
     return np.stack([np.bincount(row, v, rows) for v in values.T], 1).astype(np.float32)
 
 
-def fit(texts: list[str], labels: np.ndarray, passes: int = 12, seed: int = 3) -> dict:
-    """A model from texts labelled 1 (toxic) or 0."""
-    rng = np.random.default_rng(seed)
-    encoded = [t.encode("utf-8") for t in texts]
-    offsets = np.concatenate([[0], np.cumsum([len(t) for t in encoded])]).astype(np.int64)
-    words = find_words(np.frombuffer(b"".join(encoded), np.uint8), offsets, NO_LETTER, LOWER_CODES)
-    kinds, kind = _kinds(words)
-    owner, piece = word_pieces(kinds)
-    toxic_texts, clean_texts = int(labels.sum()), int(len(labels) - labels.sum())
-
-    def excess(owners: np.ndarray, things: np.ndarray, count: int) -> np.ndarray:
-        pairs = np.unique(owners * np.int64(count) + things)
-        toxic = labels[pairs // count] > 0
-        return _excess(np.bincount(pairs[toxic] % count, minlength=count),
-                       np.bincount(pairs[~toxic] % count, minlength=count), toxic_texts, clean_texts)
-
-    by_word = excess(words.text, kind, len(kinds.hash))
-    # A piece counts once for each text that holds a word with it.
-    pairs = np.unique(words.text * np.int64(len(kinds.hash)) + kind)
-    begin = np.searchsorted(owner, np.arange(len(kinds.hash) + 1))
-    place, size = _spread(begin, pairs % len(kinds.hash))
-    by_piece = excess(np.repeat(pairs // len(kinds.hash), size), piece[place], PIECES)
+def _shares(text: np.ndarray, kind: np.ndarray, kinds: Kinds, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How much more often each word and each piece is in toxic texts than in others. A text
+    counts once for each; texts are counted one after the other, to hold little at a time."""
+    by_word, by_piece = np.zeros((2, len(kinds.hash))), np.zeros((2, PIECES))
+    edges = np.searchsorted(text, np.arange(len(labels) + 1))
+    for label, start, end in zip(labels, edges, edges[1:], strict=False):
+        held = np.unique(kind[start:end])
+        by_word[label, held] += 1
+        by_piece[label, np.unique(kinds.piece[_spread(kinds.begin, held)[0]])] += 1
+    toxic = int(labels.sum())
+    return tuple(_excess(seen[1], seen[0], toxic, len(labels) - toxic) for seen in (by_word, by_piece))
+
 
+def fit(text: np.ndarray, kind: np.ndarray, kinds: Kinds, labels: np.ndarray, passes: int = 12, seed: int = 3) -> dict:
+    """A model from texts labelled 1 (toxic) or 0. Their words come in order, as the number
+    of the text that each is in and the number of its kind."""
+    rng = np.random.default_rng(seed)
+    none = np.zeros(0, np.int64)
+    words = Words(none, none, none, text, kind, len(labels))
+    piece, begin = kinds.piece, kinds.begin
+    by_word, by_piece = _shares(text, kind, kinds, labels)
     known = np.flatnonzero(by_word != 0)
     known = known if len(known) else np.arange(min(1, len(kinds.hash)))
     model = {"vocabulary": kinds.hash[known],
@@ -133,7 +147,7 @@ def fit(texts: list[str], labels: np.ndarray, passes: int = 12, seed: int = 3) -
     strength = np.where(mask, np.maximum(by_word, 0)[kind[at]], 0).sum(1)
     for turn in range(passes):
         if turn in (3, 6, 9):
-            strength = window_scores(words, model)[1]
+            strength = _score_windows(words, kind, kinds, model)[1]
         # The strongest window of each text, and one other at random.
         order = np.lexsort((strength + 1e-6 * rng.random(len(strength)), text))
         strongest = order[np.flatnonzero(np.diff(text[order], append=-1))]
@@ -156,20 +170,49 @@ def fit(texts: list[str], labels: np.ndarray, passes: int = 12, seed: int = 3) -
     return model
 
 
+def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of each text's words in order, and the pieces of its different words."""
+    for part, data, offsets in slices(batches, "text"):
+        words = find_words(data, offsets, NO_LETTER, LOWER_CODES)
+        kinds, _ = _kinds(words) if len(words.hash) else (Kinds(words.hash, np.zeros(0, np.int64), np.zeros(1, np.int64)), None)
+        # The different words of a slice go with its first text.
+        owner = np.where(np.arange(words.texts + 1) > 0, len(kinds.hash), 0).astype(np.int32)
+        pieces = pa.ListArray.from_arrays(pa.array(kinds.begin.astype(np.int32)), pa.array(kinds.piece.astype(np.int32)))
+        yield pa.RecordBatch.from_arrays(
+            [part.column(1), pa.ListArray.from_arrays(pa.array(words.bounds().astype(np.int32)), pa.array(words.hash.view(np.int64))),
+             pa.ListArray.from_arrays(pa.array(owner), pa.array(kinds.hash.view(np.int64))),
+             pa.ListArray.from_arrays(pa.array(owner), pieces)], ["label", "words", "kinds", "pieces"])
+
+
 def train_toxicity(labelled: DataFrame, texts_per_label: int = 1200, id_col: str = "doc_id",
-                   text_col: str = "text", label_col: str = "toxic") -> dict:
+                   text_col: str = "text", label_col: str = "toxic") -> dict | None:
     """A model from about `texts_per_label` texts of each label (0 and 1); rows
-    without text or label are left out."""
-    known = labelled.where(F.col(label_col).isin(0, 1) & F.col(text_col).isNotNull())
-    rows = bounded_sample(known, label_col, texts_per_label, id_col).select(text_col, label_col).toPandas()
-    if rows.iloc[:, 1].nunique() < 2:
-        raise ValueError("toxicity needs labelled texts of both kinds")
-    return fit(rows.iloc[:, 0].tolist(), rows.iloc[:, 1].to_numpy(np.int64))
-
+    without text or label are left out. None unless there are words under both labels.
 
-def score_toxicity(docs: DataFrame, model: dict, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    Texts are split and hashed in the tasks; only numbers of words come to the driver."""
+    known = labelled.where(F.col(label_col).isin(0, 1) & F.col(text_col).isNotNull())
+    sample = bounded_sample(known, label_col, texts_per_label, id_col).select(
+        F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
+    rows = sample.mapInArrow(_encode, "label int, words array<bigint>, kinds array<bigint>, pieces array<array<int>>").toArrow()
+    labels = rows["label"].to_numpy().astype(np.int64)
+    words = rows["words"].combine_chunks()
+    text = np.repeat(np.arange(len(labels)), words.value_lengths().to_numpy(zero_copy_only=False))
+    if len(np.unique(labels[text])) < 2:
+        return None
+    hashes, one = np.unique(rows["kinds"].combine_chunks().flatten().to_numpy().view(np.uint64), return_index=True)
+    pieces = rows["pieces"].combine_chunks().flatten().take(pa.array(one))
+    begin = np.concatenate([[0], np.cumsum(pieces.value_lengths().to_numpy(zero_copy_only=False))])
+    kinds = Kinds(hashes, pieces.flatten().to_numpy().astype(np.int64), begin)
+    kind = np.searchsorted(hashes, words.flatten().to_numpy().view(np.uint64)).astype(np.int32)
+    return fit(text, kind, kinds, labels)
+
+
+def score_toxicity(docs: DataFrame, model: dict | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, score, predicted) for every row of docs; score is from 0 to 1, and
-    0 for texts without a word. `predicted` is 1 from a score of 0.5."""
+    0 for texts without a word. `predicted` is 1 from a score of 0.5. Without a model,
+    as nothing was labelled, no text is toxic."""
+    if model is None:
+        return docs.select(F.col(id_col).alias("doc_id"), F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,22 +6,23 @@ import os
 import random
 import re
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from riffle.llm.chat_format import format_conversations, read_back
-from riffle.llm.decontaminate import contaminated, without_contaminated
+from riffle.llm.decontaminate import contaminated, masks_for, without_contaminated
 from riffle.llm.embedding_dedup import grow_forest, leaves_of, near_vectors
 from riffle.llm.gated_network import forward, gradients, new_weights
 from riffle.llm.jaccard_join import similar_groups
-from riffle.llm.language import label_languages, learn_scores
+from riffle.llm.language import SWITCH_PENALTY, best_labels, label_languages, learn_scores, train_language_model
 from riffle.llm.line_dedup import drop_shared_lines
 from riffle.llm.mixing import mix_sources, take_copies
 from riffle.llm.passage_dedup import SuffixAutomaton, drop_repeated_passages
 from riffle.llm.token_count import count_tokens
-from riffle.llm.toxicity import fit, score_toxicity
+from riffle.llm.toxicity import score_toxicity, train_toxicity
 
 WHITE = " \t\n\x0b\x0c\r"
 DOCS = "doc_id long, text string, source string, n_lines string"
@@ -154,6 +155,23 @@ def test_changed_words_anywhere_in_a_passage(spark):
     assert {r["doc_id"]: (r["item_ids"], r["best_agreement"]) for r in contaminated(docs, bench).collect()} == want
 
 
+def test_masks_meet_every_passage_with_a_fifth_changed():
+    for size in range(12, 21):
+        for changed in combinations(range(size), size // 5):
+            gone = set(changed)
+            assert any(gone.isdisjoint(at + j for j in mask) for mask in masks_for(size) for at in range(size - mask[-1]))
+
+
+def test_short_items_and_common_phrases(spark):
+    # Made-up items: many begin with the same common phrase; short ones must stand word for word.
+    phrase = "which of the following is true"
+    items = [(i, f"{phrase} about " + " ".join(f"a{i}x{j}" for j in range(20))) for i in range(30)]
+    items += [(100, "The capital of Freedonia is Glorp."), (101, "is true")]
+    texts = [f"b{i} c{i} {phrase}" for i in range(50)] + ["so the capital of freedonia is glorp ok", "the capital of freedonia is not glorp", items[3][1].upper()]
+    got = contaminated(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {r["doc_id"]: r["item_ids"] for r in got.collect()} == {50: [100], 52: [3]}
+
+
 def test_mix_reaches_targets(spark, nothing):
     rng = random.Random(2)
     rows = [(i, "w " * rng.randint(0, 60), rng.choice(["a", "b", None]), "") for i in range(900)]
@@ -191,6 +209,35 @@ def test_language_spans(spark):
     assert [(s["lang"], s["first_word"], s["n_words"]) for s in got[1]["spans"]] == [("en", 0, 8), ("de", 8, 16)]
 
 
+def test_labels_are_those_of_the_whole_text():
+    rng = np.random.default_rng(1)
+    sizes = [1000, 1, 256, 257, 3000, 512, 40]
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    scores = (3 * rng.standard_normal((len(text), 4)) + 2 * np.eye(4)[(np.arange(len(text)) // 90) % 4]).astype(np.float32)
+    want = []
+    for i in range(len(sizes)):
+        own = scores[text == i].astype(float)
+        best, came = own[0], []
+        for row in own[1:]:
+            ways = best[:, None] - SWITCH_PENALTY * (1 - np.eye(4))
+            came.append(ways.argmax(0))
+            best = ways.max(0) + row
+        path = [int(best.argmax())]
+        for back in reversed(came):
+            path.append(int(back[path[-1]]))
+        want += path[::-1]
+    assert best_labels(scores, text).tolist() == want
+
+
+def test_language_of_most_characters(spark, nothing):
+    # Thirty English letters beside twenty Russian ones, which take forty bytes.
+    model = learn_scores(["the cat and the other thing with them", "это просто текст про другое дело"], ["en", "ru"])
+    row = [(1, "the cat and the other thing with them просто текст другое дело")]
+    assert label_languages(spark.createDataFrame(row, "doc_id long, text string"), model).first()["lang_pred"] == "en"
+    assert train_language_model(nothing.withColumn("lang", F.lit("en"))) is None
+    assert [tuple(r) for r in label_languages(spark.createDataFrame(row, "doc_id long, text string"), None).collect()] == [(1, "und", 0.0, [])]
+
+
 def test_network_gradients():
     rng = np.random.default_rng(0)
     weights = {k: w.astype(np.float64) for k, w in new_weights(3, 4, 2, rng).items()}
@@ -212,10 +259,13 @@ def test_toxic_words_anywhere_in_a_text(spark):
     texts = [" ".join(rng.choice(plain) for _ in range(rng.randint(5, 150))) for _ in range(240)]
     labels = np.array([i % 3 == 0 for i in range(240)], np.int64)
     texts = [f"{t} {rng.choice(['zorgish', 'blimpface'])} {t}" if y else t for t, y in zip(texts, labels, strict=True)]
-    model = fit(texts, labels)
+    labelled = spark.createDataFrame([(i, t, int(y)) for i, (t, y) in enumerate(zip(texts, labels, strict=True))], "doc_id long, text string, toxic int")
+    model = train_toxicity(labelled)
     rows = [(1, texts[1] * 9 + " you Zorgish! " + texts[2]), (2, texts[1] * 9), (3, None), (4, "")]
     got = {r["doc_id"]: r for r in score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
     assert [got[i]["predicted"] for i in range(1, 5)] == [1, 0, 0, 0]
+    assert train_toxicity(labelled.limit(0)) is None and train_toxicity(labelled.where("toxic = 1")) is None
+    assert {r["score"] for r in score_toxicity(labelled, None).collect()} == {0.0}
 
 
 def test_vector_links(spark):
