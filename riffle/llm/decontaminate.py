@@ -17,8 +17,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riffle.llm.common import once
-
 SHORTEST = 5
 CONTEXT = 20
 # From this many words on, the places that the masks of a passage look at. They serve
@@ -36,7 +34,7 @@ BLOCK_SEEDS = 2_000_000
 
 def plain_words(text: Column) -> Column:
     """Lower-cased runs of letters and digits: case and punctuation do not matter."""
-    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), "[^\\p{L}\\p{N}]+"), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), "[^\\p{L}\\p{N}]+"), "")
 
 
 def masks_for(size: int) -> list[tuple[int, ...]]:
@@ -44,15 +42,15 @@ def masks_for(size: int) -> list[tuple[int, ...]]:
     return MASKS[max(n for n in MASKS if n <= size)] if size >= min(MASKS) else [tuple(range(size))]
 
 
-def _seeds(tokens: Column, masks: list[tuple[int, ...]]) -> Column:
-    """Seed hashes: for each position, one for each mask; null beyond the last word."""
-    # Exploded with the outer form: the plain one adds a filter on the array's
-    # size, for which the optimizer would compute the whole array again.
-    def seeds(hashes: Column) -> Column:
-        def seed(i: Column, mask: tuple[int, ...]) -> Column:
-            return F.when(i + mask[-1] < F.size(hashes), F.xxhash64(F.lit(masks.index(mask)), *[F.get(hashes, i + j) for j in mask]))
-        return F.flatten(F.transform(F.sequence(F.lit(0), F.size(hashes) - 1), lambda i: F.array(*[seed(i, m) for m in masks])))
-    return F.when(F.size(tokens) > 0, once(F.transform(tokens, lambda w: F.xxhash64(w)), seeds))
+def _seeds(texts: DataFrame, words_col: str, masks: list[tuple[int, ...]]) -> DataFrame:
+    """texts with a row for each place and mask: `_at`, `_mask` and `_seed`, a hash of the words
+    that the mask meets. Near the end of a text it meets fewer, and the seed is of no use."""
+    # Words are hashed once per text, and seeds made after the first explosion, where Spark
+    # compiles them. The outer forms spare a filter that would compute the arrays again.
+    places = (texts.withColumn("_hashes", F.transform(words_col, lambda w: F.xxhash64(w)))
+              .select("*", F.posexplode_outer("_hashes").alias("_at", "_hash")))
+    seeds = [F.xxhash64(F.lit(number), *[F.get("_hashes", F.col("_at") + j) for j in mask]) for number, mask in enumerate(masks)]
+    return places.select(*texts.columns, "_at", F.posexplode_outer(F.array(*seeds)).alias("_mask", "_seed"))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, min_agreement: float = 0.8,
@@ -75,17 +73,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_agreement: float = 0
     # The masks of each passage size, as a list of their numbers, and the words that each mask spans.
     own = F.lit([[masks.index(m) for m in masks_for(n)] for n in range(1, CONTEXT + 1) if n in sizes])
     spans = F.lit([mask[-1] + 1 for mask in masks])
-    place, mask = F.floor(F.col("_n") / len(masks)).cast("int"), (F.col("_n") % len(masks)).cast("int")
-    first = F.greatest(F.lit(0), F.col("item_at") + F.get(spans, mask) - F.col("passage_size"))
-    seeds = (items.select("item_id", "passage_size", F.posexplode_outer(_seeds(F.col("item_words"), masks)).alias("_n", "_seed"))
-             .where(F.array_contains(F.get(own, F.array_position(F.lit(sizes), F.col("passage_size")).cast("int") - 1), mask))
-             .where(F.col("_seed").isNotNull()).withColumn("item_at", place)
-             .select("_seed", "item_id", "item_at", (first - first % CONTEXT).alias("_from")))
+    end = F.col("_at") + F.get(spans, F.col("_mask"))
+    first = F.greatest(F.lit(0), end - F.col("passage_size"))
+    seeds = (_seeds(items, "item_words", masks).where(end <= size)
+             .where(F.array_contains(F.get(own, F.array_position(F.lit(sizes), F.col("passage_size")).cast("int") - 1), F.col("_mask")))
+             .select("_seed", "item_id", F.col("_at").alias("item_at"), (first - first % CONTEXT).alias("_from")))
     blocks = max(1, -(-seeds.count() // BLOCK_SEEDS))
     tokens = docs.select(F.col(id_col).alias("doc_id"), plain_words(F.col(text_col)).alias("_words"))
-    places = (tokens.withColumn("_seeds", _seeds(F.col("_words"), masks))
-              .select("doc_id", "_words", F.posexplode_outer("_seeds").alias("_n", "_seed"))
-              .withColumn("doc_at", place))
+    places = _seeds(tokens, "_words", masks).withColumnRenamed("_at", "doc_at")
     hits = reduce(DataFrame.unionByName, [
         _hits(places, seeds.where(F.pmod("_seed", F.lit(blocks)) == b)) for b in range(blocks)])
     same = F.transform(F.arrays_zip(F.col("_beside").alias("a"), F.col("_passages").alias("b")),
