@@ -23,7 +23,7 @@ TEXT_FIELDS = ["cc_num", "first", "last", "gender", "street", "city", "state", "
 
 def _clean(lines: DataFrame) -> DataFrame:
     """Drops one trailing carriage return; removes header and empty lines."""
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), "\r\\z", "")
     return (lines.select("file_name", "line_no", "line", text.alias("_text"))
             .where((F.col("_text") != F.lit(HEADER)) & (F.length("_text") > 0)))
 
@@ -94,7 +94,7 @@ def read_cardholders_csv(lines: DataFrame) -> DataFrame:
     """The standard read: the first line of each file is its header, fields are
     comma-separated with double quotes protecting commas, values are not
     trimmed, and a value that does not exactly fit its type is null."""
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), "\r\\z", "")
     raw_schema = ", ".join(f"`{f.name}` STRING" for f in INFERRED_SCHEMA.fields)
     df = (lines.select("file_name", "line_no", text.alias("_text"))
           .where((F.col("line_no") > 1) & (F.length("_text") > 0))

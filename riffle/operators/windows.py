@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riffle.operators.scan import keyed_scan
+
 MICROS = 1_000_000
 PANES_PER_SPAN = 720  # an hour of five-second panes
 
@@ -71,6 +73,43 @@ def sliding_totals(rows: DataFrame, time_col: str, keys: list[str], amount_col:
     return totals.select(start, end, *keys, "txn_count", *(["total_amt"] if amount_col else []))
 
 
+def incremental_totals(rows: DataFrame, time_col: str, keys: list[str], amount_col: str,
+                       length_seconds: int = 30, slide_seconds: int = 5, kind: str = "decimal(18,2)",
+                       keep_idle: bool = False) -> DataFrame:
+    """The windows of `sliding_totals`, kept by adding what enters and subtracting what leaves.
+
+    A pane changes a key's total twice: where it enters the windows and where it has left
+    them. Running sums of these changes are the totals, whatever the window's length, and hold
+    until the next change. With `keep_idle`, a key keeps exact zeros from its first window
+    to the last window of all keys.
+    """
+    per_window = length_seconds // slide_seconds
+    cents = F.col(amount_col).try_cast(kind)
+    panes = (rows.where(F.col(time_col).isNotNull()).groupBy(*keys, pane_of(F.col(time_col), slide_seconds).alias("_pane"))
+             .agg(F.count(F.lit(1)).alias("_n"), F.count_if(cents.isNull()).alias("_bad"),
+                  F.coalesce(F.sum(cents.cast("decimal(38,2)")), F.lit(0).cast("decimal(38,2)")).alias("_s")))
+
+    def change(first: Column, sign: int) -> Column:
+        return F.struct(first.alias("_first"), *[(F.col(c) * sign).cast(panes.schema[c].dataType).alias(c) for c in ("_n", "_bad", "_s")])
+    changes = (panes.select(*keys, F.inline(F.array(change(F.col("_pane") - (per_window - 1), 1), change(F.col("_pane") + 1, -1))))
+               .groupBy(*keys, "_first").agg(*[F.sum(c).cast(panes.schema[c].dataType).alias(c) for c in ("_n", "_bad", "_s")]))
+    # All changes of a key add up to 0, so those still to come are the total with its sign turned.
+    # Going back in time, the change seen before is the one that ends this total.
+    named = changes.withColumn("_key", F.struct(*[F.col(k) for k in keys]))
+    scanned = keyed_scan(named, ["_key"], [F.col("_first").desc()], -F.floor(F.col("_first") / PANES_PER_SPAN),
+                         carry=["_first"], counts=["_n", "_bad", "_s"])
+    until = F.col("prev__first")
+    if keep_idle:
+        last = panes.agg((F.max("_pane") + 1).alias("_end"))
+        scanned = scanned.join(F.broadcast(last))
+        until = F.coalesce(until, F.col("_end"))
+    held = scanned.where(until > F.col("_first")).where(F.lit(keep_idle) | (F.col("_n_before") < 0)).select(
+        *keys, F.explode(F.sequence(F.col("_first"), until - 1)).alias("_at"), (-F.col("_n_before")).alias("txn_count"),
+        F.when(F.col("_bad_before") == 0, (-F.col("_s_before")).try_cast(kind)).alias("total_amt"))
+    start, end = _window_bounds(F.col("_at"), F.lit(0), slide_seconds, length_seconds)
+    return held.select(start, end, *keys, "txn_count", "total_amt")
+
+
 def window_rows(rows: DataFrame, time_col: str, length_seconds: int = 30, slide_seconds: int = 5) -> DataFrame:
     """Every row once per window containing it, with `window_start, window_end`."""
     per_window = length_seconds // slide_seconds

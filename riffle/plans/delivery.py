@@ -32,10 +32,10 @@ def _batched_transactions(spark: SparkSession, base: str, raw_numbers: bool = Fa
     return txn.withColumn("batch_start", batch_start(F.col("timestamp")))
 
 
-def _archive_stream(spark: SparkSession, base: str) -> DataFrame:
+def _archive_stream(spark: SparkSession, base: str, bytes_per_batch: str = "8g") -> DataFrame:
     # A stream reads a table that is a single file only through a pattern.
     folder, name = posixpath.split(table_path(base, I.CSV_FEED))
-    return read_topic_archive_stream(spark, posixpath.join(folder, f"{{{name}}}"), files_per_batch=None)
+    return read_topic_archive_stream(spark, posixpath.join(folder, f"{{{name}}}"), bytes_per_batch=bytes_per_batch)
 
 
 def _delivered(spark: SparkSession, base: str, batch_handler) -> DataFrame:

@@ -17,9 +17,8 @@ def merchant_amount_sliding(spark: SparkSession, base: str) -> DataFrame:
 
 
 def merchant_amount_incremental(spark: SparkSession, base: str) -> DataFrame:
-    """Sliding merchant totals with counts, as the incremental stream keeps them."""
-    return W.sliding_totals(I.transactions(spark, base, columns=["trans_time", "merchant", "amt"]), "trans_time", ["merchant"], "amt").select(
-        "window_start", "window_end", "merchant", "txn_count", "total_amt")
+    """Sliding merchant totals with counts, from what enters and leaves the window."""
+    return W.incremental_totals(I.transactions(spark, base, columns=["trans_time", "merchant", "amt"]), "trans_time", ["merchant"], "amt")
 
 
 def merchant_count_sliding(spark: SparkSession, base: str) -> DataFrame:

@@ -57,7 +57,7 @@ def read_files_as_lines(spark: SparkSession, path: str) -> DataFrame:
     final line break does not start another line."""
     files = spark.read.text(path, wholetext=True).select(
         F.input_file_name().alias("file_name"), F.col("value").alias("_text"))
-    body = F.regexp_replace(F.col("_text"), "\n$", "")
+    body = F.regexp_replace(F.col("_text"), "\n\\z", "")
     return files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line")).select(
         "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
 

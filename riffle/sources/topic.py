@@ -39,7 +39,7 @@ def distinct_records(records: DataFrame, columns: list[str] | None = None) -> Da
     Repeated archive rows are identical, so a plain DISTINCT over the needed
     columns is exact; it runs as a hash aggregate with map-side combining, which
     keeps the shuffle small and is not skewed because offsets spread every key.
-    On a stream use `distinct_records_stream`, whose state is bounded by a watermark.
+    On a stream use `riffle.streaming.offsets.records_once`.
     """
     cols = columns or [c for c in records.columns]
     for k in RECORD_KEY:
@@ -48,12 +48,6 @@ def distinct_records(records: DataFrame, columns: list[str] | None = None) -> Da
     return records.select(*cols).distinct()
 
 
-def distinct_records_stream(records: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Streaming form of `distinct_records`: drops copies that arrive within `delay`."""
-    return (records.withWatermark("timestamp", delay)
-            .dropDuplicatesWithinWatermark(RECORD_KEY))
-
-
 def value_text(value: Column | None = None) -> Column:
     """The payload decoded as UTF-8 text (null stays null)."""
     return utf8_text(F.col("value") if value is None else value)
@@ -70,13 +64,12 @@ def read_topic_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
 
 
-def read_topic_archive_stream(spark: SparkSession, path: str, files_per_batch: int | None = 1) -> DataFrame:
-    """A stored topic archive replayed as a stream, from the earliest file on; None
-    takes all files in one batch, whatever their order."""
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+def read_topic_archive_stream(spark: SparkSession, path: str, files_per_batch: int = 1,
+                              bytes_per_batch: str | None = None) -> DataFrame:
+    """A stored topic archive replayed as a stream, from the earliest file on. Batches
+    take a number of files, or as many as fit into `bytes_per_batch`, such as "8g"."""
+    limit = ("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(ENVELOPE_SCHEMA).option(*limit).parquet(path)
 
 
 def kafka_options(bootstrap_servers: str, topic: str, starting: str = "earliest",

@@ -27,7 +27,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riffle.operators.delivery import card_table_rows, latest_per_key, offset_ranges, transaction_line
 from riffle.operators.transactions import parse_transactions
-from riffle.sources.topic import batch_start, distinct_records_stream, value_text
+from riffle.sources.topic import batch_start, value_text
+from riffle.streaming.offsets import records_once
 
 DELIVERED = ["topic", "partition", "offset", "cc_num", "trans_id", "trans_time", "amt"]
 
@@ -56,10 +57,10 @@ def is_recorded(spark: SparkSession, offsets_dir: str, batch_id: int) -> bool:
 
 
 def record_ranges(batch: DataFrame, batch_id: int, offsets_dir: str) -> None:
-    """Write the batch's offset ranges to its own folder of the offsets table, so
-    that a replayed batch is listed once."""
-    ranges = offset_ranges(batch.withColumn("batch_id", F.lit(batch_id)), ["batch_id"])
-    ranges.drop("batch_id").write.mode("overwrite").parquet(os.path.join(offsets_dir, f"batch_id={batch_id}"))
+    """Write the batch's offset ranges, by five-second interval of arrival, to its own folder
+    of the offsets table, so that a replayed batch is listed once."""
+    ranges = offset_ranges(batch.withColumn("batch_start", batch_start(F.col("timestamp"))))
+    ranges.write.mode("overwrite").parquet(os.path.join(offsets_dir, f"batch_id={batch_id}"))
 
 
 def _deliver_rows(batch: DataFrame, out_dir: str, row_action: Callable | None) -> None:
@@ -155,13 +156,12 @@ def _whole_batches(handler):
 
 def start_batches(stream: DataFrame, handler, checkpoint_dir: str, trigger_seconds: int | None = 5,
                   available_now: bool = False, name: str | None = None,
-                  dedupe_within: str | None = "1 hour") -> StreamingQuery:
-    """Start a foreachBatch query with its own checkpoint. Repeated copies of a
-    (topic, partition, offset) record that arrive within `dedupe_within` of each
-    other are passed on once; the state behind it is bounded by a watermark on the
-    arrival timestamp. None passes all copies on."""
-    if dedupe_within:
-        stream, handler = distinct_records_stream(stream, dedupe_within), _whole_batches(handler)
+                  once: bool = True) -> StreamingQuery:
+    """Start a foreachBatch query with its own checkpoint. Copies of a (topic, partition,
+    offset) record are passed on once, however far apart they arrive; with once=False,
+    all are."""
+    if once:
+        stream, handler = records_once(stream), _whole_batches(handler)
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_dir)
     if name:
         writer = writer.queryName(name)
@@ -173,11 +173,10 @@ def start_batches(stream: DataFrame, handler, checkpoint_dir: str, trigger_secon
 
 
 def start_topic_values(stream: DataFrame, out_dir: str, checkpoint_dir: str,
-                       available_now: bool = False, dedupe_within: str = "1 hour") -> StreamingQuery:
+                       available_now: bool = False) -> StreamingQuery:
     """Each record's payload as text, written by the file sink, whose commit log
-    in the checkpoint makes a replayed batch invisible: every record once, copies
-    within `dedupe_within` of each other included."""
-    out = distinct_records_stream(stream, dedupe_within).select("topic", "partition", "offset", "timestamp", value_text().alias("value_text"))
+    in the checkpoint makes a replayed batch invisible: every record once, whatever its copies."""
+    out = records_once(stream).select("topic", "partition", "offset", "timestamp", value_text().alias("value_text"))
     writer = (out.writeStream.format("parquet").option("path", out_dir)
               .option("checkpointLocation", checkpoint_dir).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riffle.functions.parse import exact_decimal, int32
 from riffle.functions.text import space_tokens, split_fields
+from riffle.operators.cardholders import parse_cardholders
 from riffle.operators.json_ingest import SNAKE_FIELDS, _variant_ddl_to_struct, distinct_names, json_members
 from riffle.operators.windows import exact_total
 from riffle.plans import fraud
@@ -31,9 +32,17 @@ def test_line_breaks_are_part_of_fields(spark):
 
 def test_value_is_one_json_object(spark):
     # Made-up records: broken, followed by more text, or whole.
-    texts = ['{"cc_num":"1"} {"a":1}', '{"cc_num":"1"} xx }', '{"cc_num":tru}', '{"cc_num":"1"},{"b":2}', ' {"cc_num":"1"} ']
+    texts = ['{"cc_num":"1"} {"a":1}', '{"cc_num":"1"} xx }', '{"cc_num":tru}', '{"cc_num":"1"},{"b":2}', '{"cc_num":"1"},2]}', ' {"cc_num":"1"} ']
     member = json_members(F.col("t").cast("binary"), SNAKE_FIELDS)
-    assert _values(spark, texts, member.isNotNull()) == [False, False, False, False, True]
+    assert _values(spark, texts, member.isNotNull()) == [False] * 5 + [True]
+
+
+def test_only_one_carriage_return_is_dropped(spark):
+    # Made-up customers; the last line ends in two carriage returns.
+    line = "4000,Ann,Lee,F,1 Road,Town,NY,10001,40.5,-74.25,clerk,1980-02-03T00:00:00.000+05:30"
+    rows = [("f", 1, line), ("f", 2, line + "\r"), ("f", 3, line + "\r\r")]
+    got = parse_cardholders(spark.createDataFrame(rows, "file_name string, line_no int, line string"))
+    assert sorted(r["line_no"] for r in got.collect()) == [1, 2]
 
 
 def test_decimal_members_stay_one_column():

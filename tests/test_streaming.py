@@ -278,6 +278,57 @@ def test_archive_copies_are_delivered_once(spark, scratch_dir):
     out, offs = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "offsets")
     q = D.start_batches(read_topic_archive_stream(spark, os.path.join(src, "*")),
                         D.at_least_once_batch(out, offs), os.path.join(scratch_dir, "ck"),
-                        available_now=True, dedupe_within="1 hour")
+                        available_now=True)
     q.awaitTermination(120)
     assert spark.read.parquet(out).count() == 6
+
+
+def test_late_partition_loses_nothing(spark, scratch_dir):
+    # Partition 1 is two hours behind partition 0 and most records come again in a later batch.
+    from riffle.streaming.offsets import BLOCK
+    batches = [[(None, _txn_line(n, n).encode(), "card-txn", p, n * (BLOCK // 2), T0 + dt.timedelta(hours=2 * (1 - p), seconds=n), 0)
+                for p in (0, 1) for n in range(first, first + 12)] for first in (0, 8, 4, 30)]
+    src = _stage_batches(spark, os.path.join(scratch_dir, "src"), batches, ENVELOPE_SCHEMA)
+    out, values = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "values")
+    stream = read_topic_archive_stream(spark, os.path.join(src, "*"))
+    D.start_batches(stream, D.at_least_once_batch(out, os.path.join(scratch_dir, "offsets")), os.path.join(scratch_dir, "ck"),
+                    available_now=True).awaitTermination(180)
+    D.start_topic_values(stream, values, os.path.join(scratch_dir, "ck-values"), available_now=True).awaitTermination(180)
+    want = sorted({(r[3], r[4]) for batch in batches for r in batch})
+    for folder in (out, values):
+        assert sorted((r["partition"], r["offset"]) for r in spark.read.parquet(folder).collect()) == want
+
+
+def test_ranges_merge_as_offsets_arrive():
+    import numpy as np
+    from riffle.streaming.offsets import BLOCK, LANES, merged, place_in_lane, seen
+    rng = np.random.default_rng(1)
+    starts = ends = np.zeros(0, np.int64)
+    held = set()
+    for _ in range(40):
+        new = np.setdiff1d(rng.integers(0, 300, 12), sorted(held))
+        starts, ends = merged(new, starts, ends)
+        held |= set(new.tolist())
+        assert [bool(x) for x in seen(np.arange(-2, 305), starts, ends)] == [i in held for i in range(-2, 305)]
+        assert (starts[1:] > ends[:-1]).all()
+    lane = np.concatenate([np.arange(BLOCK) + b * BLOCK for b in (0, LANES, 2 * LANES)])
+    assert place_in_lane(lane).tolist() == list(range(3 * BLOCK))
+
+
+def test_windows_over_panes_with_raw_copy(spark, scratch_dir):
+    from riffle.operators.transactions import parse_transactions
+    from riffle.operators.windows import sliding_totals
+    from riffle.streaming.windows import start_windows_with_raw
+    # Made-up transactions in three batches, then one far ahead that closes all windows before it.
+    plan = [[(n, (7 * n) % 90 + 40 * b) for n in range(20 * b, 20 * b + 20)] for b in range(3)] + [[(99, 100_000)]]
+    batches = [[(None, _txn_line(n, s, f"m{n % 3}", f"{n}.37").encode(), "card-txn", 0, n, T0, 0) for n, s in rows] for rows in plan]
+    src = _stage_batches(spark, os.path.join(scratch_dir, "src"), batches, ENVELOPE_SCHEMA)
+    txn = parse_transactions(read_topic_archive_stream(spark, os.path.join(src, "*")))
+    totals, raw = os.path.join(scratch_dir, "totals"), os.path.join(scratch_dir, "raw")
+    for q in start_windows_with_raw(txn, totals, raw, os.path.join(scratch_dir, "ck"), available_now=True):
+        q.awaitTermination(180)
+    stored = parse_transactions(spark.createDataFrame([r for b in batches for r in b], ENVELOPE_SCHEMA))
+    want = sliding_totals(stored.where("trans_id <> 't99'"), "trans_time", ["merchant"], "amt")
+    columns = ["window_start", "window_end", "merchant", "txn_count", "total_amt"]
+    assert sorted(spark.read.parquet(totals).select(columns).collect()) == sorted(want.select(columns).collect())
+    assert sorted(spark.read.parquet(raw).collect()) == sorted(stored.collect())

@@ -6,8 +6,8 @@ import datetime as dt
 import random
 from decimal import Decimal
 
-from riffle.operators.windows import (sliding_totals, tumbling_totals, watermarked_sliding_totals,
-                                      window_rows)
+from riffle.operators.windows import (incremental_totals, sliding_totals, tumbling_totals,
+                                      watermarked_sliding_totals, window_rows)
 
 UTC = dt.timezone.utc
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=UTC)
@@ -60,6 +60,30 @@ def test_sliding_and_tumbling_match_brute_force(spark):
     assert tumble == expect
 
 
+def test_incremental_windows_match_brute_force(spark):
+    rnd = random.Random(6)
+    # Made-up amounts: some merchants pause for hours, one has no name.
+    data = [(rnd.choice([0, 5000, 9000]) + rnd.uniform(-100, 200), rnd.choice(["a", "b", None]), round(rnd.uniform(-9, 50), 2)) for _ in range(150)]
+    want = _brute_windows(data)
+
+    def totals(**options):
+        rows = incremental_totals(_rows(spark, data), "trans_time", ["merchant"], "amt", **options).collect()
+        found = {(round(r.window_start.timestamp()), r.merchant): (r.txn_count, r.total_amt) for r in rows}
+        assert len(found) == len(rows)
+        return found
+    assert totals() == want
+    last = max(start for start, _ in want)
+    idle = {(start, m): (0, Decimal("0.00")) for m in ("a", "b", None)
+            for start in range(min(s for s, k in want if k == m), last + 1, 5)}
+    assert totals(keep_idle=True) == idle | want
+
+
+def test_windows_with_amounts_too_large(spark):
+    df = _rows(spark, [(1, "m", 1e17), (31, "m", 2.0)])
+    got = {round(r.window_start.timestamp()): r.total_amt for r in incremental_totals(df, "trans_time", ["merchant"], "amt").collect()}
+    assert got[0] is None and got[5] == got[30] == Decimal("2.00")
+
+
 def test_watermark_drops_rows_for_closed_windows(spark):
     # batch 0 sees time 1000; batch 1 then has a row at 1000 - 700 (late: its
     # windows ended before the watermark 1000 - 600) and one at 1000 - 500.
