@@ -4,15 +4,16 @@ stand once every five-second batch has been processed."""
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riffle.operators import delivery as D
-from riffle.operators.windows import exact_total
 from riffle.plans import inputs as I
 from riffle.session import run_folder
 from riffle.sources.topic import batch_start, read_topic_archive_stream
+from riffle.streaming.accounts import account_batches, folder_store, read_folder_store
 from riffle.streaming.delivery import at_least_once_batch, at_most_once_batch, start_batches, start_topic_values
 from riffle.tables import table_path
 
@@ -38,11 +39,12 @@ def _archive_stream(spark: SparkSession, base: str, bytes_per_batch: str = "8g")
     return read_topic_archive_stream(spark, posixpath.join(folder, f"{{{name}}}"), bytes_per_batch=bytes_per_batch)
 
 
-def _delivered(spark: SparkSession, base: str, batch_handler) -> DataFrame:
-    """Runs a delivery stream over the whole archive into a folder of its own and reads what it wrote."""
+def _delivered(spark: SparkSession, base: str, batch_handler, row_action: Callable | None = None) -> DataFrame:
+    """Runs a delivery stream over the whole archive into a folder of its own and reads what it
+    wrote. `row_action` is called for every row on the executors."""
     folder = run_folder(spark, "delivery")
     out = posixpath.join(folder, "rows")
-    start_batches(_archive_stream(spark, base), batch_handler(out, posixpath.join(folder, "offsets")),
+    start_batches(_archive_stream(spark, base), batch_handler(out, posixpath.join(folder, "offsets"), row_action),
                   posixpath.join(folder, "checkpoint"), available_now=True).awaitTermination()
     return spark.read.parquet(out)
 
@@ -71,24 +73,24 @@ def card_history(spark: SparkSession, base: str) -> DataFrame:
 
 
 def card_accounts(spark: SparkSession, base: str) -> DataFrame:
-    """One account per card in the card table: its current customer and its spending so far."""
-    spent = card_table_exactly_once(spark, base).groupBy("cc_num").agg(
-        F.count(F.lit(1)).alias("txn_count"), exact_total(F.col("amt"), "decimal(38,2)").alias("total_amt"),
-        F.max_by(F.struct("trans_time", "merchant", "amt"), "trans_time").alias("last"))
-    customers = I.current_cardholders(spark, base).select("cc_num", "first", F.col("last").alias("last_name"), "city", "state")
-    return spent.join(customers, "cc_num", "left").select(
-        "cc_num", "first", F.col("last_name").alias("last"), "city", "state", "txn_count", "total_amt",
-        F.col("last.trans_time").alias("last_time"), F.col("last.merchant").alias("last_merchant"), F.col("last.amt").alias("last_amt"))
+    """The accounts that the account stream keeps from the archive: one per card, with its
+    current customer and its spending so far."""
+    folder = run_folder(spark, "accounts")
+    accounts, customers = posixpath.join(folder, "accounts"), I.current_cardholders(spark, base).persist()
+    handler = account_batches(customers, folder_store(accounts), posixpath.join(folder, "table"), posixpath.join(folder, "offsets"))
+    start_batches(_archive_stream(spark, base), handler, posixpath.join(folder, "checkpoint"), available_now=True).awaitTermination()
+    customers.unpersist()
+    return read_folder_store(spark, accounts)
 
 
-def deliver_at_most_once(spark: SparkSession, base: str) -> DataFrame:
+def deliver_at_most_once(spark: SparkSession, base: str, row_action: Callable | None = None) -> DataFrame:
     """What the at-most-once stream delivers from the archive, offsets recorded before each batch."""
-    return _delivered(spark, base, at_most_once_batch)
+    return _delivered(spark, base, at_most_once_batch, row_action)
 
 
-def deliver_at_least_once(spark: SparkSession, base: str) -> DataFrame:
+def deliver_at_least_once(spark: SparkSession, base: str, row_action: Callable | None = None) -> DataFrame:
     """What the at-least-once stream delivers from the archive, offsets recorded after each batch."""
-    return _delivered(spark, base, at_least_once_batch)
+    return _delivered(spark, base, at_least_once_batch, row_action)
 
 
 def topic_resume_from_checkpoint(spark: SparkSession, base: str) -> DataFrame:
