@@ -15,7 +15,7 @@ from riffle.session import run_folder
 from riffle.sources.topic import batch_start, read_topic_archive_stream
 from riffle.streaming.accounts import account_batches, folder_store, read_folder_store
 from riffle.streaming.delivery import at_least_once_batch, at_most_once_batch, start_batches, start_topic_values
-from riffle.tables import table_path
+from riffle.tables import stream_path
 
 # Offset ranges per five-second batch stated in SQL over the stored `txn_feed` table (DuckDB dialect).
 OFFSET_RANGES_SQL = """
@@ -33,10 +33,8 @@ def _batched_transactions(spark: SparkSession, base: str, raw_numbers: bool = Fa
     return txn.withColumn("batch_start", batch_start(F.col("timestamp")))
 
 
-def _archive_stream(spark: SparkSession, base: str, bytes_per_batch: str = "8g") -> DataFrame:
-    # A stream reads a table that is a single file only through a pattern.
-    folder, name = posixpath.split(table_path(base, I.CSV_FEED))
-    return read_topic_archive_stream(spark, posixpath.join(folder, f"{{{name}}}"), bytes_per_batch=bytes_per_batch)
+def _archive_stream(spark: SparkSession, base: str, bytes_per_batch: int = I.BATCH_BYTES) -> DataFrame:
+    return read_topic_archive_stream(spark, stream_path(base, I.CSV_FEED), bytes_per_batch=bytes_per_batch)
 
 
 def _delivered(spark: SparkSession, base: str, batch_handler, row_action: Callable | None = None) -> DataFrame:

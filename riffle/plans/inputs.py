@@ -17,6 +17,8 @@ LABELED_FEED = "txn_labeled_feed"
 JSON_FEED = "txn_json_feed"
 AVRO_FEED = "txn_avro_feed"
 SCHEMA_REGISTRY = "avro_schemas"
+# How much of a stored table a replayed stream takes at a time.
+BATCH_BYTES = 8 << 30
 
 
 def raw_feed(spark: SparkSession, base: str, feed: str) -> DataFrame:

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riffle.operators import words as Wd
 from riffle.plans import inputs as I
+from riffle.session import run_folder
+from riffle.sources.lines import read_arrival_lines_stream
+from riffle.streaming.text import read_per_batch_counts, start_per_batch_counts
+from riffle.tables import stream_path
 
 # The same results stated in SQL over the stored `text_lines` table (DuckDB dialect).
 _TOKENS = """CASE WHEN line = '' THEN ['']
@@ -41,8 +47,12 @@ def word_count_per_batch(spark: SparkSession, base: str) -> DataFrame:
 
 
 def word_count_recoverable(spark: SparkSession, base: str) -> DataFrame:
-    """Per-batch counts as the checkpointed job leaves them: each batch once."""
-    return Wd.word_count_per_batch(I.text_lines(spark, base), 5)
+    """Per-batch counts as the checkpointed stream writes them from the stored lines."""
+    folder = run_folder(spark, "word-counts")
+    out = posixpath.join(folder, "counts")
+    lines = read_arrival_lines_stream(spark, stream_path(base, "text_lines"), bytes_per_batch=I.BATCH_BYTES)
+    start_per_batch_counts(lines, out, posixpath.join(folder, "checkpoint"), available_now=True).awaitTermination()
+    return read_per_batch_counts(spark, out)
 
 
 def word_count_running(spark: SparkSession, base: str) -> DataFrame:

@@ -31,10 +31,12 @@ def read_arrival_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ARRIVAL_LINES_SCHEMA).parquet(path)
 
 
-def read_arrival_lines_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Stored socket lines replayed as a stream, one file per micro-batch by default."""
-    return (spark.readStream.schema(ARRIVAL_LINES_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(path))
+def read_arrival_lines_stream(spark: SparkSession, path: str, files_per_batch: int = 1,
+                              bytes_per_batch: int | None = None) -> DataFrame:
+    """Stored socket lines replayed as a stream. Batches take a number of files, or as many
+    as fit into `bytes_per_batch`."""
+    limit = ("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(ARRIVAL_LINES_SCHEMA).option(*limit).parquet(path)
 
 
 def read_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:

@@ -65,9 +65,9 @@ def read_topic_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_topic_archive_stream(spark: SparkSession, path: str, files_per_batch: int = 1,
-                              bytes_per_batch: str | None = None) -> DataFrame:
+                              bytes_per_batch: int | None = None) -> DataFrame:
     """A stored topic archive replayed as a stream, from the earliest file on. Batches
-    take a number of files, or as many as fit into `bytes_per_batch`, such as "8g"."""
+    take a number of files, or as many as fit into `bytes_per_batch`."""
     limit = ("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else ("maxFilesPerTrigger", files_per_batch)
     return spark.readStream.schema(ENVELOPE_SCHEMA).option(*limit).parquet(path)
 

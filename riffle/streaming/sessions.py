@@ -13,7 +13,6 @@ doing right now; the checkpoint restores it after a restart.
 from __future__ import annotations
 
 import json
-import os
 import sys
 from collections.abc import Iterator
 
@@ -21,11 +20,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from riffle.functions.shipping import ship_with_tasks
-from riffle.operators.delivery import latest_per_key
 from riffle.operators.page_views import parse_user_events, session_event_lines, session_line
 
 EVENT_TYPE = T.StructType([
@@ -180,83 +178,65 @@ def gap_sessions_stream(events: DataFrame, gap_seconds: int = 60, delay: str = "
                     "event_count", "pages"))
 
 
-ACCUMULATION_SCHEMA = T.StructType([
-    T.StructField("user_id", T.IntegerType()), T.StructField("kind", T.StringType()),
-    T.StructField("batch_start", T.TimestampType()), T.StructField("first_seq", T.LongType()),
+ACCUMULATED_SCHEMA = T.StructType([
+    T.StructField("user_id", T.IntegerType()), T.StructField("close_batch_start", T.TimestampType()),
     T.StructField("event_count", T.LongType()), T.StructField("events", T.ArrayType(EVENT_TYPE))])
 
 
-def accumulation_state(batch_seconds: int = 5):
-    """State function for batch-by-batch accumulation without timeout.
+class Accumulation(StatefulProcessor):
+    """Gathers each user's events until an interval holds an end marker, without timeout.
 
-    Events are taken in arrival intervals of `batch_seconds`; an interval in
-    which the user sent an end marker closes the session with all of that
-    interval's events. Emits a `closed` row per closed session and one `open`
-    row with the user's open session (or an empty `open` row once nothing is
-    open) whenever the user had new events."""
-    width_ms = batch_seconds * 1000
+    Events are taken in arrival intervals; one with a marker closes the session with all of
+    the interval's events. An open session is a list in the state that new events are added
+    to, so a batch costs as much as its own events, however long the sessions are."""
 
-    def fn(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        user_id = int(key[0])
-        events = _load(state)
-        out: list[dict] = []
-        new = _new_events(pdfs)
-        by_batch: dict[int, list[dict]] = {}
-        for e in new:
-            by_batch.setdefault(e["arrived_us"] // (width_ms * 1000), []).append(e)
-        for b in sorted(by_batch):
-            chunk = by_batch[b]
-            events.extend(chunk)
-            if any(e["is_last"] for e in chunk):
-                out.append({"user_id": user_id, "kind": "closed",
-                            "batch_start": pd.Timestamp(b * width_ms, unit="ms", tz="UTC"),
-                            "first_seq": events[0]["seq"], "event_count": len(events),
-                            "events": [_event(e) for e in events]})
-                events = []
-        if new:
-            out.append({"user_id": user_id, "kind": "open", "batch_start": None,
-                        "first_seq": events[0]["seq"] if events else None, "event_count": len(events),
-                        "events": [_event(e) for e in events]})
-        if events:
-            state.update((json.dumps(events),))
-        elif state.exists:
-            state.remove()
-        yield pd.DataFrame(out, columns=[f.name for f in ACCUMULATION_SCHEMA.fields])
-    return fn
+    def __init__(self, batch_seconds: int):
+        self.width_us = batch_seconds * 1_000_000
 
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.open = handle.getListState("events", EVENT_TYPE)
 
-def accumulation_stream(events: DataFrame, batch_seconds: int = 5) -> DataFrame:
-    """Streaming batch-by-batch accumulation (no timeout; state lives until a marker)."""
-    return (events.select(*INPUT_COLUMNS).groupBy("user_id")
-            .applyInPandasWithState(accumulation_state(batch_seconds), ACCUMULATION_SCHEMA, STATE_SCHEMA,
-                                    "append", GroupStateTimeout.NoTimeout))
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
+        by_interval: dict[int, list[dict]] = {}
+        for e in _new_events(rows):
+            by_interval.setdefault(e["arrived_us"] // self.width_us, []).append(e)
+        closed = []
+        for interval in sorted(by_interval):
+            new = by_interval[interval]
+            if any(e["is_last"] for e in new):
+                events = [dict(zip(EVENT_TYPE.names, e, strict=True)) for e in self.open.get()] + [_event(e) for e in new]
+                closed.append((int(key[0]), pd.Timestamp(interval * self.width_us, unit="us", tz="UTC"), len(events), events))
+                self.open.clear()
+            else:
+                self.open.appendList([tuple(_event(e).values()) for e in new])
+        yield pd.DataFrame(closed, columns=ACCUMULATED_SCHEMA.names)
 
+    def close(self) -> None:
+        pass
 
-def start_accumulation(events: DataFrame, open_dir: str, archive_dir: str, checkpoint_dir: str,
-                       batch_seconds: int = 5, available_now: bool = False) -> StreamingQuery:
-    """Runs the accumulation; each micro-batch writes its closed sessions to the
-    archive and its users' latest open state to the snapshot table, each in the
-    batch's own folder (rewritten whole on replay, so a session is archived once)."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            (batch.where(F.col("kind") == "closed")
-             .select("user_id", F.col("batch_start").alias("close_batch_start"), "event_count", "events")
-             .write.mode("overwrite").parquet(os.path.join(archive_dir, f"batch_id={batch_id}")))
-            (batch.where(F.col("kind") == "open").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-             .drop("kind", "batch_start")
-             .write.mode("overwrite").parquet(os.path.join(open_dir, f"batch_id={batch_id}")))
-        finally:
-            batch.unpersist()
-
-    writer = (accumulation_stream(events, batch_seconds).writeStream.foreachBatch(write)
-              .option("checkpointLocation", checkpoint_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
-    return writer.start()
 
-
-def read_open_sessions(spark: SparkSession, open_dir: str) -> DataFrame:
-    """Every user's open session after the last processed batch, oldest event first."""
-    latest = latest_per_key(spark.read.parquet(open_dir), ["user_id"], F.col("batch_id"),
-                            ["first_seq", "event_count", "events"])
-    return latest.where(F.col("event_count") > 0)
+def start_accumulation(events: DataFrame, archive_dir: str, checkpoint_dir: str,
+                       batch_seconds: int = 5, available_now: bool = False) -> StreamingQuery:
+    """Appends the sessions that each batch closes to the archive, each once. Those still open
+    stay in the query's state; `read_open_sessions` lists them."""
+    spark = events.sparkSession
+    # Lists in the state need this store; a query keeps the one that it was started with.
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        closed = events.select(*INPUT_COLUMNS).groupBy("user_id").transformWithStateInPandas(
+            Accumulation(batch_seconds), ACCUMULATED_SCHEMA, "Append", "None")
+        writer = (closed.writeStream.format("parquet").option("path", archive_dir)
+                  .option("checkpointLocation", checkpoint_dir).outputMode("append"))
+        return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")).start()
+    finally:
+        spark.conf.set(setting, before)
+
+
+def read_open_sessions(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
+    """Every user's open session after the last finished batch, oldest event first, from the query's state."""
+    events = (spark.read.format("statestore").option("stateVarName", "events").load(checkpoint_dir)
+              .select("key.user_id", F.col("list_element").alias("e")))
+    return events.groupBy("user_id").agg(F.min("e.seq").alias("first_seq"), F.count(F.lit(1)).alias("event_count"),
+                                         F.array_sort(F.collect_list("e")).alias("events"))

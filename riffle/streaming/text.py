@@ -9,28 +9,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riffle.operators.delivery import latest_per_key
-from riffle.operators.words import words
+from riffle.operators.words import word_count_per_batch, words
 
 
-def per_batch_counts_stream(lines: DataFrame, batch_seconds: int = 5, delay: str = "0 seconds") -> DataFrame:
-    """Counts per five-second arrival interval; each interval's counts are
-    emitted once, when the watermark on arrival time passes its end."""
-    tokens = words(lines.withWatermark("arrived_at", delay)
-                   .withColumn("_w", F.window("arrived_at", f"{batch_seconds} seconds")), ["_w"])
-    return (tokens.groupBy("_w", "word").agg(F.count(F.lit(1)).alias("count"))
-            .select(F.col("_w.start").alias("batch_start"), "word", "count"))
-
-
-def start_per_batch_counts(lines: DataFrame, out_dir: str, checkpoint_dir: str,
+def start_per_batch_counts(lines: DataFrame, out_dir: str, checkpoint_dir: str, batch_seconds: int = 5,
                            available_now: bool = False) -> StreamingQuery:
-    """Checkpointed per-batch word counts to a file sink: after any stop and
-    restart every interval's counts are present exactly once."""
-    writer = (per_batch_counts_stream(lines).writeStream.format("parquet").option("path", out_dir)
-              .option("checkpointLocation", checkpoint_dir).outputMode("append"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
+    """Checkpointed counts of each word in each arrival interval. Every batch writes what it
+    counted to a folder of its own, which a replay after a stop replaces, so that no line is
+    lost or counted twice, however late it is. An interval may lie in several batches."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        word_count_per_batch(batch, batch_seconds).write.mode("overwrite").parquet(os.path.join(out_dir, f"batch_id={batch_id}"))
+    writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{batch_seconds} seconds")
     return writer.start()
 
 
+def read_per_batch_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Count of each word in each interval, over all batches written so far."""
+    return spark.read.parquet(out_dir).groupBy("batch_start", "word").agg(F.sum("count").alias("count"))
+
+
 def start_running_counts(lines: DataFrame, out_dir: str, checkpoint_dir: str,
                          available_now: bool = False) -> StreamingQuery:
     """Running counts kept in state; each batch writes the words it changed into

@@ -32,6 +32,7 @@ CASES = [
     ("tokenize_words", text.tokenize_words, text.TOKENS_SQL, ["text_lines"]),
     ("word_count_running", text.word_count_running, text.WORD_COUNT_TOTAL_SQL, ["text_lines"]),
     ("word_count_per_batch", text.word_count_per_batch, text.WORD_COUNT_PER_BATCH_SQL, ["text_lines"]),
+    ("word_count_recoverable", text.word_count_recoverable, text.WORD_COUNT_PER_BATCH_SQL, ["text_lines"]),
     ("offset_ranges_per_batch", delivery.offset_ranges_per_batch, delivery.OFFSET_RANGES_SQL, ["txn_feed"]),
 ]
 

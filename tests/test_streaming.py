@@ -214,15 +214,14 @@ def test_stream_accumulation_equals_stored_snapshot_and_archive(spark, scratch_d
     batches = _page_batches()[:3]
     src = _stage_batches(spark, os.path.join(scratch_dir, "src"), batches, ARRIVAL_LINES_SCHEMA)
     events = parse_user_events(read_arrival_lines_stream(spark, os.path.join(src, "*")))
-    open_dir, arch = os.path.join(scratch_dir, "open"), os.path.join(scratch_dir, "archive")
-    SS.start_accumulation(events, open_dir, arch, os.path.join(scratch_dir, "ck"),
-                          available_now=True).awaitTermination(180)
+    ck, arch = os.path.join(scratch_dir, "ck"), os.path.join(scratch_dir, "archive")
+    SS.start_accumulation(events, arch, ck, available_now=True).awaitTermination(180)
     stored = parse_user_events(spark.createDataFrame([r for b in batches for r in b], ARRIVAL_LINES_SCHEMA))
 
     def key(rows):
         return sorted((r.user_id, tuple(e.seq for e in r.events)) for r in rows)
 
-    assert key(SS.read_open_sessions(spark, open_dir).collect()) == key(S.sessions_open_snapshot(stored).collect())
+    assert key(SS.read_open_sessions(spark, ck).collect()) == key(S.sessions_open_snapshot(stored).collect())
     assert key(spark.read.parquet(arch).collect()) == key(S.session_archive_by_batch(stored).collect())
 
 
@@ -245,15 +244,14 @@ def test_checkpointed_per_batch_counts_equal_stored(spark, scratch_dir):
     from riffle.operators.words import word_count_per_batch
     rows = [(i, T0 + dt.timedelta(seconds=3 * i), line) for i, line in
             enumerate(["a b a", "b c", "", "  ", "c  c ", "a", "z"])]
-    rows.append((99, T0 + dt.timedelta(hours=1), "end"))
-    src = _stage_batches(spark, os.path.join(scratch_dir, "src"), [rows[:3], rows[3:6], rows[6:]],
-                         ARRIVAL_LINES_SCHEMA)
+    # An interval may lie in two batches, and a line may come long after its interval.
+    src = _stage_batches(spark, os.path.join(scratch_dir, "src"), [rows[4:], rows[:1], rows[1:4]], ARRIVAL_LINES_SCHEMA)
     out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
-    TX.start_per_batch_counts(read_arrival_lines_stream(spark, os.path.join(src, "*")), out, ck,
-                              available_now=True).awaitTermination(180)
-    got = sorted((r.batch_start, r.word, r["count"]) for r in spark.read.parquet(out).collect())
-    stored = word_count_per_batch(spark.createDataFrame(rows[:-1], ARRIVAL_LINES_SCHEMA))
-    assert got == sorted((r.batch_start, r.word, r["count"]) for r in stored.collect())
+    for _ in range(2):
+        TX.start_per_batch_counts(read_arrival_lines_stream(spark, os.path.join(src, "*")), out, ck,
+                                  available_now=True).awaitTermination(180)
+    stored = word_count_per_batch(spark.createDataFrame(rows, ARRIVAL_LINES_SCHEMA)).select("batch_start", "word", "count")
+    assert sorted(TX.read_per_batch_counts(spark, out).collect()) == sorted(stored.collect())
 
 
 def test_saved_model_scores_a_stream(spark, scratch_dir, data_root):
