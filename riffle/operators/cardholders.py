@@ -79,6 +79,13 @@ def prepare_dimension(dimension: DataFrame, key: str = "cc_num", partitions: int
     return shaped
 
 
+def store_by_card(customers: DataFrame, table: str, buckets: int, key: str = "cc_num") -> None:
+    """Stores customers as a table in `buckets` buckets by card. Joins on the card then read it
+    as it lies, without a shuffle of the customers. Take as many buckets as a join has
+    partitions, or more."""
+    customers.write.mode("overwrite").bucketBy(buckets, key).sortBy(key).saveAsTable(table)
+
+
 # Types the standard CSV read gives on clean data.
 INFERRED_SCHEMA = T.StructType([
     T.StructField("cc_num", T.LongType()), T.StructField("first", T.StringType()),

@@ -48,10 +48,3 @@ def frequent_words(lines: DataFrame, support: float = 0.001) -> DataFrame:
     sketch = words(lines).agg(top.alias("top"), F.count(F.lit(1)).alias("total"))
     return (sketch.select("total", F.explode("top").alias("t")).where(F.col("t.count") >= F.lit(support) * F.col("total"))
             .select(F.col("t.item").alias("word"), F.col("t.count").alias("approx_count")))
-
-
-def reduce_by_key(rows: DataFrame, keys: list[str], **aggregates) -> DataFrame:
-    """Keyed aggregate with caller-given aggregate columns, e.g.
-    `reduce_by_key(df, ["word"], count=F.count(F.lit(1)))`; partial aggregation
-    runs before the shuffle, so a hot key only moves one partial row per task."""
-    return rows.groupBy(*keys).agg(*[expr.alias(name) for name, expr in aggregates.items()])

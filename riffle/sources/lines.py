@@ -6,7 +6,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,21 +47,20 @@ def read_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
             .withColumnRenamed("value", "line").withColumnRenamed("timestamp", "arrived_at"))
 
 
-def read_text_file(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of text files as a table with one `line` column (no order kept)."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
-
-
 def read_files_as_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as `(file_name, line_no, line)`, numbering lines from 1 within
-    each file. Each file is read whole by one task so its line order is known;
-    meant for dimension files such as customer lists, not for large logs. A
-    final line break does not start another line."""
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("file_name"), F.col("value").alias("_text"))
-    body = F.regexp_replace(F.col("_text"), "\n\\z", "")
-    return files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line")).select(
-        "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
+    """Text files as `(file_name, line_no, line)`, numbering lines from 1 within each file.
+    Lines end at line feeds only; a final one does not start another line.
+
+    A large file is read by many tasks, each of which knows the order of its own lines. The
+    lines of each piece are counted, and the counts of the pieces before it added up."""
+    at = F.col("_metadata.file_block_start").alias("_at")
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), at, F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))
+    earlier = Window.partitionBy("file_name").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = (lines.groupBy("file_name", "_at").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+              .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))))
+    number = F.col("_id") - F.col("_first") + F.col("_before") + 1
+    return lines.join(pieces, ["file_name", "_at"]).select("file_name", number.cast("int").alias("line_no"), "line")
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

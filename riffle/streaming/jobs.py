@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riffle.functions.shipping import ship_with_tasks
 from riffle.operators import fraud as Fr
+from riffle.operators.cardholders import prepare_dimension
 from riffle.operators.delivery import card_history_layout
 from riffle.operators.enrich import inner_enrich
 from riffle.operators.transactions import parse_transactions, transaction_rejects
@@ -31,19 +34,25 @@ def preview(n: int = 10, order: tuple[str, ...] = ("partition", "offset"),
     return run
 
 
-def each_row(action: Callable) -> BatchHandler:
-    """Hands every row of each batch to `action` on the executors."""
-    def run(batch: DataFrame, batch_id: int) -> None:
-        batch.foreach(action)
-    return run
+class RowWriter:
+    """Row writer for `writeStream.foreach`: opens a client per task, gives it every row and
+    closes it. A task that fails is run again with all of its rows, so `send` must bear repeats.
 
+    `connect(partition, batch)` returns the client, and `send(client, row)` delivers a row."""
 
-def each_partition(action: Callable) -> BatchHandler:
-    """Hands each partition's row iterator of every batch to `action`, so one
-    connection or client can serve a whole partition."""
-    def run(batch: DataFrame, batch_id: int) -> None:
-        batch.foreachPartition(action)
-    return run
+    def __init__(self, connect: Callable[[int, int], object], send: Callable[[object, Row], None]):
+        self.connect, self.send = connect, send
+
+    def open(self, partition_id: int, epoch_id: int) -> bool:
+        self.client = self.connect(partition_id, epoch_id)
+        return True
+
+    def process(self, row: Row) -> None:
+        self.send(self.client, row)
+
+    def close(self, error: Exception | None) -> None:
+        if hasattr(getattr(self, "client", None), "close"):
+            self.client.close()
 
 
 def transform_batches(fn: Callable[[DataFrame], DataFrame], then: BatchHandler) -> BatchHandler:
@@ -89,8 +98,7 @@ def ingest_batches(valid_dir: str, rejects_dir: str, on_error: str = "quarantine
 
 def enrichment_stream(records: DataFrame, customers: DataFrame) -> DataFrame:
     """Stream-to-static inner join of parsed transactions with customer lines.
-    The dimension is prepared once (see `prepare_dimension`) and reused by every
-    micro-batch; each batch's join is planned from its measured sizes."""
+    Each batch's join is planned from its measured sizes."""
     txn = parse_transactions(records)
     return inner_enrich(txn, customers, [
         "topic", "partition", "offset", "file_name", "line_no", "cc_num", "trans_time", "category",
@@ -99,28 +107,19 @@ def enrichment_stream(records: DataFrame, customers: DataFrame) -> DataFrame:
 
 def start_enrichment(records: DataFrame, customers: DataFrame, out_dir: str, checkpoint_dir: str,
                      trigger_seconds: int = 10, available_now: bool = False) -> StreamingQuery:
-    writer = (enrichment_stream(records, customers).writeStream.format("parquet")
+    """Writes enriched transactions. Customers are parsed and cached once, for all batches."""
+    writer = (enrichment_stream(records, prepare_dimension(customers)).writeStream.format("parquet")
               .option("path", out_dir).option("checkpointLocation", checkpoint_dir).outputMode("append"))
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=f"{trigger_seconds} seconds"))
     return writer.start()
 
 
-def write_canonical_table(transactions: DataFrame, path: str) -> None:
-    """Stores the canonical transaction table partitioned by source topic."""
-    transactions.write.mode("overwrite").partitionBy("topic").parquet(path)
-
-
 def write_card_history(table: DataFrame, path: str, partitions: int | None = None) -> None:
     """Stores the keyed card table grouped by card, newest first within a card."""
     card_history_layout(table, partitions).write.mode("overwrite").parquet(path)
 
 
-def with_batch_time(batch: DataFrame) -> DataFrame:
-    """Adds the batch's processing time, for jobs that window on arrival."""
-    return batch.withColumn("processed_at", F.current_timestamp())
-
-
 def start_fraud_scoring(records: DataFrame, current_customers: DataFrame, model_path: str, out_dir: str,
                         checkpoint_dir: str, threshold: float = 0.5,
                         available_now: bool = False) -> StreamingQuery:
@@ -136,3 +135,6 @@ def start_fraud_scoring(records: DataFrame, current_customers: DataFrame, model_
               .option("checkpointLocation", checkpoint_dir).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
     return writer.start()
+
+
+ship_with_tasks(sys.modules[__name__])

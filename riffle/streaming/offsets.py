@@ -11,6 +11,7 @@ several tasks. Offsets are counted along the blocks of a key, so that its ranges
 
 from __future__ import annotations
 
+import json
 import sys
 from collections.abc import Iterator
 
@@ -18,6 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from riffle.functions.shipping import ship_with_tasks
@@ -25,6 +27,19 @@ from riffle.functions.shipping import ship_with_tasks
 BLOCK, LANES = 1000, 8
 
 
+def progress_ranges(progress: StreamingQueryProgress | dict) -> list[tuple[int, str, int, int, int]]:
+    """(batch, topic, partition, from_offset, until_offset) of every topic partition that a batch
+    looked at, from the query's progress. Partitions without new records have an empty range."""
+    ranges = []
+    for source in progress["sources"]:
+        begin, end = (json.loads(o) if isinstance(o, str) else o or {} for o in (source["startOffset"], source["endOffset"]))
+        for topic, partitions in end.items():
+            for partition, until in partitions.items():
+                start = begin.get(topic, {}).get(partition, 0)
+                ranges.append((progress["batchId"], topic, int(partition), start, until))
+    return sorted(ranges)
+
+
 def place_in_lane(offsets: np.ndarray) -> np.ndarray:
     """Position of each offset along the blocks of its lane; following blocks of a lane touch."""
     return offsets // (BLOCK * LANES) * BLOCK + offsets % BLOCK
