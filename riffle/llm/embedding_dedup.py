@@ -17,6 +17,7 @@ sent once for every block of its leaf.
 from __future__ import annotations
 
 import sys
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -174,32 +175,16 @@ def _planted(shared):
     return plant
 
 
-def near_vectors(vectors: DataFrame, least: float = 0.9, sample_rows: int = 20_000, id_col: str = "vec_id",
-                 vector_col: str = "embedding") -> DataFrame:
-    """(vec_id, n_links, component_id, kept) for every row of `vectors`.
-
-    Vectors are linked if their cosine is `least` or more. `component_id` is the
-    smallest id reachable by links; `kept` marks the vector with that id. Vectors
-    that are null, zero or hold null or non-finite parts have no links, nor have
-    those of another length than most. Ids are whole numbers; rows without one
-    have no links.
-    """
-    plain = vectors.select(F.col(id_col).cast("long").alias("vec"), F.col(vector_col).cast("array<double>").alias("v"))
-    units = stored(plain.mapInArrow(_units, "vec long, unit array<double>"))
-    usable = units.where("vec IS NOT NULL AND unit IS NOT NULL")
-    length = usable.groupBy(F.size("unit").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if length is None:
-        return units.select(F.col("vec").alias("vec_id"), F.lit(0).cast("long").alias("n_links"),
-                            F.col("vec").alias("component_id"), F.lit(True).alias("kept"))
-    usable = usable.where(F.size("unit") == length["n"])
+def _search(usable: DataFrame, length: int, least: float, sample_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Links (a, b) that join the groups, and n_links by vec, of vectors (vec, unit) of one length."""
     one = stored(usable.withColumn("same", F.xxhash64("unit")).groupBy("same", "unit")
                  .agg(F.min("vec").alias("vec"), F.count(F.lit(1)).alias("copies")))
     count = one.count()
     place = F.pmod(F.xxhash64(F.lit(3), "vec"), F.lit(1_000_000))
     sample = one.where(place < int(1_000_000 * min(1.0, sample_rows / count))).select("unit").toPandas()
     depth = int(max(0, np.ceil(np.log2(count / LEAF)))) if len(sample) else 0
-    grown = np.stack(sample["unit"]) if len(sample) else np.zeros((0, length["n"]))
-    forest = vectors.sparkSession.sparkContext.broadcast(grow_forest(grown, min(depth, 14), least))
+    grown = np.stack(sample["unit"]) if len(sample) else np.zeros((0, length))
+    forest = usable.sparkSession.sparkContext.broadcast(grow_forest(grown, min(depth, 14), least))
     planted = stored(one.select("vec", "copies", "unit").mapInArrow(
         _planted(forest), "vec long, copies long, unit array<double>, leaves array<long>"))
     placed = planted.withColumn("leaf", F.explode("leaves"))
@@ -215,10 +200,33 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, sample_rows: int = 20_0
         one.select("same", "unit", F.col("vec").alias("first"), "copies"), ["same", "unit"]).select("vec", "first", "copies")
     links = (found.select(F.col("vec").alias("a"), F.col("to").alias("b"))
              .union(same.select(F.col("vec").alias("a"), F.col("first").alias("b"))))
-    components = connected_components(links)
     counted = found.groupBy(F.col("vec").alias("first")).agg(F.sum("links").alias("links"))
     degree = same.join(counted, "first", "left").groupBy("vec").agg(
         F.max(F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    return links, degree
+
+
+def near_vectors(vectors: DataFrame, least: float = 0.9, sample_rows: int = 20_000, id_col: str = "vec_id",
+                 vector_col: str = "embedding") -> DataFrame:
+    """(vec_id, n_links, component_id, kept) for every row of `vectors`.
+
+    Vectors are linked if their cosine is `least` or more. `component_id` is the
+    smallest id reachable by links; `kept` marks the vector with that id. Vectors
+    that are null, zero or hold null or non-finite parts have no links. Those of
+    different lengths are never linked; each length is searched by itself. Ids are
+    whole numbers; rows without one have no links.
+    """
+    plain = vectors.select(F.col(id_col).cast("long").alias("vec"), F.col(vector_col).cast("array<double>").alias("v"))
+    units = stored(plain.mapInArrow(_units, "vec long, unit array<double>"))
+    usable = units.where("vec IS NOT NULL AND unit IS NOT NULL")
+    lengths = sorted(r["n"] for r in usable.select(F.size("unit").alias("n")).distinct().collect())
+    if not lengths:
+        return units.select(F.col("vec").alias("vec_id"), F.lit(0).cast("long").alias("n_links"),
+                            F.col("vec").alias("component_id"), F.lit(True).alias("kept"))
+    found = [_search(usable.where(F.size("unit") == n), n, least, sample_rows) for n in lengths]
+    links, degree = (reduce(DataFrame.unionByName, tables) for tables in zip(*found, strict=True))
+    components = connected_components(links)
+    degree = degree.groupBy("vec").agg(F.max("n_links").alias("n_links"))
     return (units.select("vec").join(degree, "vec", "left")
             .join(components.withColumnRenamed("node", "vec"), "vec", "left")
             .select(F.col("vec").alias("vec_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),

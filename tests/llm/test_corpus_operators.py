@@ -281,6 +281,14 @@ def test_vector_links(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in range(9000, 9004))
 
 
+def test_vectors_of_every_length_are_searched(spark):
+    rows = [(1, [1.0, 0.0, 0.0]), (2, [1.0, 0.0, 0.0]), (3, [1.0, 0.0]), (4, [0.0, 1.0]), (5, [1.0, 0.1]), (6, [2.0]), (6, [3.0]), (7, None)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {(r["vec_id"], r["n_links"], r["component_id"], r["kept"]) for r in near_vectors(df).collect()}
+    assert got == {(1, 1, 1, True), (2, 1, 1, False), (3, 1, 3, True), (4, 0, 4, True), (5, 1, 3, False), (6, 1, 6, True), (7, 0, 7, True)}
+    assert near_vectors(df.limit(0)).count() == 0
+
+
 def test_vector_groups_follow_every_link(spark):
     # Chains of vectors 20 degrees apart: only neighbours are linked, and the middle has the largest id.
     rows, want = [], {}
