@@ -101,6 +101,31 @@ def user_session_stats(events: DataFrame, timeout_seconds: int = 60,
         F.max("n").cast("bigint").alias("max_events"))
 
 
+def visitors_online(events: DataFrame, timeout_seconds: int = 60,
+                    rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Per hour: the most sessions under way at one instant, the first such instant, and how many
+    were under way on average. A session is under way from its first to its last arrival.
+
+    Sessions are counted as they come and go, along all instants. The count is taken up at the
+    start of every minute, so minutes are scanned side by side, however many visitors there are."""
+    minute, hour = 60_000_000, 3_600_000_000
+    arrived = F.unix_micros("arrived_at")
+    spans = (number_idle_sessions(events, timeout_seconds, rows_per_bucket).groupBy("user_id", "session_idx")
+             .agg(F.min(arrived).alias("_from"), F.max(arrived).alias("_to")))
+    held = spans.select("_from", "_to", F.explode(
+        F.sequence(F.floor(F.col("_from") / minute), F.floor(F.col("_to") / minute))).alias("_minute"))
+    begin, end = F.greatest("_from", F.col("_minute") * minute), F.least("_to", (F.col("_minute") + 1) * minute)
+    # Within each minute that it touches, a session comes at `begin` and has gone just after `end`.
+    steps = (held.select("_minute", F.inline(F.array(F.struct(begin.alias("_at"), F.lit(1).alias("_step"), (end - begin).alias("_time")),
+                                                     F.struct(end + 1, F.lit(-1), F.lit(0).cast("long")))))
+             .groupBy("_minute", "_at").agg(F.sum("_step").alias("_step"), F.sum("_time").alias("_time")))
+    online = steps.withColumn("_online", F.sum("_step").over(Window.partitionBy("_minute").orderBy("_at")))
+    return (online.groupBy(F.floor(F.col("_minute") * minute / hour).alias("_hour"))
+            .agg(F.max(F.struct("_online", (-F.col("_at")).alias("_at"))).alias("_peak"), (F.sum("_time") / hour).alias("avg_sessions"))
+            .select(F.timestamp_micros(F.col("_hour") * hour).alias("hour_start"), F.col("_peak._online").alias("peak_sessions"),
+                    F.timestamp_micros(-F.col("_peak._at")).alias("peak_at"), "avg_sessions"))
+
+
 def page_transitions(events: DataFrame, timeout_seconds: int = 60,
                      rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Per pair of pages: steps, sessions and users that took them, and the mean seconds

@@ -72,3 +72,8 @@ def page_count_sliding(spark: SparkSession, base: str) -> DataFrame:
 def page_transitions(spark: SparkSession, base: str) -> DataFrame:
     """Steps from page to page within sessions; a null page stands for outside the site."""
     return S.page_transitions(I.user_events(spark, base), 60)
+
+
+def visitors_online(spark: SparkSession, base: str) -> DataFrame:
+    """How many sessions were under way at once, hour by hour."""
+    return S.visitors_online(I.user_events(spark, base), 60)

@@ -4,6 +4,7 @@ rows, and brute-force Python restatements of the record rules."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import os
 import re
@@ -382,3 +383,35 @@ def test_standard_cardholder_read_matches_csv_module(spark, base):
         got[(r.file_name, r.line_no)] = tuple(vals)
     assert got == {k: tuple(v if not isinstance(v, dt.datetime) else v.astimezone(UTC) for v in vs)
                    for k, vs in expect.items()}
+
+
+def _brute_json(base):
+    """Snake-case records by partition and offset: text members as they are, numbers as decimals, null unless one object."""
+    records = {}
+    for r in _table(base, "txn_json_feed"):
+        if r["topic"] == "card-txn-json-snake":
+            try:
+                members = json.loads((r["value"] or b"").decode(), parse_float=str, parse_int=str)
+            except ValueError:
+                members = None
+            names = ["cc_num", "trans_num", "trans_time", "category", "merchant", "amt", "merch_lat", "merch_long"]
+            records[r["partition"], r["offset"]] = tuple(members.get(n) if isinstance(members, dict) else None for n in names)
+    return records
+
+
+def test_json_members_and_joins_match_brute_force(spark, base):
+    records = _brute_json(base)
+
+    def plain(value):
+        return value if value is None or not NUM_RE.match(value) else float(value)
+    got = {(r["partition"], r["offset"]): tuple(r)[2:] for r in cards.json_snake_to_columns(spark, base).collect()}
+    assert {k: tuple(map(plain, v)) for k, v in got.items()} == {k: tuple(map(plain, v)) for k, v in records.items()}
+    standard = Counter(str(r["cc_num"]) for r in cards.cardholders_inferred(spark, base).collect())
+    want = sum(standard[v[0]] for v in records.values() if v[0] is not None)
+    joined = cards.enrich_json_transactions(spark, base).select("partition", "offset", "cc_num", "file_name", "line_no").collect()
+    assert len(joined) == len(set(joined)) == want and all(records[r[0], r[1]][0] == r[2] for r in joined)
+
+    typed = {k for k, v in records.items() if None not in v and _time(v[2]) and all(NUM_RE.match(x) for x in v[5:])}
+    customers = Counter(r["cc_num"] for r in cards.ingest_cardholders(spark, base).collect())
+    inferred = cards.enrich_inferred_json(spark, base).collect()
+    assert Counter((r["partition"], r["offset"]) for r in inferred) == Counter({k: customers[records[k][0]] for k in typed if customers[records[k][0]]})

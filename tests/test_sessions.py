@@ -107,3 +107,22 @@ def test_event_time_gap_sessions(spark):
         evs.sort()
         expect += 1 + sum((b[0] - a[0]).total_seconds() > 60 for a, b in zip(evs, evs[1:]))
     assert len(got) == expect
+
+
+def test_visitors_online(spark):
+    df, rows = _events(spark, 900)
+    spans, arrivals = [], {r[0]: r[1].timestamp() for r in rows}
+    by_user = {}
+    for r in sorted(rows):
+        by_user.setdefault(r[2], []).append(r[0])
+    for user, start, _, count in _walk(rows):
+        seqs = by_user[user][by_user[user].index(start):][:count]
+        spans.append((arrivals[seqs[0]], arrivals[seqs[-1]]))
+    want = {}
+    for hour in {int(t // 3600) for span in spans for t in range(int(span[0]), int(span[1]) + 1, 60)} | {int(t // 3600) for s in spans for t in s}:
+        begin, end = hour * 3600, (hour + 1) * 3600
+        inside = [(max(a, begin), min(b, end)) for a, b in spans if a < end and b >= begin]
+        peak = max((sum(a <= t <= b for a, b in inside), -t) for t, _ in inside)
+        want[begin] = (peak[0], -peak[1], round(sum(b - a for a, b in inside) / 3600, 6))
+    got = S.visitors_online(df, 60, rows_per_bucket=50).collect()
+    assert {r[0].timestamp(): (r[1], r[2].timestamp(), round(r[3], 6)) for r in got} == want and len(want) > 3

@@ -330,3 +330,21 @@ def test_windows_over_panes_with_raw_copy(spark, scratch_dir):
     columns = ["window_start", "window_end", "merchant", "txn_count", "total_amt"]
     assert sorted(spark.read.parquet(totals).select(columns).collect()) == sorted(want.select(columns).collect())
     assert sorted(spark.read.parquet(raw).collect()) == sorted(stored.collect())
+
+
+def test_stream_updates_and_archive_equal_stored_sessions(spark, scratch_dir):
+    batches = _page_batches()
+    src = _stage_batches(spark, os.path.join(scratch_dir, "src"), batches, ARRIVAL_LINES_SCHEMA)
+    events = parse_user_events(read_arrival_lines_stream(spark, os.path.join(src, "*")))
+    stored = parse_user_events(spark.createDataFrame([r for b in batches for r in b], ARRIVAL_LINES_SCHEMA))
+    out, archive = os.path.join(scratch_dir, "updates"), os.path.join(scratch_dir, "archive")
+    (SS.session_updates_stream(events).writeStream.format("parquet").option("path", out)
+     .option("checkpointLocation", os.path.join(scratch_dir, "ck")).trigger(availableNow=True).start().awaitTermination(180))
+
+    def updates(df):
+        return sorted((r["seq"], r["user_id"], r["session"] and [e["seq"] for e in r["session"]]) for r in df.collect())
+    assert updates(spark.read.parquet(out)) == updates(S.session_event_updates(stored))
+    SS.start_session_archive(events, archive, os.path.join(scratch_dir, "ck-archive"), available_now=True).awaitTermination(180)
+    # The last user's session is still open.
+    want = sorted((r["user_id"], r["time"], r["page"]) for r in stored.where("user_id <> 9").collect())
+    assert sorted((r["user_id"], r["time"], r["page"]) for r in SS.read_session_archive(spark, archive).collect()) == want
