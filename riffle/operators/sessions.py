@@ -116,8 +116,9 @@ def visitors_online(events: DataFrame, timeout_seconds: int = 60,
         F.sequence(F.floor(F.col("_from") / minute), F.floor(F.col("_to") / minute))).alias("_minute"))
     begin, end = F.greatest("_from", F.col("_minute") * minute), F.least("_to", (F.col("_minute") + 1) * minute)
     # Within each minute that it touches, a session comes at `begin` and has gone just after `end`.
-    steps = (held.select("_minute", F.inline(F.array(F.struct(begin.alias("_at"), F.lit(1).alias("_step"), (end - begin).alias("_time")),
-                                                     F.struct(end + 1, F.lit(-1), F.lit(0).cast("long")))))
+    steps = (held.select("_minute", F.inline(F.array(
+        F.struct(begin.alias("_at"), F.lit(1).alias("_step"), (end - begin).alias("_time")),
+        F.struct((end + 1).alias("_at"), F.lit(-1).alias("_step"), F.lit(0).cast("long").alias("_time")))))
              .groupBy("_minute", "_at").agg(F.sum("_step").alias("_step"), F.sum("_time").alias("_time")))
     online = steps.withColumn("_online", F.sum("_step").over(Window.partitionBy("_minute").orderBy("_at")))
     return (online.groupBy(F.floor(F.col("_minute") * minute / hour).alias("_hour"))
