@@ -4,7 +4,8 @@ Texts with equal shingle sets are one set from the start. Sets that agree on som
 band of minimum hashes meet in a bucket. There a search by T-occurrence finds those
 that reach the needed overlap: each set asks the inverted lists of its shingles,
 merging the short ones through a heap and probing the long ones (DivideSkip), and
-every link is decided on the whole sets.
+every link is decided on the whole sets. Shingles that the same sets hold share one
+list with their number as its weight, so near copies have few lists.
 
 Sets of similarity 0.8 share a band with a probability above 1 - 1e-8.
 
@@ -19,13 +20,14 @@ from __future__ import annotations
 
 import sys
 from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from heapq import merge
-from itertools import groupby
+from itertools import groupby, pairwise
 from math import log2
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +41,10 @@ EARLY_BANDS = ((0, 2), (2, 10))
 BLOCK = 100
 # The complete round copies members once per block, so fewer and larger ones cost less.
 COMPLETE_BLOCK = 400
-HASH_FACTORS = np.random.default_rng(11).integers(1, 2**62, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+WEIGHT = 2**32 - 1  # the bits of a list entry that hold the weight
+HASH_FACTORS = np.random.default_rng(11).integers(1, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+# Blocks are searched together up to so many shingles.
+TOGETHER = 500_000
 
 
 def shingle_sets(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -55,10 +60,10 @@ def shingle_sets(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
         for h in words.hash[bounds[t]:bounds[t + 1]]:
             total = mixed(np.array([total ^ h], np.uint64))[0]
         whole.append(total)
-    text = np.concatenate([text, short])
-    hashes = np.concatenate([hashes, np.array(whole, np.uint64)])
-    order = np.lexsort((hashes, text))
-    text, hashes = text[order], hashes[order]
+    places = np.searchsorted(text, short)
+    text, hashes = np.insert(text, places, short), np.insert(hashes, places, np.array(whole, np.uint64))
+    for begin, end in pairwise(np.searchsorted(text, np.arange(words.texts + 1)).tolist()):
+        hashes[begin:end].sort()
     new = np.ones(len(text), bool)
     new[1:] = (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1])
     return text[new], hashes[new]
@@ -77,8 +82,10 @@ def _signatures(length: int):
             if len(filled):
                 sums[filled, 0] = np.add.reduceat(mixed(hashes), begin)
                 sums[filled, 1] = np.bitwise_xor.reduceat(mixed(hashes + np.uint64(1)), begin)
+                codes = (hashes >> np.uint64(32)).astype(np.uint32)
+                hashed = np.empty_like(codes)
                 for k, factor in enumerate(HASH_FACTORS):
-                    lowest = np.minimum.reduceat(hashes * factor, begin)
+                    lowest = np.minimum.reduceat(np.multiply(codes, factor, out=hashed), begin).astype(np.uint64)
                     bands[filled, k // ROWS] = mixed(bands[filled, k // ROWS] ^ lowest) + np.uint64(k)
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array(size, pa.int64()), pa.array(sums[:, 0].view(np.int64)),
@@ -98,55 +105,111 @@ def _shingles(length: int):
     return collect
 
 
-def reaching(asked: np.ndarray, lists: dict[int, list[int]], needed: int) -> list[tuple[int, int]]:
-    """(member, overlap) of the members that stand on at least `needed` of the
-    inverted lists of the asked shingles."""
-    found = sorted((lists[s] for s in asked.tolist() if s in lists), key=len)
-    if len(found) < needed:
-        return []
+def inverted_lists(shingles: np.ndarray, member: np.ndarray, listed: np.ndarray, asks: np.ndarray) -> list[list[list[int]]]:
+    """For each asking member, the inverted lists of its shingles. `member` ascends.
+
+    Shingles that the same members hold share one list, which weighs as much as they are
+    many, so near copies have few lists. An entry is a listed member's number above 32
+    bits that hold the weight.
+    """
+    order = np.argsort(shingles, kind="stable")
+    shingles, member = shingles[order], member[order]
+    begin = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]]))
+    held_by = np.add.reduceat(mixed(member.astype(np.uint64) + np.uint64(1)), begin)
+    _, one, weight = np.unique(held_by, return_index=True, return_counts=True)
+    end = np.append(begin[1:], len(member))
+    on: list[list[list[int]]] = [[] for _ in listed]
+    for k in np.flatnonzero(end[one] - begin[one] > 1).tolist():
+        holders = member[begin[one[k]]:end[one[k]]]
+        entries = (holders[listed[holders]] << 32 | weight[k]).tolist()
+        if entries:
+            for i in holders[asks[holders]].tolist():
+                on[i].append(entries)
+    return on
+
+
+def reaching(lists: list[list[int]], needed: int, wanted: Callable[[int], bool]) -> Iterator[tuple[int, int]]:
+    """(member, overlap) of the wanted members that stand on lists of at least `needed` in weight."""
+    lists = sorted(lists, key=len)
+    if sum(entries[0] & WEIGHT for entries in lists) < needed:
+        return
     # The longest lists are only probed for members that the others bring up.
-    long = min(needed - 1, int(needed / (0.01 * log2(len(found[-1]) + 1) + 1)))
-    short, probed = found[:len(found) - long], found[len(found) - long:]
-    out = []
-    for member, hits in groupby(merge(*short)):
-        overlap = sum(1 for _ in hits)
-        if overlap < needed - long:
+    most = min(needed - 1, int(needed / (0.01 * log2(len(lists[-1]) + 1) + 1)))
+    probed, unseen = [], 0
+    while unseen + (lists[-1][0] & WEIGHT) <= most:
+        probed.append(lists.pop())
+        unseen += probed[-1][0] & WEIGHT
+    for member, entries in groupby(merge(*lists), key=lambda entry: entry >> 32):
+        overlap, left = sum(entry & WEIGHT for entry in entries), unseen
+        if overlap + left < needed or not wanted(member):
             continue
-        for left, ids in enumerate(probed):
-            if overlap + len(probed) - left < needed:
+        for ids in probed:
+            if overlap + left < needed:
                 break
-            at = bisect_left(ids, member)
-            overlap += at < len(ids) and ids[at] == member
+            left -= ids[0] & WEIGHT
+            at = bisect_left(ids, member << 32)
+            if at < len(ids) and ids[at] >> 32 == member:
+                overlap += ids[0] & WEIGHT
         if overlap >= needed:
-            out.append((member, overlap))
-    return out
+            yield member, overlap
 
 
-def _search(percent: int):
-    def search(rows: pd.DataFrame) -> pd.DataFrame:
-        """Links that connect groups of a block: for each asking set, members at or above the similarity."""
-        index = np.flatnonzero(rows["listed"].to_numpy())
-        sets, groups = rows["shingles"].tolist(), rows["component"].tolist()
-        parent = {g: g for g in groups}
-
-        def top(g):
-            while parent[g] != g:
-                parent[g] = g = parent[parent[g]]
-            return g
-
-        lists: dict[int, list[int]] = {}
-        for i in index.tolist():
-            for s in sets[i].tolist():
-                lists.setdefault(s, []).append(i)
-        links = []
-        for i in np.flatnonzero(rows["asks"].to_numpy()).tolist():
-            size = len(sets[i])
-            for j, overlap in reaching(sets[i], lists, -(-percent * size // 100)):
-                a, b = top(groups[i]), top(groups[j])
-                if a != b and 100 * overlap >= percent * (size + len(sets[j]) - overlap):
+def _links(rows: pa.Table, block: np.ndarray, percent: int) -> pa.RecordBatch:
+    """Links that connect groups: for each asking set, members of its block at or above the similarity."""
+    groups = rows["component"].to_pylist()
+    sizes = pc.list_value_length(rows["shingles"]).to_numpy()
+    member = np.repeat(np.arange(len(sizes)), sizes)
+    # Marked with their block, shingles of different blocks never meet.
+    shingles = pc.list_flatten(rows["shingles"]).to_numpy().view(np.uint64) ^ mixed(block.astype(np.uint64))[member]
+    on = inverted_lists(shingles, member, *[rows[c].to_numpy() for c in ("listed", "asks")])
+    parent = {g: g for g in groups}
+
+    def top(g):
+        while parent[g] != g:
+            parent[g] = g = parent[parent[g]]
+        return g
+
+    links = []
+    bounds = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(block)]
+    sizes = sizes.tolist()
+    for begin, end in pairwise(bounds):
+        for i in range(begin, end):
+            if not on[i]:
+                continue
+            if len({top(g) for g in groups[begin:end]}) == 1:
+                break
+            # Members that a link found meanwhile connects with this one are passed over.
+            for j, overlap in reaching(on[i], -(-percent * sizes[i] // 100), lambda j, i=i: top(groups[j]) != top(groups[i])):
+                if 100 * overlap >= percent * (sizes[i] + sizes[j] - overlap):
+                    a, b = top(groups[i]), top(groups[j])
                     parent[max(a, b)] = min(a, b)
                     links.append((groups[i], groups[j]))
-        return pd.DataFrame(links, columns=["a", "b"])
+    return pa.RecordBatch.from_arrays([pa.array([link[k] for link in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+
+def _search(percent: int):
+    def search(batches):
+        """Searches blocks that come one after the other, several small ones together."""
+        held = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if held is None else pa.concat_tables([held, rows]).combine_chunks()
+            bucket, part = rows["bucket"].to_numpy(), rows["part"].to_numpy()
+            new = np.flatnonzero((bucket[1:] != bucket[:-1]) | (part[1:] != part[:-1])) + 1
+            yield from pieces(rows, np.concatenate([[0], new]))
+            held = rows.slice(new[-1] if len(new) else 0)
+        if held is not None and len(held):
+            yield _links(held, np.zeros(len(held), np.int64), percent)
+
+    def pieces(rows, starts):
+        """The blocks between the starts; the last may go on in the next batch."""
+        before = np.concatenate([[0], np.cumsum(pc.list_value_length(rows["shingles"]).to_numpy())])[starts]
+        at = 0
+        while at < len(starts) - 1:
+            to = max(at + 1, int(np.searchsorted(before, before[at] + TOGETHER, "right")) - 1)
+            block = np.repeat(np.arange(at, to), np.diff(starts[at:to + 1]))
+            yield _links(rows.slice(starts[at], starts[to] - starts[at]), block, percent)
+            at = to
     return search
 
 
@@ -210,7 +273,8 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80, id_col:
 
     def links(part: DataFrame, complete: bool) -> DataFrame:
         found = _blocks(part, complete).join(sets, "doc")
-        return found.groupBy("bucket", "part").applyInPandas(_search(percent), "a long, b long")
+        return (found.repartition("bucket", "part").sortWithinPartitions("bucket", "part")
+                .select("bucket", "part", "component", "listed", "asks", "shingles").mapInArrow(_search(percent), "a long, b long"))
 
     def grouped(joined: DataFrame | None) -> DataFrame:
         if joined is None:

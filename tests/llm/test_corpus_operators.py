@@ -9,9 +9,11 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from riffle.llm import jaccard_join
 from riffle.llm.chat_format import format_conversations, read_back
 from riffle.llm.decontaminate import contaminated, masks_for, without_contaminated
 from riffle.llm.embedding_dedup import grow_forest, leaves_of, near_vectors
@@ -115,6 +117,38 @@ def test_near_duplicate_groups(docs, nothing):
     assert similar_groups(nothing).count() == 0
 
 
+def test_blocks_are_searched_alike_however_they_arrive(monkeypatch):
+    """Links of made-up sets join the same groups as all pairs of a block compared."""
+    rng = np.random.default_rng(3)
+    blocks, sets = [], []
+    for block in range(40):
+        base = rng.integers(0, 2**62, 60)
+        for _ in range(int(rng.integers(1, 12))):
+            changed = base.copy()
+            places = rng.integers(0, 60, int(rng.integers(0, 9)))
+            changed[places] = rng.integers(0, 2**62, len(places))
+            blocks.append(block)
+            sets.append(set(changed.tolist()))
+    every = range(len(sets))
+    table = pa.table({"bucket": blocks, "part": [0] * len(sets), "component": list(every), "listed": [True] * len(sets),
+                      "asks": [True] * len(sets), "shingles": pa.array([sorted(s) for s in sets], pa.list_(pa.int64()))})
+
+    def groups(links):
+        of = list(every)
+        for a, b in links:
+            old, new = max(of[a], of[b]), min(of[a], of[b])
+            of = [new if g == old else g for g in of]
+        return of
+
+    wanted = groups((a, b) for a in every for b in range(a) if blocks[a] == blocks[b]
+                    and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]))
+    for together in (500, 500_000):
+        monkeypatch.setattr(jaccard_join, "TOGETHER", together)
+        for rows in (7, 50, 10_000):
+            found = jaccard_join._search(80)(iter(table.to_batches(max_chunksize=rows)))
+            assert groups((r["a"], r["b"]) for batch in found for r in batch.to_pylist()) == wanted
+
+
 def test_contaminated_documents(spark, docs, nothing):
     texts = _texts()
     item = texts[0] + " " + texts[1]
