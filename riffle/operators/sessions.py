@@ -132,26 +132,34 @@ def page_transitions(events: DataFrame, timeout_seconds: int = 60,
     """Per pair of pages: steps, sessions and users that took them, and the mean seconds
     between both views. Sessions enter from and leave to a null page.
 
-    Steps are counted per session, then per user, so a busy pair of pages is
-    combined before it is shuffled."""
-    numbered = number_idle_sessions(events, timeout_seconds, rows_per_bucket)
+    A session's first step between two pages is marked where its views are in order
+    anyway, so sessions are counted without a table of them in memory. Steps are counted
+    per user first, so a busy pair of pages is combined before it is shuffled. Pages can
+    be long texts, so their digests stand for them until the pairs are counted."""
+    digest = F.unhex(F.sha2("page", 256))
+    numbered = number_idle_sessions(events.withColumn("page", digest), timeout_seconds, rows_per_bucket)
     w = Window.partitionBy("user_id", "session_idx").orderBy("seq")
     view = F.struct("page", F.unix_micros("arrived_at").alias("at"))
-    seen = numbered.select("user_id", "session_idx", view.alias("to"), F.lag(view).over(w).alias("from"),
+    seen = numbered.select("user_id", "session_idx", "seq", view.alias("to"), F.lag(view).over(w).alias("from"),
                            F.lead("seq").over(w).isNull().alias("leaves"))
     step = F.struct(F.col("from.page").alias("from_page"), F.col("to.page").alias("to_page"),
                     (F.col("to.at") - F.col("from.at")).alias("micros"))
-    exit_step = F.struct(F.col("to.page").alias("from_page"), F.lit(None).cast("string").alias("to_page"),
+    exit_step = F.struct(F.col("to.page").alias("from_page"), F.lit(None).cast("binary").alias("to_page"),
                          F.lit(None).cast("bigint").alias("micros"))
-    steps = seen.select("user_id", "session_idx", F.explode(
-        F.when(F.col("leaves"), F.array(step, exit_step)).otherwise(F.array(step))).alias("s")).select("user_id", "session_idx", "s.*")
+    steps = seen.select("user_id", "session_idx", "seq", F.explode(
+        F.when(F.col("leaves"), F.array(step, exit_step)).otherwise(F.array(step))).alias("s")).select("user_id", "session_idx", "seq", "s.*")
     pages = ["from_page", "to_page"]
-    per_session = steps.groupBy(*pages, "user_id", "session_idx").agg(F.count(F.lit(1)).alias("n"), F.sum("micros").alias("micros"))
-    per_user = per_session.groupBy(*pages, "user_id").agg(
-        F.sum("n").alias("n"), F.count(F.lit(1)).alias("sessions"), F.sum("micros").alias("micros"))
-    return per_user.groupBy(*pages).agg(
+    again = F.row_number().over(Window.partitionBy("user_id", "session_idx", *pages).orderBy("seq")) > 1
+    per_user = steps.withColumn("again", again).groupBy(*pages, "user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(~F.col("again")).alias("sessions"), F.sum("micros").alias("micros"))
+    counted = per_user.groupBy(*pages).agg(
         F.sum("n").alias("step_count"), F.sum("sessions").alias("session_count"), F.count(F.lit(1)).alias("user_count"),
         (F.sum("micros") / F.sum("n") / 1_000_000).alias("avg_seconds"))
+    texts = events.select("page").distinct().select(digest.alias("digest"), "page")
+    for name in pages:
+        counted = counted.join(texts.select(F.col("digest").alias(name), F.col("page").alias(f"{name}_text")), name, "left")
+    return counted.select(*[F.col(f"{name}_text").alias(name) for name in pages],
+                          "step_count", "session_count", "user_count", "avg_seconds")
 
 
 def assign_closing_batches(events: DataFrame, batch_seconds: int = 5) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import re
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -103,6 +104,15 @@ def test_page_steps_follow_sessions(spark, base):
             assert r.avg_seconds == pytest.approx(sum(x for _, x in taken) / len(taken))
 
 
+def test_page_steps_keep_no_table_of_sessions(spark, base, capsys):
+    """Grouping by session would hold about every step in a task's memory."""
+    clicks.page_transitions(spark, base).explain("extended")
+    optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    keys = re.findall(r"Aggregate \[([^\]]*)\]", optimized)
+    assert any("user_id" in k and "to_page" in k for k in keys)
+    assert not any("session_idx" in k for k in keys)
+
+
 def test_arrival_windows_hold_each_record_six_times(spark, base):
     counts = defaultdict(int)
     for r in inputs.transactions(spark, base).collect():
