@@ -3,9 +3,10 @@
 Texts with equal shingle sets are one set from the start. Sets that agree on some
 band of minimum hashes meet in a bucket. There a search by T-occurrence finds those
 that reach the needed overlap: each set asks the inverted lists of its shingles,
-merging the short ones through a heap and probing the long ones (DivideSkip), and
-every link is decided on the whole sets. Shingles that the same sets hold share one
-list with their number as its weight, so near copies have few lists.
+merging the short ones and probing the long ones (DivideSkip), and every link is
+decided on the whole sets. Shingles that the same sets hold share one list with
+their number as its weight, so near copies have few lists. Sets that hold too few
+shingles in common with other groups of their block are left out before.
 
 Sets of similarity 0.8 share a band with a probability above 1 - 1e-8.
 
@@ -19,10 +20,8 @@ neither memory nor work grows with the square of a group of copies.
 from __future__ import annotations
 
 import sys
-from bisect import bisect_left
 from collections.abc import Callable, Iterator
-from heapq import merge
-from itertools import groupby, pairwise
+from itertools import pairwise
 from math import log2
 
 import numpy as np
@@ -41,7 +40,6 @@ EARLY_BANDS = ((0, 2), (2, 10))
 BLOCK = 100
 # The complete round copies members once per block, so fewer and larger ones cost less.
 COMPLETE_BLOCK = 400
-WEIGHT = 2**32 - 1  # the bits of a list entry that hold the weight
 HASH_FACTORS = np.random.default_rng(11).integers(1, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 # Blocks are searched together up to so many shingles.
 TOGETHER = 500_000
@@ -105,85 +103,115 @@ def _shingles(length: int):
     return collect
 
 
-def inverted_lists(shingles: np.ndarray, member: np.ndarray, listed: np.ndarray, asks: np.ndarray) -> list[list[list[int]]]:
-    """For each asking member, the inverted lists of its shingles. `member` ascends.
+def ranges(begin: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The numbers from each begin on, `length` of them, one range after the other."""
+    return np.arange(length.sum()) + np.repeat(begin - np.cumsum(length) + length, length)
 
-    Shingles that the same members hold share one list, which weighs as much as they are
-    many, so near copies have few lists. An entry is a listed member's number above 32
-    bits that hold the weight.
+
+def least_overlap(sizes: np.ndarray, block: np.ndarray, percent: int) -> np.ndarray:
+    """The overlap each set needs at least for a link with any set of its block."""
+    keys = np.sort(block << 32 | sizes)
+    smallest = keys[np.searchsorted(keys, block << 32 | -(-percent * sizes // 100))] & (2**32 - 1)
+    return -(-percent * (sizes + smallest) // (100 + percent))
+
+
+def linkable(shingles: np.ndarray, member: np.ndarray, rows: pa.Table, needed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles, in order, and their members that links between groups may rest on.
+
+    A shingle counts if members of several groups hold it. Members with fewer of those
+    than `needed` have no such link and go, which leaves more shingles to one group.
+    So near misses, whose other shingles are mostly their own, are never compared.
     """
-    order = np.argsort(shingles, kind="stable")
+    component, listed, asks = (rows[c].to_numpy() for c in ("component", "listed", "asks"))
+    order = np.argsort(shingles)
     shingles, member = shingles[order], member[order]
-    begin = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]]))
-    held_by = np.add.reduceat(mixed(member.astype(np.uint64) + np.uint64(1)), begin)
-    _, one, weight = np.unique(held_by, return_index=True, return_counts=True)
-    end = np.append(begin[1:], len(member))
-    on: list[list[list[int]]] = [[] for _ in listed]
-    for k in np.flatnonzero(end[one] - begin[one] > 1).tolist():
-        holders = member[begin[one[k]]:end[one[k]]]
-        entries = (holders[listed[holders]] << 32 | weight[k]).tolist()
-        if entries:
-            for i in holders[asks[holders]].tolist():
-                on[i].append(entries)
-    return on
-
-
-def reaching(lists: list[list[int]], needed: int, wanted: Callable[[int], bool]) -> Iterator[tuple[int, int]]:
-    """(member, overlap) of the wanted members that stand on lists of at least `needed` in weight."""
-    lists = sorted(lists, key=len)
-    if sum(entries[0] & WEIGHT for entries in lists) < needed:
-        return
-    # The longest lists are only probed for members that the others bring up.
-    most = min(needed - 1, int(needed / (0.01 * log2(len(lists[-1]) + 1) + 1)))
-    probed, unseen = [], 0
-    while unseen + (lists[-1][0] & WEIGHT) <= most:
-        probed.append(lists.pop())
-        unseen += probed[-1][0] & WEIGHT
-    for member, entries in groupby(merge(*lists), key=lambda entry: entry >> 32):
-        overlap, left = sum(entry & WEIGHT for entry in entries), unseen
-        if overlap + left < needed or not wanted(member):
-            continue
-        for ids in probed:
-            if overlap + left < needed:
-                break
-            left -= ids[0] & WEIGHT
-            at = bisect_left(ids, member << 32)
-            if at < len(ids) and ids[at] >> 32 == member:
-                overlap += ids[0] & WEIGHT
-        if overlap >= needed:
-            yield member, overlap
+    before = np.inf
+    # Going on for a few more members would cost more than comparing them.
+    while 0 < len(member) < 0.95 * before:
+        before = len(member)
+        begin = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]]))
+        groups = component[member]
+        counts = ((np.minimum.reduceat(groups, begin) != np.maximum.reduceat(groups, begin))
+                  & np.logical_or.reduceat(listed[member], begin) & np.logical_or.reduceat(asks[member], begin))
+        kept = np.repeat(counts, np.diff(begin, append=before))
+        kept &= (np.bincount(member[kept], minlength=len(needed)) >= needed)[member]
+        shingles, member = shingles[kept], member[kept]
+    return shingles, member
+
+
+class InvertedLists:
+    """The members that hold each shingle, and each member's lists.
+
+    Shingles that the same members hold share one list, which weighs as much as they
+    are many, so near copies have few lists.
+    """
+
+    def __init__(self, shingles: np.ndarray, member: np.ndarray, members: int):
+        begin = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]]))
+        held_by = np.add.reduceat(mixed(member.astype(np.uint64) + np.uint64(1)), begin)
+        _, one, self.weight = np.unique(held_by, return_index=True, return_counts=True)
+        self.length = np.diff(begin, append=len(member))[one]
+        self.holders = member[ranges(begin[one], self.length)]
+        self.begin = np.cumsum(self.length) - self.length
+        order = np.argsort(self.holders, kind="stable")
+        self.lists = np.repeat(np.arange(len(one)), self.length)[order]
+        self.bounds = np.searchsorted(self.holders[order], np.arange(members + 1))
+        self.probed = np.zeros(len(one), np.int64)
+
+    def of(self, member: int) -> np.ndarray:
+        return self.lists[self.bounds[member]:self.bounds[member + 1]]
+
+    def reaching(self, asking: int, first: int, needed: np.ndarray, wanted: Callable[[int], bool]) -> Iterator[int]:
+        """The wanted members of a block that stand on lists of the asking one with the `needed`
+        weight. `needed` has an entry for each member of the block, from its `first` on."""
+        own = self.of(asking)
+        own = own[np.argsort(self.length[own])]
+        weight, least = self.weight[own], int(needed.min())
+        if weight.sum() < least:
+            return
+        # The longest lists are only probed for members that the others bring up.
+        most = min(least - 1, int(least / (0.01 * log2(self.length[own[-1]] + 1) + 1)))
+        longest = np.cumsum(weight[::-1])
+        probed = int(np.searchsorted(longest, most, "right"))
+        unseen = longest[probed - 1] if probed else 0
+        short, long = own[:len(own) - probed], own[len(own) - probed:]
+        overlap = np.bincount(self.holders[ranges(self.begin[short], self.length[short])] - first,
+                              np.repeat(self.weight[short], self.length[short]), len(needed))
+        self.probed[long] = self.weight[long]
+        for at in np.flatnonzero(overlap + unseen >= needed).tolist():
+            if wanted(first + at) and overlap[at] + self.probed[self.of(first + at)].sum() >= needed[at]:
+                yield first + at
+        self.probed[long] = 0
 
 
 def _links(rows: pa.Table, block: np.ndarray, percent: int) -> pa.RecordBatch:
     """Links that connect groups: for each asking set, members of its block at or above the similarity."""
-    groups = rows["component"].to_pylist()
-    sizes = pc.list_value_length(rows["shingles"]).to_numpy()
+    sizes = pc.list_value_length(rows["shingles"]).to_numpy().astype(np.int64)
     member = np.repeat(np.arange(len(sizes)), sizes)
     # Marked with their block, shingles of different blocks never meet.
     shingles = pc.list_flatten(rows["shingles"]).to_numpy().view(np.uint64) ^ mixed(block.astype(np.uint64))[member]
-    on = inverted_lists(shingles, member, *[rows[c].to_numpy() for c in ("listed", "asks")])
-    parent = {g: g for g in groups}
-
-    def top(g):
-        while parent[g] != g:
-            parent[g] = g = parent[parent[g]]
-        return g
-
+    least = least_overlap(sizes, block, percent)
+    shingles, member = linkable(shingles, member, rows, least)
     links = []
-    bounds = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(block)]
-    sizes = sizes.tolist()
-    for begin, end in pairwise(bounds):
-        for i in range(begin, end):
-            if not on[i]:
-                continue
-            if len({top(g) for g in groups[begin:end]}) == 1:
-                break
+    if len(member):
+        groups, listed = rows["component"].to_pylist(), rows["listed"].to_numpy()
+        lists = InvertedLists(shingles, member, len(sizes))
+        parent = {g: g for g in groups}
+
+        def top(g):
+            while parent[g] != g:
+                parent[g] = g = parent[parent[g]]
+            return g
+
+        asking = np.flatnonzero(rows["asks"].to_numpy() & (np.diff(lists.bounds) > 0))
+        begins, ends = np.searchsorted(block, block[asking]), np.searchsorted(block, block[asking], "right")
+        for i, begin, end in zip(asking.tolist(), begins.tolist(), ends.tolist(), strict=True):
+            needed = np.maximum(-(-percent * (sizes[i] + sizes[begin:end]) // (100 + percent)), least[i])
             # Members that a link found meanwhile connects with this one are passed over.
-            for j, overlap in reaching(on[i], -(-percent * sizes[i] // 100), lambda j, i=i: top(groups[j]) != top(groups[i])):
-                if 100 * overlap >= percent * (sizes[i] + sizes[j] - overlap):
-                    a, b = top(groups[i]), top(groups[j])
-                    parent[max(a, b)] = min(a, b)
-                    links.append((groups[i], groups[j]))
+            for j in lists.reaching(i, begin, needed, lambda j, i=i: listed[j] and top(groups[j]) != top(groups[i])):
+                a, b = top(groups[i]), top(groups[j])
+                parent[max(a, b)] = min(a, b)
+                links.append((groups[i], groups[j]))
     return pa.RecordBatch.from_arrays([pa.array([link[k] for link in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 

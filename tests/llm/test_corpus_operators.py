@@ -149,6 +149,19 @@ def test_blocks_are_searched_alike_however_they_arrive(monkeypatch):
             assert groups((r["a"], r["b"]) for batch in found for r in batch.to_pylist()) == wanted
 
 
+def test_near_misses_are_left_out_before_the_search():
+    """Made-up sets that share 100 of 140 shingles; only the last two, with 130 in common, are linked."""
+    sets = [[*range(100), *range(1000 * k, 1000 * k + 40)] for k in range(1, 301)]
+    sets.append([*sets[-1][:130], *range(900, 910)])
+    rows = pa.table({"bucket": [0] * 301, "part": [0] * 301, "component": list(range(301)), "listed": [True] * 301,
+                     "asks": [True] * 301, "shingles": pa.array(sets, pa.list_(pa.int64()))})
+    sizes, block = np.full(301, 140), np.zeros(301, np.int64)
+    _, member = jaccard_join.linkable(np.array(sets, np.uint64).ravel(), np.repeat(np.arange(301), 140), rows,
+                                      jaccard_join.least_overlap(sizes, block, 80))
+    assert set(member.tolist()) == {299, 300}
+    assert [r for batch in jaccard_join._search(80)(iter(rows.to_batches())) for r in batch.to_pylist()] == [{"a": 299, "b": 300}]
+
+
 def test_contaminated_documents(spark, docs, nothing):
     texts = _texts()
     item = texts[0] + " " + texts[1]
