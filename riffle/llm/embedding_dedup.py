Compare leaves of near vectors whole (op8_embedding_dedup)

Symptom: CPU time of the search for near vectors grew much faster than the number of vectors.
Evidence: over five times the vectors, task seconds went from 13 to 101; the rows copied to pairs of blocks went from 343,514 to 4,204,799, as every leaf above 250 vectors was cut into blocks and each vector sent once per block.
Fix: a leaf is cut only above 2,000 vectors, the block size that the largest leaves had already, and a block is compared with itself once, not twice.
Effect: at 0.6 GB of input CPU 371 -> 228 s, shuffle 1.32 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 352 -> 136 MB; at 6 GB of input CPU 4830 -> 1094 s, shuffle 21.61 -> 21.61 GB, spill 112.77 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 32 -> 37 s, peak JVM execution memory of a task 1209 -> 311 MB; with hot keys, at 0.6 GB of input CPU 593 -> 260 s, shuffle 1.13 -> 1.12 GB, spill 5.99 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 36 -> 7 s, peak JVM execution memory of a task 906 -> 277 MB.

@@ -10,8 +10,8 @@ pair that shares leaves is counted in one of them only.
 The trees' split values come from a bounded sample of the vectors; every vector is
 then put into the leaves. Equal vectors are compared as one. A leaf larger than
 BLOCK is compared in pairs of blocks, so a task's memory is bounded and no pair is
-left out. Very large leaves have larger blocks, up to LARGE_BLOCK, as each vector is
-sent once for every block of its leaf.
+left out. Each vector is sent once for every block of its leaf, so most leaves should
+be a single block.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ from riffle.llm.components import connected_components
 
 TREES = 5
 LEAF = 250
-BLOCK, LARGE_BLOCK = 250, 2000
-BLOCKS = 16  # of a leaf, before its blocks grow
+BLOCK = 2000
+ROWS = 250  # of a block that are compared at once
 DENSE = 0.5  # share of links among a node's pairs from which it is not split
 JUDGED = (20, 200)  # fewest and most sampled vectors that this share is taken from
 SPILL = 0.25  # of a node's standard deviation along its direction, to each side
@@ -134,8 +134,8 @@ def _compare(least: float):
         links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
         if within and rows["low"].iloc[0] != rows["high"].iloc[0]:
             first = first[:0]  # one block of the pair is empty
-        for begin in range(0, len(first), BLOCK):
-            a, b = first[begin:begin + BLOCK], second
+        for begin in range(0, len(first), ROWS):
+            a, b = first[begin:begin + ROWS], second[begin:] if within else second
             near = vectors[a] @ vectors[b].T >= least
             if within:
                 near &= a[:, None] < b
@@ -175,6 +175,15 @@ def _planted(shared):
     return plant
 
 
+def block_pairs(placed: DataFrame) -> DataFrame:
+    """The vectors of each leaf, dealt to blocks: a row for every pair of blocks (low, high) that its vector's is in."""
+    sizes = placed.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    return (placed.join(sizes, "leaf").withColumn("block", F.pmod(F.xxhash64("vec", "leaf"), F.col("blocks")))
+            .withColumn("other", other)
+            .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+
+
 def _search(usable: DataFrame, length: int, least: float, sample_rows: int) -> tuple[DataFrame, DataFrame]:
     """Links (a, b) that join the groups, and n_links by vec, of vectors (vec, unit) of one length."""
     one = stored(usable.withColumn("same", F.xxhash64("unit")).groupBy("same", "unit")
@@ -187,14 +196,7 @@ def _search(usable: DataFrame, length: int, least: float, sample_rows: int) -> t
     forest = usable.sparkSession.sparkContext.broadcast(grow_forest(grown, min(depth, 14), least))
     planted = stored(one.select("vec", "copies", "unit").mapInArrow(
         _planted(forest), "vec long, copies long, unit array<double>, leaves array<long>"))
-    placed = planted.withColumn("leaf", F.explode("leaves"))
-    size = F.count(F.lit(1))
-    sizes = placed.groupBy("leaf").agg(F.greatest(
-        F.least(F.ceil(size / BLOCK), F.lit(BLOCKS)), F.ceil(size / LARGE_BLOCK)).alias("blocks"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    pairs = (placed.join(sizes, "leaf").withColumn("block", F.pmod(F.xxhash64("vec", "leaf"), F.col("blocks")))
-             .withColumn("other", other)
-             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+    pairs = block_pairs(planted.withColumn("leaf", F.explode("leaves")))
     found = stored(pairs.groupBy("leaf", "low", "high").applyInPandas(_compare(least), "vec long, links long, to long"))
     same = usable.withColumn("same", F.xxhash64("unit")).join(
         one.select("same", "unit", F.col("vec").alias("first"), "copies"), ["same", "unit"]).select("vec", "first", "copies")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from riffle.llm import jaccard_join
 from riffle.llm.chat_format import format_conversations, read_back
 from riffle.llm.decontaminate import contaminated, masks_for, without_contaminated
-from riffle.llm.embedding_dedup import grow_forest, leaves_of, near_vectors
+from riffle.llm.embedding_dedup import BLOCK, block_pairs, grow_forest, leaves_of, near_vectors
 from riffle.llm.gated_network import forward, gradients, new_weights
 from riffle.llm.jaccard_join import similar_groups
 from riffle.llm.language import SWITCH_PENALTY, best_labels, label_languages, learn_scores, train_language_model
@@ -350,6 +350,19 @@ def test_vector_groups_follow_every_link(spark):
     assert {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in got} == want
 
 
+def test_vectors_are_copied_only_in_leaves_of_several_blocks(spark):
+    sizes = {1: 3, 2: 1500, 3: 2 * BLOCK + 500}
+    placed = spark.range(sum(sizes.values())).selectExpr("id AS vec", f"CASE WHEN id < 3 THEN 1 WHEN id < {3 + sizes[2]} THEN 2 ELSE 3 END AS leaf")
+    groups = {}
+    for r in block_pairs(placed).collect():
+        groups.setdefault((r["leaf"], r["low"], r["high"]), {})[r["vec"]] = r["block"]
+    assert {k: len(v) for k, v in groups.items() if k[0] < 3} == {(1, 0, 0): 3, (2, 0, 0): 1500}
+    large = {k[1:]: v for k, v in groups.items() if k[0] == 3}
+    assert set(large) == {(i, j) for i in range(3) for j in range(i, 3)}
+    block = {vec: b for members in large.values() for vec, b in members.items()}
+    assert len(block) == sizes[3] and all(set(v) == {x for x, b in block.items() if b in pair} for pair, v in large.items())
+
+
 def test_deep_trees_keep_a_large_group_together():
     # A third of the sample is one group of pairwise cosine 0.93; trees this deep serve millions of vectors.
     rng = np.random.default_rng(6)
