Deal out transactions once for fraud features (transaction_fraud_features)

Symptom: the feature table shuffled over seven times as much as it read.
Evidence: for 0.08 GB of input, 608 MB were written to shuffles. Both feeds were parsed and cleared of copies twice, and each transaction then went through separate shuffles for its history, for joining that history back, and for its customer.
Fix: the recent activity is computed on the transactions themselves, dealt out once by card and hour. The customer joins the small table of a card's hours, which the transactions are joined with anyway. Both uses ask for the same rows, so Spark reads and clears them once.
Effect: at 1 GB of input CPU 1058 -> 734 s, shuffle 6.32 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.28 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 411 -> 361 MB; at 6 GB of input CPU 4252 -> 2893 s, shuffle 38.68 -> 23.08 GB, spill 0.35 -> 0.00 GB, read 11.21 -> 7.80 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 906 -> 461 MB; with hot keys, at 1 GB of input CPU 1053 -> 707 s, shuffle 6.32 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.28 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 411 -> 361 MB.

@@ -2,9 +2,9 @@
 one, and the number and sum of those in the 24 hours before.
 
 Only strictly earlier transactions count, so later arrivals of the card never change
-a row. Work is dealt out by card and hour. An hour holds at most one row per
-millisecond and card, since transactions of one instant are first put together, so
-even a card with a large share of all traffic spreads over many tasks.
+a row. Work is dealt out by card and hour, so even a card with a large share of all
+traffic spreads over many tasks. What lies before an hour, and the card's customer,
+come from a table with one row per card and hour.
 """
 
 from __future__ import annotations
@@ -32,43 +32,38 @@ def great_circle_km(lat: Column, long: Column, other_lat: Column, other_long: Co
     return F.asin(F.sqrt(F.when(half > 1, 1.0).otherwise(half))) * (2 * EARTH_RADIUS_KM)
 
 
-def _history(transactions: DataFrame) -> DataFrame:
-    """One row per card and instant: `_last` (time and place of the transaction before),
-    `txns_24h` and `amt_24h`."""
-    instants = transactions.groupBy("cc_num", F.unix_micros("trans_time").alias("at")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("amt").alias("amt"),
-        F.max_by(F.struct("merch_lat", "merch_long"), F.struct("topic", "partition", "offset")).alias("place"))
-
-    # An instant counts in its own hour from then on, and in the same hour of the next
-    # day until it is 24 hours old. The 23 hours between count it whole.
-    rows = instants.select("cc_num", "n", "amt", F.struct("at", "place").alias("here"), F.explode(F.array(
-        F.struct(F.col("at").alias("at"), F.lit(True).alias("own")),
-        F.struct((F.col("at") + 24 * HOUR).alias("at"), F.lit(False).alias("own")))).alias("_e"))
-    own = F.col("own")
-    rows = rows.select("cc_num", "n", "amt", "here", "_e.at", "_e.own", F.floor(F.col("_e.at") / F.lit(HOUR)).alias("hour"))
+def _in_hour(transactions: DataFrame) -> DataFrame:
+    """Adds what the card did in the same hour before each transaction (`before`, `own_n`, `own_amt`)
+    and in the same hour of the day before, unless more than 24 hours ago (`old_n`, `old_amt`)."""
+    # A copy of each transaction, 24 hours later, counts until then.
+    day = F.col("day")
+    rows = transactions.withColumn("day", F.explode(F.array(F.lit(0), F.lit(1)))).select(
+        "cc_num", "day", "amt", (F.col("hour") + 24 * day).alias("hour"), (F.col("at") + 24 * HOUR * day).alias("at"),
+        *[F.when(day == 0, F.col(c)).alias(c) for c in ("topic", "partition", "offset", "merch_lat", "merch_long", "fraud")])
     in_hour = Window.partitionBy("cc_num", "hour")
-    earlier = in_hour.orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     not_older = in_hour.orderBy(F.col("at").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = rows.select(
-        "cc_num", "hour", "at", "own",
-        F.last(F.when(own, F.col("here")), ignorenulls=True).over(earlier).alias("before"),
-        *[F.coalesce(F.sum(F.when(own, F.col(c))).over(earlier), F.lit(0)).alias(f"own_{c}") for c in ("n", "amt")],
-        *[F.coalesce(F.sum(F.when(~own, F.col(c))).over(not_older), F.lit(0)).alias(f"old_{c}") for c in ("n", "amt")]
-    ).where("own")
+    rows = rows.select("*", F.sum("day").over(not_older).alias("old_n"),
+                       F.coalesce(F.sum(F.when(day == 1, F.col("amt"))).over(not_older), F.lit(0)).alias("old_amt")).where("day = 0")
+    earlier = in_hour.orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    return rows.select("*", _latest().over(earlier).alias("before"), F.count(F.lit(1)).over(earlier).alias("own_n"),
+                       F.coalesce(F.sum("amt").over(earlier), F.lit(0)).alias("own_amt")).drop("day", "amt")
+
+
+def _latest() -> Column:
+    """Time and place of the latest transaction; of several at one instant, the greatest topic position."""
+    return F.max_by(F.struct("at", "merch_lat", "merch_long"), F.struct("at", "topic", "partition", "offset"))
 
+
+def _before_hour(transactions: DataFrame) -> DataFrame:
+    """One row per card and hour with a transaction: the latest one before that hour
+    (`hour_before`), and the number and sum of those in the 23 hours before."""
+    instants = transactions.groupBy("cc_num", "at").agg(F.count(F.lit(1)).alias("n"), F.sum("amt").alias("amt"), _latest().alias("here"))
     hours = instants.groupBy("cc_num", F.floor(F.col("at") / F.lit(HOUR)).alias("hour")).agg(
-        F.sum("n").alias("n"), F.sum("amt").alias("amt"), F.max_by(F.struct("at", "place"), "at").alias("here"))
+        F.sum("n").alias("n"), F.sum("amt").alias("amt"), F.max_by("here", "at").alias("here"))
     by_hour = Window.partitionBy("cc_num").orderBy("hour")
     between = by_hour.rangeBetween(-23, -1)
-    hours = hours.select("cc_num", "hour", F.lag("here").over(by_hour).alias("hour_before"),
-                         *[F.coalesce(F.sum(c).over(between), F.lit(0)).alias(f"hours_{c}") for c in ("n", "amt")])
-
-    def total(c: str) -> Column:
-        return F.col(f"own_{c}") + F.col(f"hours_{c}") + F.col(f"old_{c}")
-
-    return counted.join(hours, ["cc_num", "hour"]).select(
-        F.col("cc_num").alias("_card"), F.col("at").alias("_at"), F.coalesce("before", "hour_before").alias("_last"),
-        total("n").alias("txns_24h"), total("amt").cast("double").alias("amt_24h"))
+    return hours.select("cc_num", "hour", F.lag("here").over(by_hour).alias("hour_before"),
+                        *[F.coalesce(F.sum(c).over(between), F.lit(0)).alias(f"hours_{c}") for c in ("n", "amt")])
 
 
 def card_activity_features(transactions: DataFrame, current_customers: DataFrame) -> DataFrame:
@@ -79,17 +74,22 @@ def card_activity_features(transactions: DataFrame, current_customers: DataFrame
     address. Without such a transaction, a customer or a usable coordinate they are null;
     the count and sum of the last 24 hours are then 0.
     """
-    at = F.unix_micros("trans_time")
     home = current_customers.select(F.col("cc_num").alias("_holder"), F.unix_micros("dob").alias("_born"),
                                     padded_decimal(F.col("lat")).alias("_lat"), padded_decimal(F.col("long")).alias("_long"))
-    past = _history(transactions)
-    joined = (transactions.join(past, (F.col("cc_num") == F.col("_card")) & (at == F.col("_at")))
-              .join(home, F.col("cc_num") == F.col("_holder"), "left"))
-    here = F.col("merch_lat"), F.col("merch_long")
+    # Both uses below ask for a card and an hour, so that Spark reads the transactions once for both.
+    timed = (transactions.withColumn("at", F.unix_micros("trans_time")).withColumn("hour", F.floor(F.col("at") / F.lit(HOUR)))
+             .where("cc_num IS NOT NULL AND hour IS NOT NULL"))
+    hours = _before_hour(timed).join(home, F.col("cc_num") == F.col("_holder"), "left")
+    joined = _in_hour(timed).join(hours, ["cc_num", "hour"]).withColumn("_last", F.coalesce("before", "hour_before"))
+
+    def total(c: str) -> Column:
+        return F.col(f"own_{c}") + F.col(f"hours_{c}") + F.col(f"old_{c}")
+
+    at, here = F.col("at"), (F.col("merch_lat"), F.col("merch_long"))
     return joined.select(
-        "topic", "partition", "offset", "cc_num", "trans_time", "fraud",
+        "topic", "partition", "offset", "cc_num", F.timestamp_micros("at").alias("trans_time"), "fraud",
         ((at - F.col("_last.at")) / 1e6).alias("prev_seconds"),
-        great_circle_km(F.col("_last.place.merch_lat"), F.col("_last.place.merch_long"), *here).alias("prev_km"),
-        "txns_24h", "amt_24h",
+        great_circle_km(F.col("_last.merch_lat"), F.col("_last.merch_long"), *here).alias("prev_km"),
+        total("n").alias("txns_24h"), total("amt").cast("double").alias("amt_24h"),
         great_circle_km(F.col("_lat"), F.col("_long"), *here).alias("home_km"),
         ((at - F.col("_born")) / 1e6 / YEAR_SECONDS).alias("age_years"))

@@ -205,3 +205,27 @@ def test_features_count_exactly_a_day(spark):
                                    "cc_num string, lat string, long string, dob timestamp")
     homes = {r.cc_num: r for r in people.collect()}
     assert_features(card_activity_features(txn, people).collect(), dict(expected_features(txn.collect(), homes)))
+
+
+def test_features_read_their_transactions_once(spark, sf_small):
+    columns = ["topic", "partition", "offset", "cc_num", "trans_time", "amt", "merch_lat", "merch_long"]
+    txn = inputs.transactions(spark, sf_small, columns=columns).selectExpr("*", "CAST(NULL AS int) AS fraud")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # shows the whole plan before it runs
+    try:
+        plan = card_activity_features(txn, inputs.current_cardholders(spark, sf_small))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum("FileScan" in line and "offset#" in line for line in plan.splitlines()) == 1, plan
+
+
+def test_features_leave_out_rows_without_card_or_time(spark):
+    """Made-up transactions: one has no card, one no time, one no amount, and one comes twice."""
+    start = dt.datetime(1969, 12, 31, 23, 30, tzinfo=dt.timezone.utc)
+    later = start + dt.timedelta(hours=1)
+    data = [("t", 0, 1, None, start, 1.0), ("t", 0, 2, "a", None, 1.0), ("t", 0, 3, "a", start, None),
+            ("t", 0, 4, "a", later, 5.0), ("t", 0, 4, "a", later, 5.0), ("t", 0, 5, "a", later + dt.timedelta(minutes=1), 2.0)]
+    txn = spark.createDataFrame(data, "topic string, partition int, offset long, cc_num string, trans_time timestamp, amt double").selectExpr(
+        "*", "1D AS merch_lat", "2D AS merch_long", "1 AS fraud")
+    people = spark.createDataFrame([("b", "1", "2", start), (None, "1", "2", start)], "cc_num string, lat string, long string, dob timestamp")
+    got = [(r.offset, r.prev_seconds, r.txns_24h, r.amt_24h, r.home_km) for r in card_activity_features(txn, people).collect()]
+    assert sorted(got) == [(3, None, 0, 0.0, None), (4, 3600.0, 1, 0.0, None), (4, 3600.0, 1, 0.0, None), (5, 60.0, 3, 10.0, None)]
