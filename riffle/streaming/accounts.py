@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from riffle.functions.shipping import ship_with_tasks
 from riffle.operators.accounts import ACCOUNT_COLUMNS, accounts_of
 from riffle.operators.delivery import latest_per_key
-from riffle.streaming.delivery import Hook, exactly_once_batch, read_card_table
+from riffle.streaming.delivery import Hook, exactly_once_batch, holds_only_batch, read_card_table
 
 Store = Callable[[DataFrame, int], None]
 
@@ -71,8 +71,10 @@ def account_batches(current_customers: DataFrame, store: Store, table_dir: str,
         def after(done: int, step: str) -> None:
             if step == "written":
                 spark = batch.sparkSession
-                changed = spark.read.parquet(posixpath.join(table_dir, f"batch_id={done}")).select("cc_num").distinct()
-                table = read_card_table(spark, table_dir).join(changed, "cc_num", "left_semi")
+                changed = None  # all cards of the table
+                if not holds_only_batch(spark, table_dir, done):
+                    changed = spark.read.parquet(posixpath.join(table_dir, f"batch_id={done}")).select("cc_num").distinct()
+                table = read_card_table(spark, table_dir, ["merchant", "amt"], changed)
                 store(accounts_of(table, current_customers).select(*ACCOUNT_COLUMNS), done)
             hook(done, step)
         exactly_once_batch(table_dir, offsets_dir, after)(batch, batch_id)

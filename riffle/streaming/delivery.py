@@ -31,6 +31,8 @@ from riffle.sources.topic import batch_start, value_text
 from riffle.streaming.offsets import records_once
 
 DELIVERED = ["topic", "partition", "offset", "cc_num", "trans_id", "trans_time", "amt"]
+CARD_TABLE_COLUMNS = ["trans_id", "category", "merchant", "amt", "merch_lat", "merch_long",
+                      "source_partition", "source_offset"]
 
 Hook = Callable[[int, str], None]
 
@@ -46,6 +48,13 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def holds_only_batch(spark: SparkSession, table_dir: str, batch_id: int) -> bool:
+    """Whether a folder with one folder per batch holds no other batch, as on a first load."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_dir)
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    return all(entry.getPath().getName() == f"batch_id={batch_id}" for entry in found)
+
+
 def recorded_batches(spark: SparkSession, offsets_dir: str) -> DataFrame | None:
     if not _path_exists(spark, offsets_dir):
         return None
@@ -119,14 +128,16 @@ def exactly_once_batch(table_dir: str, offsets_dir: str, hook: Hook = _noop):
     return run
 
 
-def read_card_table(spark: SparkSession, table_dir: str) -> DataFrame:
+def read_card_table(spark: SparkSession, table_dir: str, columns: list[str] = CARD_TABLE_COLUMNS,
+                    cards: DataFrame | None = None) -> DataFrame:
     """Current keyed card table: per (card, time), the row from the latest
-    arrival interval, then the highest partition and offset."""
+    arrival interval, then the highest partition and offset. Of the columns beside the
+    key, only `columns` are read, and only the rows of `cards` (cc_num), if given."""
     rows = spark.read.parquet(table_dir)
-    cols = ["trans_id", "category", "merchant", "amt", "merch_lat", "merch_long",
-            "source_partition", "source_offset"]
+    if cards is not None:
+        rows = rows.join(cards, "cc_num", "left_semi")
     order = F.struct("batch_start", "source_partition", "source_offset")
-    return latest_per_key(rows, ["cc_num", "trans_time"], order, cols)
+    return latest_per_key(rows, ["cc_num", "trans_time"], order, columns)
 
 
 def text_per_batch(out_dir: str):

@@ -48,6 +48,19 @@ def test_accounts_in_a_folder(spark, scratch_dir):
     assert {r["cc_num"]: (r["first"], r["txn_count"], float(r["total_amt"]), r["last_merchant"]) for r in got} == WANT and len(got) == 3
 
 
+def test_accounts_compare_only_rows_of_changed_cards(spark, scratch_dir):
+    plans, keep = {}, folder_store(f"{scratch_dir}/accounts")
+
+    def store(rows, batch_id):
+        plans[batch_id] = rows._jdf.queryExecution().optimizedPlan().toString()
+        keep(rows, batch_id)
+    _run(spark, scratch_dir, store)
+    # The first batch is all there is: the table is read once. Later, other cards leave before their rows are compared.
+    assert plans[0].count(" parquet") == 1 and "LeftSemi" not in plans[0]
+    for later in (plans[1], plans[2]):
+        assert later.index("LeftSemi") > later.index("Aggregate [cc_num") and "trans_time" in later[:later.index("LeftSemi")].split("Aggregate [")[-1]
+
+
 def test_accounts_in_a_database(spark, scratch_dir):
     # A local file stands for the database; each partition opens a connection of its own.
     path = os.path.join(scratch_dir, "accounts.db")
